@@ -21,6 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 MAX_P = 3
 MAX_Q = 3
 LONG_AR = 20

@@ -17,6 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 PAIR_SCHEMA = "symbol_a string, symbol_b string, correlation double"
 
 
@@ -34,7 +38,8 @@ def _pairs_of_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if left.empty or right.empty:
         # A block pair only meets when both blocks have symbols; an empty side has no columns.
         return pd.DataFrame({"symbol_a": [], "symbol_b": [], "correlation": []})
-    left, right = left[["symbol", "vec"]], right[["symbol", "vec"]]
+    left = left[["symbol", "vec"]]
+    right = right[["symbol_r", "vec_r"]].set_axis(["symbol", "vec"], axis=1)
     a_ok = left["vec"].notna().to_numpy()
     b_ok = right["vec"].notna().to_numpy()
     corr = np.full((len(left), len(right)), np.nan)
@@ -63,8 +68,9 @@ def correlation_matrix(returns: DataFrame, block_size: int = 256) -> DataFrame:
     # Block i meets block j (i <= j) in the task keyed (i, j).
     left = tagged.select("*", F.explode(F.sequence(F.col("_blk"), F.lit(n_blocks - 1))).alias("_j")) \
         .select("symbol", "vec", F.col("_blk").alias("_i"), "_j")
+    # Distinct names keep the two sides of the cogroup apart, as both come from one plan.
     right = tagged.select("*", F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i")) \
-        .select("symbol", "vec", "_i", F.col("_blk").alias("_j"))
+        .select(F.col("symbol").alias("symbol_r"), F.col("vec").alias("vec_r"), "_i", F.col("_blk").alias("_j"))
     upper = (left.groupBy("_i", "_j").cogroup(right.groupBy("_i", "_j"))
              .applyInPandas(_pairs_of_blocks, PAIR_SCHEMA))
     # Pairs inside one block appear in both orders already; pairs across blocks once.

@@ -13,6 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 MIN_TRAIN = 30
 MIN_TEST = 1
 MODEL_SCHEMA = "symbol string, n_train long, intercept double, coefficients array<double>"

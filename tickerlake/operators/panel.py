@@ -18,6 +18,7 @@ checkpoint), since the panel job and the calendar job both read them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,7 +157,8 @@ def coverage_counts(firsts: DataFrame, calendar: Column) -> DataFrame:
 
 
 def is_kept(min_coverage: float) -> Column:
-    return F.col("n_priced") >= F.lit(float(min_coverage)) * F.col("n_dates")
+    """n_priced >= min_coverage x n_dates, in exact decimal arithmetic (no float rounding at the bound)."""
+    return F.col("n_priced") >= F.lit(Decimal(str(min_coverage))) * F.col("n_dates")
 
 
 def symbol_coverage(curated: DataFrame, min_coverage: float = 0.8) -> DataFrame:

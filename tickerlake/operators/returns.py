@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,9 +129,9 @@ def return_dates(panel: Panel, period: str) -> int:
 
 def factor_for(n_return_dates: int, n_panel_dates: int) -> int:
     """Periods-per-year factor from aligned return dates over panel dates."""
-    r = n_return_dates / n_panel_dates if n_panel_dates else 0.0
+    r = Fraction(n_return_dates, n_panel_dates) if n_panel_dates else Fraction(0)
     for threshold, factor in FACTOR_RULE:
-        if r > threshold:
+        if r > Fraction(str(threshold)):
             return factor
     return FACTOR_FALLBACK
 

@@ -55,3 +55,13 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle a module's functions by value, so that Python workers can run them on
+    executors where this package is not installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
