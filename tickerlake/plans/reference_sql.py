@@ -30,10 +30,21 @@ listing AS (
   QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC) = 1
 )"""
 
-PANEL = CURATED + """,
-cal AS (SELECT DISTINCT trade_date AS date FROM curated),
+ALL_SYMBOLS = "SELECT DISTINCT symbol FROM curated"
+
+TECHNOLOGY_TOP10 = """SELECT symbol FROM (
+  SELECT DISTINCT c.symbol, l.market_cap FROM curated c JOIN listing l USING (symbol)
+  WHERE lower(l.sector) = 'technology'
+  ORDER BY l.market_cap DESC NULLS LAST, c.symbol LIMIT 10)"""
+
+
+def panel_ctes(universe: str = ALL_SYMBOLS, listings: bool = False) -> str:
+    """Curated bars, the filled panel of ``universe`` and its aligned daily returns."""
+    head = CURATED + ("," + LISTINGS if listings else "")
+    return head + f""",
+syms AS ({universe}),
+cal AS (SELECT DISTINCT trade_date AS date FROM curated SEMI JOIN syms USING (symbol)),
 ndates AS (SELECT count(*) AS n FROM cal),
-syms AS (SELECT DISTINCT symbol FROM curated),
 grid AS (
   SELECT s.symbol, c.date, b.close
   FROM syms s CROSS JOIN cal c
@@ -67,6 +78,9 @@ daily_factor AS (
   FROM (SELECT (SELECT count(DISTINCT date) FROM aligned)::DOUBLE / (SELECT n FROM ndates) AS r)
 )"""
 
+
+PANEL = panel_ctes()
+
 LABELS = PANEL + """,
 flagged AS (
   SELECT *, drawdown < 0 AS under,
@@ -342,3 +356,172 @@ FORWARD_RETURN_SQL = _with(PANEL, """
 SELECT symbol, date, close, lead(close, 5) OVER (PARTITION BY symbol ORDER BY date) / close - 1 AS target
 FROM prices WHERE close IS NOT NULL
 QUALIFY lead(close, 5) OVER (PARTITION BY symbol ORDER BY date) IS NOT NULL""")
+
+
+STATISTICS_BODY = """
+SELECT symbol, avg(ret) * f AS mean_return, stddev_samp(ret) * sqrt(f) AS volatility,
+       CASE WHEN stddev_samp(ret) * sqrt(f) <> 0 THEN avg(ret) * f / (stddev_samp(ret) * sqrt(f)) END AS sharpe_ratio,
+       min(drawdown) AS max_drawdown
+FROM dd, daily_factor GROUP BY symbol, f"""
+
+SECTOR_TOP_STATISTICS_SQL = _with(panel_ctes(TECHNOLOGY_TOP10, listings=True), STATISTICS_BODY)
+
+
+def _period_ctes(period: str) -> str:
+    """Period-end closes over every period of the span, filled, with aligned returns."""
+    if period == "weekly":
+        end = "CAST(date + (7 - isodow(date)) * INTERVAL 1 DAY AS DATE)"
+        spine = "generate_series(min(pe), max(pe), INTERVAL 7 DAY)"
+    else:
+        end = "last_day(date)"
+        spine = "generate_series(date_trunc('month', min(pe)), date_trunc('month', max(pe)), INTERVAL 1 MONTH)"
+    to_end = "p" if period == "weekly" else "last_day(p)"
+    return PANEL + f""",
+pe_rows AS (SELECT symbol, {end} AS pe, date, close FROM prices),
+calp AS (SELECT {end} AS pe FROM cal),
+spine AS (SELECT CAST({to_end} AS DATE) AS pe FROM (SELECT unnest({spine}) AS p FROM calp)),
+pgrid AS (SELECT k.symbol, s.pe FROM kept k CROSS JOIN spine s),
+pclose AS (
+  SELECT g.symbol, g.pe, arg_max(r.close, r.date) FILTER (WHERE r.close IS NOT NULL) AS close
+  FROM pgrid g LEFT JOIN pe_rows r USING (symbol, pe) GROUP BY g.symbol, g.pe),
+pfilled AS (
+  SELECT symbol, pe, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY pe
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close
+  FROM pclose),
+prets AS (SELECT symbol, pe, close, close / lag(close) OVER (PARTITION BY symbol ORDER BY pe) - 1 AS ret FROM pfilled),
+pbad AS (SELECT DISTINCT pe FROM prets WHERE ret IS NULL),
+paligned AS (SELECT * FROM prets ANTI JOIN pbad USING (pe)),
+pdd AS (
+  SELECT *, close / max(close) OVER (PARTITION BY symbol ORDER BY pe
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown
+  FROM paligned),
+pfactor AS (
+  SELECT CASE WHEN r > 0.9 THEN 252 WHEN r > 0.15 THEN 52 ELSE 12 END AS f
+  FROM (SELECT (SELECT count(DISTINCT pe) FROM paligned)::DOUBLE / (SELECT n FROM ndates) AS r))"""
+
+
+RESAMPLED_WEEKLY_CLOSE_SQL = _with(_period_ctes("weekly"), "SELECT symbol, pe AS week_end, close FROM pclose")
+RESAMPLED_MONTHLY_CLOSE_SQL = _with(_period_ctes("monthly"), "SELECT symbol, pe AS month_end, close FROM pclose")
+WEEKLY_RETURNS_SQL = _with(_period_ctes("weekly"), "SELECT symbol, pe AS week_end, close, ret FROM paligned")
+MONTHLY_RETURNS_SQL = _with(_period_ctes("monthly"), "SELECT symbol, pe AS month_end, close, ret FROM paligned")
+
+_PERIOD_STATISTICS = """
+SELECT symbol, avg(ret) * f AS mean_return, stddev_samp(ret) * sqrt(f) AS volatility,
+       CASE WHEN stddev_samp(ret) * sqrt(f) <> 0 THEN avg(ret) * f / (stddev_samp(ret) * sqrt(f)) END AS sharpe_ratio,
+       min(drawdown) AS max_drawdown, f::INT AS factor
+FROM pdd, pfactor GROUP BY symbol, f"""
+
+WEEKLY_STATISTICS_SQL = _with(_period_ctes("weekly"), _PERIOD_STATISTICS)
+MONTHLY_STATISTICS_SQL = _with(_period_ctes("monthly"), _PERIOD_STATISTICS)
+
+
+def _factor_row(period: str) -> str:
+    return _with(_period_ctes(period), f"""
+SELECT '{period}' AS period, (SELECT count(DISTINCT pe) FROM paligned) AS n_return_dates,
+       (SELECT n FROM ndates) AS n_panel_dates,
+       (SELECT count(DISTINCT pe) FROM paligned)::DOUBLE / (SELECT n FROM ndates) AS ratio,
+       (SELECT f FROM pfactor)::INT AS factor""")
+
+
+ANNUALIZATION_FACTORS_SQL = "\nUNION ALL\n".join([
+    "(" + _with(PANEL, """
+SELECT 'daily' AS period, (SELECT count(DISTINCT date) FROM aligned) AS n_return_dates,
+       (SELECT n FROM ndates) AS n_panel_dates,
+       (SELECT count(DISTINCT date) FROM aligned)::DOUBLE / (SELECT n FROM ndates) AS ratio,
+       (SELECT f FROM daily_factor)::INT AS factor""") + ")",
+    "(" + _factor_row("weekly") + ")",
+    "(" + _factor_row("monthly") + ")",
+])
+
+HISTOGRAM = PANEL + """,
+st AS (
+  SELECT symbol, count(ret) AS n, min(ret) AS lo, max(ret) AS hi,
+         quantile_cont(ret, 0.25) AS q1, quantile_cont(ret, 0.75) AS q3
+  FROM aligned GROUP BY symbol),
+spec AS (
+  SELECT *, CASE WHEN hi = lo THEN 1
+                 ELSE ceil((hi - lo) / least(greatest(2 * (q3 - q1) * pow(n, -1 / 3), (hi - lo) / (2 * sqrt(n))),
+                                             (hi - lo) / (log2(n) + 1)))::INT END AS bins
+  FROM st),
+spec2 AS (SELECT *, CASE WHEN hi = lo THEN 1.0 ELSE (hi - lo) / bins END AS step FROM spec),
+hbins AS (
+  SELECT spec2.*, b AS bin,
+         CASE WHEN hi = lo THEN lo - 0.5 WHEN b - 1 >= bins THEN hi ELSE lo + (b - 1) * step END AS bin_start,
+         CASE WHEN hi = lo THEN lo + 0.5 WHEN b >= bins THEN hi ELSE lo + b * step END AS bin_end
+  FROM spec2, LATERAL (SELECT unnest(range(1, bins + 1)) AS b)),
+hcounts AS (
+  SELECT h.symbol, h.bin, count(a.ret) AS cnt
+  FROM hbins h LEFT JOIN aligned a
+    ON a.symbol = h.symbol
+   AND ((h.hi = h.lo) OR (a.ret >= h.bin_start AND (a.ret < h.bin_end OR h.bin = h.bins)))
+  GROUP BY h.symbol, h.bin)"""
+
+RETURN_HISTOGRAM_SQL = _with(HISTOGRAM, """
+SELECT h.symbol, h.bin::INT AS bin, h.bin_start, h.bin_end, c.cnt AS count, c.cnt / (h.n * h.step) AS density
+FROM hbins h JOIN hcounts c USING (symbol, bin)""")
+
+RETURN_KDE_SQL = _with(HISTOGRAM, """
+, kb AS (SELECT symbol, n, lo, hi, step, (SELECT stddev_samp(ret) FROM aligned a WHERE a.symbol = spec2.symbol)
+                                     * pow(n, -0.2) AS h FROM spec2),
+pts AS (SELECT kb.*, i AS point, CASE WHEN i = 199 THEN hi ELSE lo + i * ((hi - lo) / 199) END AS x
+        FROM kb, range(200) t(i) WHERE h > 0)
+SELECT p.symbol, p.point::INT AS point, p.x,
+       sum(exp(-0.5 * ((p.x - a.ret) / p.h) * ((p.x - a.ret) / p.h))) / (p.n * p.h * sqrt(2 * pi())) AS density,
+       sum(exp(-0.5 * ((p.x - a.ret) / p.h) * ((p.x - a.ret) / p.h))) / (p.n * p.h * sqrt(2 * pi())) * p.n * p.step
+         AS scaled_density
+FROM pts p JOIN aligned a USING (symbol) GROUP BY p.symbol, p.point, p.x, p.n, p.h, p.step""".replace(
+    "\n, kb AS", ", kb AS", 1))
+
+CORRELATION_MATRIX_SQL = _with(PANEL, """
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
+       CASE WHEN stddev_samp(a.ret) > 0 AND stddev_samp(b.ret) > 0
+            THEN CASE WHEN a.symbol = b.symbol THEN 1.0 ELSE corr(a.ret, b.ret) END END AS correlation
+FROM aligned a JOIN aligned b ON a.date = b.date
+GROUP BY a.symbol, b.symbol""")
+
+TRAINING_SAMPLES_SQL = _with(PANEL, """
+, pr AS (SELECT symbol, date, close, close / lag(close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS r,
+                row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS i
+         FROM prices WHERE close IS NOT NULL),
+s AS (SELECT symbol, date,
+             list(r) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING) AS features,
+             lead(close, 5) OVER (PARTITION BY symbol ORDER BY date) / close - 1 AS target, i
+      FROM pr),
+s2 AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS idx,
+              count(*) OVER (PARTITION BY symbol) AS m
+       FROM s WHERE i >= 30 AND target IS NOT NULL)
+SELECT symbol, date, idx::INT AS index, CASE WHEN idx < floor(0.8 * m) THEN 'train' ELSE 'test' END AS split,
+       features, target FROM s2""".replace("\n, pr AS", ", pr AS", 1))
+
+FIRST_SYMBOL_SQL = _with(PANEL, "SELECT symbol, 1 AS rank FROM kept ORDER BY symbol LIMIT 1")
+
+DEFAULT_DRAWDOWN_SYMBOLS_SQL = _with(PANEL, """
+SELECT symbol, rank::INT AS rank, avg_volume FROM (
+  SELECT symbol, avg(volume) AS avg_volume, row_number() OVER (ORDER BY avg(volume) DESC NULLS LAST, symbol) AS rank
+  FROM curated GROUP BY symbol) SEMI JOIN kept USING (symbol) WHERE rank <= 5""")
+
+PRICE_LEADERS_SQL = _with(PANEL, """
+, tr AS (
+  SELECT symbol, max(close) FILTER (WHERE date = (SELECT max(date) FROM cal))
+                 / max(close) FILTER (WHERE date = (SELECT min(date) FROM cal)) - 1 AS total_return,
+         max(close) FILTER (WHERE date = (SELECT min(date) FROM cal)) AS first_close
+  FROM prices GROUP BY symbol),
+top AS (SELECT * FROM tr ORDER BY total_return DESC NULLS LAST, symbol LIMIT 10)
+SELECT p.symbol, p.date, p.close / t.first_close * 100 AS price_rebased, t.total_return
+FROM prices p JOIN top t USING (symbol)""".replace("\n, tr AS", ", tr AS", 1))
+
+CUMULATIVE_RETURN_LEADERS_SQL = _with(PANEL, """
+, fin AS (SELECT symbol, arg_max((wealth - 1) * 100, date) AS final FROM dd GROUP BY symbol),
+top AS (SELECT symbol FROM fin ORDER BY final DESC NULLS LAST, symbol LIMIT 10)
+SELECT symbol, date, (wealth - 1) * 100 AS cumulative_return FROM dd SEMI JOIN top USING (symbol)""".replace(
+    "\n, fin AS", ", fin AS", 1))
+
+DRAWDOWN_REPORT_SQL = _with(LABELS, """
+, chosen AS (
+  SELECT symbol FROM (
+    SELECT symbol, row_number() OVER (ORDER BY avg(volume) DESC NULLS LAST, symbol) AS rank
+    FROM curated GROUP BY symbol) SEMI JOIN kept USING (symbol) WHERE rank <= 5)
+SELECT symbol, rank::INT AS rank, start_date, end_date, max_drawdown_pct AS max_drawdown, max_drawdown_date,
+       recovery_date, duration_days, recovery_duration_days
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY max_drawdown_pct, start_date) AS rank
+      FROM episodes_full SEMI JOIN chosen USING (symbol)) WHERE rank <= 5""".replace("\n, chosen AS", ", chosen AS", 1))
