@@ -28,6 +28,8 @@ from tickerlake.session import run_folder
 from tickerlake.sources import read_bar_files, read_bars, read_listings, read_model_registry, read_watchlists
 from tickerlake.sources.sinks import read_written, returns_path, write_json_records, write_table
 from tickerlake.sources.tables import MODEL_METRICS_TYPE, MODEL_PARAMS_TYPE
+from tickerlake.streaming.merge import merge_files
+from tickerlake.streaming.store import CuratedBarsStore
 
 
 def _p(root: str, name: str) -> str:
@@ -225,3 +227,17 @@ def daily_analytics_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     drawdown_report(spark, tables_dir, out_dir, inputs=inputs)
     write_table(dashboard_series(inputs.curated, inputs.panel, inputs.returns), _p(out_dir, "dashboard_series"))
     return read_written(spark, _p(out_dir, "statistics"))
+
+
+def bars_incremental_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           days_per_batch: int = 90) -> DataFrame:
+    """Apply delivered files in arrival order as upserts into the curated bars table.
+
+    Progress is recorded per batch, so rerunning after a stop applies only what is
+    missing. The table is compacted at the end and returned.
+    """
+    out_dir = out_dir or run_folder(spark, "bars_incremental_merge")
+    store = CuratedBarsStore(spark, _p(out_dir, "curated_bars"))
+    merge_files(read_bars(spark, tables_dir), read_bar_files(spark, tables_dir), store, days_per_batch)
+    store.compact()
+    return store.read()

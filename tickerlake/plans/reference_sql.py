@@ -525,3 +525,7 @@ SELECT symbol, rank::INT AS rank, start_date, end_date, max_drawdown_pct AS max_
        recovery_date, duration_days, recovery_duration_days
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY max_drawdown_pct, start_date) AS rank
       FROM episodes_full SEMI JOIN chosen USING (symbol)) WHERE rank <= 5""".replace("\n, chosen AS", ", chosen AS", 1))
+
+LATEST_CLOSE_SQL = _with(CURATED, """
+SELECT symbol, trade_date, close, received_at FROM curated WHERE close IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1""")
