@@ -37,7 +37,8 @@ def unit_vectors(returns: DataFrame) -> DataFrame:
 def _pairs_of_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if left.empty or right.empty:
         # A block pair only meets when both blocks have symbols; an empty side has no columns.
-        return pd.DataFrame({"symbol_a": [], "symbol_b": [], "correlation": []})
+        return pd.DataFrame({"symbol_a": pd.Series([], dtype=object), "symbol_b": pd.Series([], dtype=object),
+                             "correlation": pd.Series([], dtype="float64")})
     left = left[["symbol", "vec"]]
     right = right[["symbol_r", "vec_r"]].set_axis(["symbol", "vec"], axis=1)
     a_ok = left["vec"].notna().to_numpy()
