@@ -41,20 +41,24 @@ def _residuals(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     p, q, n = len(ar), len(ma), len(y)
     e = np.zeros(n)
     start = p
+    fitted = np.zeros(n - start)
+    for i in range(p):
+        fitted += ar[i] * y[start - 1 - i:n - 1 - i]
+    base = y[start:] - fitted
     if q == 0:
-        fitted = np.zeros(n - start)
-        for i in range(p):
-            fitted += ar[i] * y[start - 1 - i:n - 1 - i]
-        e[start:] = y[start:] - fitted
+        e[start:] = base
         return e
-    for t in range(start, n):
-        acc = y[t]
-        for i in range(p):
-            acc -= ar[i] * y[t - 1 - i]
+    # The moving-average part is recursive; plain floats keep the loop cheap.
+    theta = [float(c) for c in ma]
+    hist = [0.0] * q
+    out = []
+    for b in base.tolist():
+        acc = b
         for j in range(q):
-            if t - 1 - j >= 0:
-                acc -= ma[j] * e[t - 1 - j]
-        e[t] = acc
+            acc -= theta[j] * hist[-1 - j]
+        hist.append(acc)
+        out.append(acc)
+    e[start:] = out
     return e
 
 
@@ -72,7 +76,8 @@ def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
 
 
 def fit_arma(y: np.ndarray, p: int, q: int):
-    """Hannan-Rissanen estimates for ARMA(p, q) without a constant; None if unusable."""
+    """Hannan-Rissanen estimates for ARMA(p, q) without a constant, with their conditional
+    residuals; None if the series is too short or a fit is not stationary and invertible."""
     n = len(y)
     if n < max(LONG_AR, p, q) + 10:
         return None
@@ -92,13 +97,12 @@ def fit_arma(y: np.ndarray, p: int, q: int):
         # A non-stationary or non-invertible step would make the residual recursion diverge.
         if not (_roots_ok(ar, -1.0) and _roots_ok(ma, 1.0)):
             return None
-        if q:
-            shocks = _residuals(y, ar, ma)
-    return ar, ma
+        shocks = _residuals(y, ar, ma)
+    return ar, ma, shocks
 
 
-def _aic(y: np.ndarray, ar, ma, start: int) -> float:
-    e = _residuals(y, ar, ma)[start:]
+def _aic(resid: np.ndarray, ar, ma, start: int) -> float:
+    e = resid[start:]
     sse = float(e @ e)
     n = len(e)
     if sse <= 0:
@@ -116,7 +120,7 @@ def choose_order(prices: np.ndarray):
             fit = fit_arma(y, p, q)
             if fit is None:
                 continue
-            aic = _aic(y, *fit, start)
+            aic = _aic(fit[2], fit[0], fit[1], start)
             key = (aic, p + q, p)
             if best is None or key < best[0]:
                 best = (key, p, q, aic)
@@ -171,8 +175,8 @@ def _fit_group(pdf: pd.DataFrame, train_fraction: float) -> pd.DataFrame:
     if fit is None:
         return pd.DataFrame({"symbol": [symbol], "status": ["failed"], "p": [None], "d": [None], "q": [None],
                              "n_train": [n_train], "ar": [None], "ma": [None], "sigma2": [None]})
-    ar, ma = fit
-    e = _residuals(y, ar, ma)[max(int(p), 1):]
+    ar, ma, resid = fit
+    e = resid[max(int(p), 1):]
     return pd.DataFrame({"symbol": [symbol], "status": ["ok"], "p": [int(p)], "d": [1], "q": [int(q)],
                          "n_train": [n_train], "ar": [list(map(float, ar))], "ma": [list(map(float, ma))],
                          "sigma2": [float(e @ e / max(len(e), 1))]})

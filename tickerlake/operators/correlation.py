@@ -25,13 +25,16 @@ PAIR_SCHEMA = "symbol_a string, symbol_b string, correlation double"
 
 
 def unit_vectors(returns: DataFrame) -> DataFrame:
-    """Per symbol, (r - mean) / sqrt(sum of squares) ordered by date; null when flat."""
+    """Per symbol, (r - mean) / sqrt(sum of squared deviations), ordered by date; null when flat.
+
+    Mean and norm are plain aggregates, so building the vector is one pass over it.
+    """
     stats = returns.groupBy("symbol").agg(
         F.sort_array(F.collect_list(F.struct("date", "ret"))).alias("_s"),
-        F.avg("ret").alias("_mean"))
-    centred = stats.select("symbol", F.transform("_s", lambda e: e["ret"] - F.col("_mean")).alias("_c"))
-    norm = F.sqrt(F.aggregate("_c", F.lit(0.0), lambda acc, x: acc + x * x))
-    return centred.select("symbol", F.when(norm > 0, F.transform("_c", lambda x: x / norm)).alias("vec"))
+        F.avg("ret").alias("_mean"),
+        (F.stddev_pop("ret") * F.sqrt(F.count("ret").cast("double"))).alias("_norm"))
+    vec = F.transform("_s", lambda e: (e["ret"] - F.col("_mean")) / F.col("_norm"))
+    return stats.select("symbol", F.when(F.col("_norm") > 0, vec).alias("vec"))
 
 
 def _pairs_of_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

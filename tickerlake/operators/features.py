@@ -6,6 +6,8 @@ with windows over rows, so every symbol is handled in one partitioned pass.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +61,18 @@ def training_samples(prices: DataFrame, feature_window: int = 30, target_days: i
 def standardized_features(samples: DataFrame) -> DataFrame:
     """Z-score each feature position with the symbol's training mean and population std.
 
-    A zero standard deviation is replaced by 1. Position statistics come from an
-    aggregate over (symbol, position), which reuses the symbol partitioning.
+    A zero standard deviation is replaced by 1. Position statistics come from MLlib's
+    ``Summarizer``, one JVM aggregate per symbol over the feature vectors (no explode).
     """
-    train = samples.where(F.col("split") == "train").select("symbol", F.posexplode("features").alias("j", "x"))
-    pos = train.groupBy("symbol", "j").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
-    scale = (pos.groupBy("symbol")
-             .agg(F.sort_array(F.collect_list(F.struct("j", "m", "s"))).alias("_p"))
-             .select("symbol",
-                     F.transform("_p", lambda e: e["m"]).alias("_mean"),
-                     F.transform("_p", lambda e: F.when(e["s"] == 0, F.lit(1.0)).otherwise(e["s"])).alias("_std")))
+    train = samples.where(F.col("split") == "train").select("symbol", array_to_vector("features").alias("_v"))
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("_v"))
+    stats = train.groupBy("symbol").agg(summary.alias("_s")).select(
+        "symbol", vector_to_array("_s.mean").alias("_mean"), vector_to_array("_s.variance").alias("_var"),
+        F.col("_s.count").cast("double").alias("_n"))
+    # Sample variance to population standard deviation; a zero deviation scales by 1.
+    std = F.transform("_var", lambda v: F.sqrt(v * (F.col("_n") - 1) / F.col("_n")))
+    scale = stats.select("symbol", "_mean",
+                         F.transform(std, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)).alias("_std"))
     z = F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_std", lambda d, s: d / s)
     return (samples.join(scale, "symbol")
             .select("symbol", "date", "index", "split", z.alias("features"), "target"))

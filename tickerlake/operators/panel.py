@@ -81,7 +81,10 @@ def panel_calendar(bars: DataFrame, date_col: str = "trade_date") -> list:
 
 
 def calendar_literal(calendar: list) -> Column:
-    return F.array(*[F.lit(d) for d in calendar]) if calendar else F.array().cast("array<date>")
+    """The calendar as one array literal (a single expression, not one per date)."""
+    if not calendar:
+        return F.expr("CAST(array() AS array<date>)")
+    return F.expr("array(" + ",".join(f"DATE'{d.isoformat()}'" for d in calendar) + ")")
 
 
 def universe(curated: DataFrame, current_listings: DataFrame | None = None,

@@ -161,7 +161,9 @@ def linear_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or run_folder(spark, "linear_forecast_job")
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     inputs = Inputs(spark, tables_dir)
-    samples = feat.standardized_features(feat.training_samples(inputs.panel.prices))
+    # Samples feed the fit, the predictions and the counts: materialise them once.
+    samples = feat.training_samples(inputs.panel.prices).checkpoint()
+    samples = feat.standardized_features(samples).checkpoint()
     models, predictions, summary = lin.linear_forecast(samples, inputs.panel.prices.select("symbol").distinct())
     write_table(models, _p(out_dir, "linear_models"))
     models = read_written(spark, _p(out_dir, "linear_models"))
@@ -182,7 +184,8 @@ def arima_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Choose, fit, forecast and score ARIMA per symbol; store models, forecasts, registry."""
     out_dir = out_dir or run_folder(spark, "arima_forecast_job")
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    prices = Inputs(spark, tables_dir).panel.prices
+    # Order search, fit and forecast each read the priced series: materialise it once.
+    prices = Inputs(spark, tables_dir).panel.prices.where(F.col("close").isNotNull()).checkpoint()
     orders, models, _, _ = arima_job(prices)
     write_table(models, _p(out_dir, "arima_models"))
     models = read_written(spark, _p(out_dir, "arima_models"))
