@@ -37,7 +37,8 @@ def unit_vectors(returns: DataFrame) -> DataFrame:
     return stats.select("symbol", F.when(F.col("_norm") > 0, vec).alias("vec"))
 
 
-def _pairs_of_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+def _pairs_of_blocks(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Correlations of block i's symbols with block j's, in both orders when i != j."""
     if left.empty or right.empty:
         # A block pair only meets when both blocks have symbols; an empty side has no columns.
         return pd.DataFrame({"symbol_a": pd.Series([], dtype=object), "symbol_b": pd.Series([], dtype=object),
@@ -50,13 +51,14 @@ def _pairs_of_blocks(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     if a_ok.any() and b_ok.any():
         a = np.vstack(left["vec"][a_ok].to_numpy())
         b = np.vstack(right["vec"][b_ok].to_numpy())
-        block = np.clip(a @ b.T, -1.0, 1.0)
-        corr[np.ix_(a_ok, b_ok)] = block
+        corr[np.ix_(a_ok, b_ok)] = np.clip(a @ b.T, -1.0, 1.0)
     sa = np.repeat(left["symbol"].to_numpy(), len(right))
     sb = np.tile(right["symbol"].to_numpy(), len(left))
-    out = pd.DataFrame({"symbol_a": sa, "symbol_b": sb, "correlation": corr.ravel()})
-    same = out["symbol_a"] == out["symbol_b"]
-    out.loc[same & out["correlation"].notna(), "correlation"] = 1.0
+    values = corr.ravel()
+    if key[0] != key[1]:
+        sa, sb, values = np.concatenate([sa, sb]), np.concatenate([sb, sa]), np.concatenate([values, values])
+    out = pd.DataFrame({"symbol_a": sa, "symbol_b": sb, "correlation": values})
+    out.loc[(out["symbol_a"] == out["symbol_b"]) & out["correlation"].notna(), "correlation"] = 1.0
     return out.astype({"correlation": "float64"})
 
 
@@ -75,13 +77,8 @@ def correlation_matrix(returns: DataFrame, block_size: int = 256) -> DataFrame:
     # Distinct names keep the two sides of the cogroup apart, as both come from one plan.
     right = tagged.select("*", F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i")) \
         .select(F.col("symbol").alias("symbol_r"), F.col("vec").alias("vec_r"), "_i", F.col("_blk").alias("_j"))
-    upper = (left.groupBy("_i", "_j").cogroup(right.groupBy("_i", "_j"))
-             .applyInPandas(_pairs_of_blocks, PAIR_SCHEMA))
-    # Pairs inside one block appear in both orders already; pairs across blocks once.
-    both = upper.unionByName(
-        upper.where(F.pmod(F.xxhash64("symbol_a"), F.lit(n_blocks)) != F.pmod(F.xxhash64("symbol_b"), F.lit(n_blocks)))
-        .select(F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "correlation"))
-    return both.select("symbol_a", "symbol_b", F.nanvl("correlation", F.lit(None).cast("double")).alias("correlation"))
+    pairs = left.groupBy("_i", "_j").cogroup(right.groupBy("_i", "_j")).applyInPandas(_pairs_of_blocks, PAIR_SCHEMA)
+    return pairs.select("symbol_a", "symbol_b", F.nanvl("correlation", F.lit(None).cast("double")).alias("correlation"))
 
 
 def correlation_pairs(returns: DataFrame, min_corr: float | None = None, block_size: int = 256) -> DataFrame:

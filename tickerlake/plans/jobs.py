@@ -223,6 +223,8 @@ def daily_analytics_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     listings = listings_current(spark, tables_dir, out_dir)
     inputs = Inputs(spark, tables_dir, sector, top_n, curated=curated, listings=listings)
     write_table(inputs.panel.prices.select("symbol", "date", "close"), _p(out_dir, "prices"))
+    # Later reports read the stored panel instead of recomputing it.
+    inputs.panel.prices = read_written(spark, _p(out_dir, "prices"))
     for period in ret.PERIODS:
         rets = ret.period_returns(inputs.panel, period)
         write_table(rets.select("symbol", ret.PERIOD_COLUMN[period], "close", "ret"), returns_path(out_dir, period))

@@ -529,3 +529,31 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY max_drawdown_pct
 LATEST_CLOSE_SQL = _with(CURATED, """
 SELECT symbol, trade_date, close, received_at FROM curated WHERE close IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC) = 1""")
+
+DASHBOARD_SERIES_SQL = _with(PANEL, """
+, tr AS (
+  SELECT symbol, max(close) FILTER (WHERE date = (SELECT max(date) FROM cal))
+                 / max(close) FILTER (WHERE date = (SELECT min(date) FROM cal)) - 1 AS total_return
+  FROM prices GROUP BY symbol),
+top AS (SELECT symbol FROM tr ORDER BY total_return DESC NULLS LAST, symbol LIMIT 5),
+rolling AS (
+  SELECT symbol, date, avg(ret) OVER w AS m, stddev_samp(ret) OVER w AS s, count(ret) OVER w AS c
+  FROM aligned WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)),
+wk AS (SELECT symbol, CAST(trade_date + (7 - isodow(trade_date)) * INTERVAL 1 DAY AS DATE) AS week_end, volume
+       FROM curated SEMI JOIN top USING (symbol)),
+sums AS (SELECT symbol, week_end, sum(volume) AS volume FROM wk GROUP BY symbol, week_end),
+spans AS (SELECT symbol, min(week_end) AS a, max(week_end) AS b FROM sums GROUP BY symbol),
+weeks AS (SELECT symbol, unnest(generate_series(a, b, INTERVAL 7 DAY))::DATE AS week_end FROM spans)
+SELECT p.symbol, 'price_rebased' AS metric, p.date, p.close / f.close * 100 AS value
+FROM prices p JOIN prices f ON f.symbol = p.symbol AND f.date = (SELECT min(date) FROM cal)
+WHERE p.symbol IN (SELECT symbol FROM top)
+UNION ALL
+SELECT symbol, 'cumulative_return', date, (wealth - 1) * 100 FROM dd WHERE symbol IN (SELECT symbol FROM top)
+UNION ALL
+SELECT symbol, 'rolling_volatility', date, s * 100 * sqrt(252) FROM rolling
+WHERE c = 30 AND symbol IN (SELECT symbol FROM top)
+UNION ALL
+SELECT symbol, 'rolling_mean', date, m * 100 * 252 FROM rolling WHERE c = 30 AND symbol IN (SELECT symbol FROM top)
+UNION ALL
+SELECT w.symbol, 'weekly_volume', w.week_end, coalesce(s.volume, 0)::DOUBLE
+FROM weeks w LEFT JOIN sums s USING (symbol, week_end)""".replace("\n, tr AS", ", tr AS", 1))

@@ -11,16 +11,20 @@ from tickerlake.operators.panel import Panel
 
 
 def dashboard_series(curated: DataFrame, panel: Panel, returns: DataFrame, n: int = 5,
-                     symbols: DataFrame | None = None) -> DataFrame:
+                     symbols: list[str] | None = None) -> DataFrame:
     """(symbol, metric, date, value) for rebased price, cumulative return, rolling
     volatility, annualised rolling mean and weekly volume of the chosen symbols
     (default: the top n by total return)."""
-    chosen = symbols if symbols is not None else perf.top_by_total_return(panel, n).select("symbol")
+    if symbols is None:
+        # At most n names: look them up first, so the filter reaches the scans and every
+        # series is computed for these symbols only (calendar and cut-off stay panel-wide).
+        symbols = [r["symbol"] for r in perf.top_by_total_return(panel, n).select("symbol").collect()]
+    chosen = sorted(set(symbols))
 
     def pick(df: DataFrame) -> DataFrame:
-        return df.join(chosen, "symbol", "left_semi")
+        return df.where(F.col("symbol").isin(chosen))
 
-    rebased = pick(perf.rebased_prices(panel)).select(
+    rebased = perf.rebased_prices(Panel(pick(panel.prices), panel.calendar, panel.cutoff)).select(
         "symbol", F.lit("price_rebased").alias("metric"), "date", F.col("price_rebased").alias("value"))
     chosen_returns = pick(returns)
     cumulative = perf.cumulative_returns(chosen_returns).select(
