@@ -10,10 +10,10 @@ import duckdb
 TABLES = ("daily_bars", "listings", "bar_files", "watchlists", "model_registry")
 
 
-def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(tables_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()

@@ -51,7 +51,9 @@ class Inputs:
 
     @cached_property
     def panel(self) -> Panel:
-        return load_prices(self.curated, self.listings, self.sector, self.top_n, self.min_coverage)
+        needs_listings = self.sector is not None or bool(self.top_n)
+        listings = self.listings if needs_listings else None
+        return load_prices(self.curated, listings, self.sector, self.top_n, self.min_coverage)
 
     @cached_property
     def returns(self) -> DataFrame:

@@ -557,3 +557,55 @@ SELECT symbol, 'rolling_mean', date, m * 100 * 252 FROM rolling WHERE c = 30 AND
 UNION ALL
 SELECT w.symbol, 'weekly_volume', w.week_end, coalesce(s.volume, 0)::DOUBLE
 FROM weeks w LEFT JOIN sums s USING (symbol, week_end)""".replace("\n, tr AS", ", tr AS", 1))
+
+SELECTED_SYMBOLS_SQL = _with(PANEL, """
+SELECT symbol, date, close FROM prices
+WHERE symbol IN (SELECT symbol FROM kept ORDER BY symbol LIMIT 3) OR symbol = 'NOT-TRADED'""")
+
+DRAWDOWN_CHART_SQL = _with(LABELS, """
+, first_symbol AS (SELECT symbol FROM kept ORDER BY symbol LIMIT 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY max_drawdown_pct, start_date) AS rank
+  FROM episodes_full SEMI JOIN first_symbol USING (symbol)),
+mids AS (
+  SELECT symbol, episode, date AS mid_date, wealth AS mid_wealth FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, episode ORDER BY date) - 1 AS i,
+           count(*) OVER (PARTITION BY symbol, episode) AS k
+    FROM labels WHERE episode > 0) WHERE i = (k - 1) // 2)
+SELECT r.symbol, r.rank::INT AS rank, r.start_date, r.end_date, r.max_drawdown_pct, m.mid_date, m.mid_wealth
+FROM ranked r JOIN mids m USING (symbol, episode) WHERE r.rank <= 3""".replace("\n, first_symbol AS", ", first_symbol AS", 1))
+
+STANDARDIZED_FEATURES_SQL = TRAINING_SAMPLES_SQL.replace("""SELECT symbol, date, idx::INT AS index, CASE WHEN idx < floor(0.8 * m) THEN 'train' ELSE 'test' END AS split,
+       features, target FROM s2""", """, samples AS (
+  SELECT symbol, date, idx::INT AS idx, CASE WHEN idx < floor(0.8 * m) THEN 'train' ELSE 'test' END AS split,
+         features, target FROM s2),
+cells AS (SELECT symbol, date, idx, split, target, generate_subscripts(features, 1) AS j, unnest(features) AS x
+          FROM samples),
+pos AS (SELECT symbol, j, avg(x) AS mu, stddev_pop(x) AS sd FROM cells WHERE split = 'train' GROUP BY symbol, j)
+SELECT c.symbol, c.date, c.idx AS index, c.split,
+       list((c.x - p.mu) / CASE WHEN p.sd = 0 THEN 1 ELSE p.sd END ORDER BY c.j) AS features, c.target
+FROM cells c JOIN pos p USING (symbol, j)
+GROUP BY c.symbol, c.date, c.idx, c.split, c.target""").replace(
+    "FROM s WHERE i >= 30 AND target IS NOT NULL)\n,", "FROM s WHERE i >= 30 AND target IS NOT NULL),")
+
+DISTRIBUTION_REPORT_SQL = RETURN_KDE_SQL.replace("""SELECT p.symbol, p.point::INT AS point, p.x,
+       sum(exp(-0.5 * ((p.x - a.ret) / p.h) * ((p.x - a.ret) / p.h))) / (p.n * p.h * sqrt(2 * pi())) AS density,
+       sum(exp(-0.5 * ((p.x - a.ret) / p.h) * ((p.x - a.ret) / p.h))) / (p.n * p.h * sqrt(2 * pi())) * p.n * p.step
+         AS scaled_density
+FROM pts p JOIN aligned a USING (symbol) GROUP BY p.symbol, p.point, p.x, p.n, p.h, p.step""", """, top6 AS (
+  SELECT symbol FROM aligned GROUP BY symbol ORDER BY stddev_samp(ret) DESC NULLS LAST, symbol LIMIT 6),
+fit AS (SELECT symbol, count(ret) AS n, avg(ret) AS mu, stddev_pop(ret) AS sigma, min(ret) AS lo, max(ret) AS hi
+        FROM aligned GROUP BY symbol HAVING stddev_pop(ret) > 0),
+npts AS (SELECT fit.*, i AS point, CASE WHEN i = 99 THEN hi ELSE lo + i * ((hi - lo) / 99) END AS x
+         FROM fit, range(100) t(i))
+SELECT h.symbol, 'histogram' AS series, (h.bin - 1)::INT AS point, h.bin_start AS x, c.cnt::DOUBLE AS value
+FROM hbins h JOIN hcounts c USING (symbol, bin) WHERE h.symbol IN (SELECT symbol FROM top6)
+UNION ALL
+SELECT p.symbol, 'kde', p.point::INT, p.x,
+       sum(exp(-0.5 * ((p.x - a.ret) / p.h) * ((p.x - a.ret) / p.h))) / (p.n * p.h * sqrt(2 * pi())) * p.n * p.step
+FROM pts p JOIN aligned a USING (symbol) WHERE p.symbol IN (SELECT symbol FROM top6)
+GROUP BY p.symbol, p.point, p.x, p.n, p.h, p.step
+UNION ALL
+SELECT symbol, 'normal', point::INT, x,
+       exp(-0.5 * ((x - mu) / sigma) * ((x - mu) / sigma)) / (sigma * sqrt(2 * pi())) * n * ((hi - lo) / 99)
+FROM npts WHERE symbol IN (SELECT symbol FROM top6)""")
