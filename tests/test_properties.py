@@ -121,3 +121,39 @@ def test_random_feeds_match_reference(spark, rows):
         cols, expected = duck_rows(folder, sql, tables=("daily_bars",))
         got = query(spark, folder).select(*cols).collect()
         assert not diff_rows(got, expected), name
+
+
+def test_generic_alignment_and_coverage_match_the_panel(spark, panel_inputs):
+    from tickerlake.operators.panel import coverage_filter, fill_forward, price_grid
+    from tickerlake.operators.returns import add_returns, align_returns
+    panel = panel_inputs.panel
+    grid = price_grid(panel_inputs.curated.select("symbol", "trade_date", "close"), panel.calendar)
+    filled = fill_forward(grid.withColumn("_grid", F.lit(1)))
+    kept = coverage_filter(filled)
+    assert not diff_rows(kept.collect(), panel.prices.collect())
+    aligned = align_returns(add_returns(kept)).select("symbol", "date", "close", "ret")
+    assert not diff_rows(aligned.collect(), panel_inputs.returns.select("symbol", "date", "close", "ret").collect())
+
+
+def test_unknown_period_and_model_type_raise(panel_inputs):
+    from tickerlake.operators.returns import period_returns
+    from tickerlake.plans.reports import build_models
+    with pytest.raises(ValueError):
+        period_returns(panel_inputs.panel, "quarterly")
+    with pytest.raises(ValueError):
+        build_models(panel_inputs.panel.prices, "forest")
+
+
+def test_csv_sinks_round_trip(spark, panel_inputs):
+    from tickerlake.sources.sinks import read_bars_csv, write_prices_csv, write_statistics_csv
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_statistics_csv(panel_inputs.statistics, f"{folder}/stats")
+    back = spark.read.option("header", True).option("inferSchema", True).csv(f"{folder}/stats")
+    assert not diff_rows(back.collect(), panel_inputs.statistics.collect())
+    write_prices_csv(panel_inputs.panel.prices, f"{folder}/wide", wide=True)
+    wide = spark.read.option("header", True).csv(f"{folder}/wide")
+    assert wide.count() == len(panel_inputs.panel.calendar)
+    bars = panel_inputs.curated.select("symbol", F.col("trade_date").alias("date"), "close", "volume")
+    bars.write.option("header", True).csv(f"{folder}/bars")
+    got = read_bars_csv(spark, f"{folder}/bars").select("symbol", "trade_date", "close", "volume")
+    assert not diff_rows(got.collect(), panel_inputs.curated.select("symbol", "trade_date", "close", "volume").collect())

@@ -173,6 +173,19 @@ def symbol_coverage(curated: DataFrame, min_coverage: float = 0.8) -> DataFrame:
                          is_kept(min_coverage).alias("kept"))
 
 
+def coverage_filter(prices: DataFrame, min_coverage: float = 0.8) -> DataFrame:
+    """Keep symbols with a non-null close on at least ``min_coverage`` of the panel's dates.
+
+    Works on any grid (every symbol on every date); the count is a window over the
+    symbol partitioning, so no join is needed.
+    """
+    w = Window.partitionBy("symbol")
+    n_dates = F.count(F.lit(1)).over(w)
+    n_priced = F.count("close").over(w)
+    return (prices.withColumn("_ok", n_priced >= F.lit(Decimal(str(min_coverage))) * n_dates)
+            .where(F.col("_ok")).drop("_ok"))
+
+
 def price_grid(selected: DataFrame, calendar: list | None = None) -> DataFrame:
     """Every symbol of ``selected`` on every calendar date; close null where there is no bar."""
     calendar = calendar_literal(calendar if calendar is not None else panel_calendar(selected))

@@ -49,9 +49,11 @@ def top_by_total_return(panel: Panel, n: int = 10) -> DataFrame:
         "symbol", F.col("rank").cast("int"), "total_return")
 
 
-def price_leaders(panel: Panel, n: int = 10) -> DataFrame:
-    """Rebased price series of the n symbols with the best total return."""
+def price_leaders(panel: Panel, n: int = 10, normalize: bool = True) -> DataFrame:
+    """Price series of the n symbols with the best total return, rebased to 100 or raw."""
     leaders = top_by_total_return(panel, n).select("symbol", "total_return")
+    if not normalize:
+        return panel.prices.join(leaders, "symbol").select("symbol", "date", "close", "total_return")
     return rebased_prices(panel).join(leaders, "symbol").select("symbol", "date", "price_rebased", "total_return")
 
 

@@ -51,6 +51,18 @@ def daily_returns(panel: Panel, align: bool = True) -> DataFrame:
     return rets.where(F.col("ret").isNotNull())
 
 
+def align_returns(returns: DataFrame, date_col: str = "date") -> DataFrame:
+    """Drop, for every symbol, each date on which any symbol has a null return.
+
+    The general form of alignment for returns that do not come from a filled panel: the
+    dates with a null return (bounded by the calendar) are collected once and filtered
+    against, so the returns themselves are never shuffled.
+    """
+    bad = [r[0] for r in returns.where(F.col("ret").isNull()).select(date_col).distinct().collect()]
+    kept = returns.where(~F.col(date_col).isin(bad)) if bad else returns
+    return kept.where(F.col("ret").isNotNull())
+
+
 def period_ends(panel: Panel, period: str) -> list:
     """Every period end from the period of the first panel date to that of the last."""
     if not panel.calendar:

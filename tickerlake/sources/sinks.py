@@ -62,3 +62,22 @@ def read_sectors_csv(spark: SparkSession, path: str) -> DataFrame | None:
     cap = F.col(cols["market_cap"]).cast("double") if "market_cap" in cols else F.lit(None).cast("double")
     return raw.select(F.col(cols["symbol"]).alias("symbol"), F.col(cols["sector"]).alias("sector"),
                       cap.alias("market_cap"))
+
+
+def write_prices_csv(prices: DataFrame, path: str, wide: bool = False) -> None:
+    """Save the filled panel as CSV, long (symbol, date, close) or wide (date, one column per symbol)."""
+    from tickerlake.operators.panel import pivot_wide
+    write_csv(pivot_wide(prices) if wide else prices.select("symbol", "date", "close"), path)
+
+
+def write_returns_csv(returns: DataFrame, root: str, period: str = "daily", wide: bool = False) -> None:
+    """Save returns under a name that contains the period, long or wide (one column per symbol)."""
+    from tickerlake.operators.panel import pivot_wide
+    date_col = {"daily": "date", "weekly": "week_end", "monthly": "month_end"}[period]
+    long = returns.select("symbol", F.col(date_col).alias("date"), "ret")
+    write_csv(pivot_wide(long, "ret") if wide else long, returns_path(root, period))
+
+
+def write_statistics_csv(statistics: DataFrame, path: str) -> None:
+    """Save one row of mean, volatility, Sharpe ratio and maximum drawdown per symbol."""
+    write_csv(statistics.select("symbol", "mean_return", "volatility", "sharpe_ratio", "max_drawdown"), path)
