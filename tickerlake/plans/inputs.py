@@ -20,7 +20,20 @@ from tickerlake.sources import read_bars, read_listings
 
 
 class Inputs:
-    """Tables of one folder and the artefacts derived from them, computed on demand."""
+    """Tables of one folder and the artefacts derived from them, computed on demand.
+
+    By default curated bars are derived from the raw feed of ``tables_dir``. A production
+    run passes the stored curated table instead (see :meth:`from_stored`), so analytics
+    never re-curate the whole feed.
+    """
+
+    @classmethod
+    def from_stored(cls, spark: SparkSession, tables_dir: str, curated_path: str,
+                    listings_path: str | None = None, **kwargs) -> "Inputs":
+        """Inputs over a stored curated bars table (and, optionally, current listings)."""
+        curated = spark.read.parquet(curated_path)
+        listings = spark.read.parquet(listings_path) if listings_path else None
+        return cls(spark, tables_dir, curated=curated, listings=listings, **kwargs)
 
     def __init__(self, spark: SparkSession, tables_dir: str, sector: str | None = None,
                  top_n: int | None = None, min_coverage: float = 0.8,

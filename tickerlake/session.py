@@ -18,6 +18,34 @@ LOCAL_CONF = {
 }
 
 
+# Settings for a large cluster run. Start with many shuffle partitions and let adaptive
+# execution coalesce them to ~256 MB each; split skewed partitions at run time; read files
+# in 256 MB splits; keep streaming state in RocksDB so large state spills to disk.
+CLUSTER_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_conf(spark: SparkSession, overrides: dict | None = None) -> None:
+    """Apply :data:`CLUSTER_CONF` (and ``overrides``) to a session's SQL settings."""
+    for key, value in {**CLUSTER_CONF, **(overrides or {})}.items():
+        try:
+            spark.conf.set(key, value)
+        except Exception as err:
+            if "CANNOT_MODIFY_CONFIG" not in str(err) and "static" not in str(err).lower():
+                raise
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   driver_memory: str = "8g") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
