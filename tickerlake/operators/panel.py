@@ -165,7 +165,7 @@ def is_kept(min_coverage: float) -> Column:
 
 
 def symbol_coverage(curated: DataFrame, min_coverage: float = 0.8) -> DataFrame:
-    """Share of panel dates each symbol is priced on after filling, and the gate verdict."""
+    """Share of panel dates each symbol is priced on after filling, and the gate decision."""
     calendar = calendar_literal(panel_calendar(curated))
     counts = coverage_counts(first_priced(curated), calendar)
     return counts.select("symbol", "n_dates", "n_priced",

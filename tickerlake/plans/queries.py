@@ -115,7 +115,7 @@ def price_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def symbol_coverage(spark: SparkSession, tables_dir: str, min_coverage: float = 0.8) -> DataFrame:
-    """Per symbol, share of panel dates priced after filling and the gate verdict."""
+    """Per symbol, share of panel dates priced after filling and the gate decision."""
     return pnl.symbol_coverage(Inputs(spark, tables_dir).curated, min_coverage)
 
 

@@ -21,8 +21,8 @@ UNLISTED_OFFSET = 10 ** 9
 def file_batches(bars: DataFrame, bar_files: DataFrame, days_per_batch: int = 1) -> DataFrame:
     """(file_id, batch) for every delivered file, batches numbered in arrival order.
 
-    A batch number is the arrival day (yyyymmdd) rounded down to ``days_per_batch``-day
-    blocks; unlisted files get numbers above all listed ones.
+    A batch number counts ``days_per_batch``-day blocks of arrival days since 1970-01-01;
+    unlisted files get numbers above all listed ones, so they are applied last.
     """
     delivered = bars.groupBy("file_id").agg(F.min("received_at").alias("_own_at"))
     files = delivered.join(bar_files.select("file_id", F.col("received_at").alias("_listed_at")), "file_id", "left")
