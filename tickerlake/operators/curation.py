@@ -90,22 +90,31 @@ def bar_corrections(bars: DataFrame) -> DataFrame:
     Versions are distinct (symbol, trade_date, file_id) rows ordered by received_at then
     file_id. A change is an adjacent pair of versions whose usable closes differ, where a
     null against a value differs and two nulls do not.
+
+    A session that is re-sent in many restatement files can have a huge number of
+    versions, so ordering is split in two levels: versions are ordered within (session,
+    arrival day), counting changes inside the day, and the days' first and last versions
+    are then ordered per session to count the changes across day boundaries. No task
+    holds more than one day's deliveries of a session, or one row per arrival day.
     """
     versions = (bars.groupBy("symbol", "trade_date", "file_id")
                 .agg(F.max("received_at").alias("received_at"),
-                     F.first(usable_price("close")).alias("close")))
-    w = Window.partitionBy("symbol", "trade_date").orderBy("received_at", "file_id")
-    seq = (versions
-           .withColumn("_n", F.row_number().over(w))
-           .withColumn("_prev", F.lag("close").over(w))
-           .withColumn("_changed", ((F.col("_n") > 1) & ~F.col("close").eqNullSafe(F.col("_prev"))).cast("long")))
+                     F.first(usable_price("close")).alias("close"))
+                .withColumn("_day", F.to_date("received_at")))
     order = ["received_at", "file_id", "close"]
-    out = seq.groupBy("symbol", "trade_date").agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.sum("_changed").alias("n_changes"),
-        F.min(F.struct(*order)).alias("_first"),
-        F.max(F.struct(*order)).alias("_last"),
-    )
+    in_day = Window.partitionBy("symbol", "trade_date", "_day").orderBy("received_at", "file_id")
+    changed = (F.row_number().over(in_day) > 1) & ~F.col("close").eqNullSafe(F.lag("close").over(in_day))
+    days = (versions.withColumn("_changed", changed.cast("long"))
+            .groupBy("symbol", "trade_date", "_day")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum("_changed").alias("_inside"),
+                 F.min(F.struct(*order)).alias("_first"), F.max(F.struct(*order)).alias("_last")))
+    across = Window.partitionBy("symbol", "trade_date").orderBy("_day")
+    boundary = ((F.row_number().over(across) > 1)
+                & ~F.col("_first.close").eqNullSafe(F.lag("_last.close").over(across)))
+    out = (days.withColumn("_boundary", boundary.cast("long"))
+           .groupBy("symbol", "trade_date")
+           .agg(F.sum("_n").alias("n_versions"), (F.sum("_inside") + F.sum("_boundary")).alias("n_changes"),
+                F.min("_first").alias("_first"), F.max("_last").alias("_last")))
     return out.where(F.col("n_versions") >= 2).select(
         "symbol", "trade_date", "n_versions", "n_changes",
         F.col("_first.close").alias("first_close"), F.col("_last.close").alias("final_close"),
