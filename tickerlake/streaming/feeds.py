@@ -67,42 +67,44 @@ def start_bar_ingest(feed: DataFrame, store: CuratedBarsStore, quarantine_path:
     return _run(writer.start(), available_now)
 
 
-def _merge_versions(state: GroupState, pdfs: Iterator[pd.DataFrame], value_col: str):
-    """Best (received_at, file_id) version per day for one key, state and new rows together."""
-    best: dict[int, tuple[int, int, float]] = {}
+def _merge_versions(state: GroupState, pdfs: Iterator[pd.DataFrame], value_col: str) -> pd.DataFrame:
+    """Best (received_at, file_id) version per day for one key, state and new rows together.
+
+    Vectorised: the state and the incoming chunks are concatenated, sorted and reduced
+    to the last version per day, so a key with very many rows costs one sort.
+    """
+    frames = []
     if state.exists:
         days, recv, files, vals = state.get
-        for d, r, f, v in zip(days, recv, files, vals):
-            best[int(d)] = (int(r), int(f), v)
+        frames.append(pd.DataFrame({"d": np.asarray(days, dtype=np.int64), "r": np.asarray(recv, dtype=np.int64),
+                                    "f": np.asarray(files, dtype=np.int64),
+                                    "v": np.asarray([np.nan if v is None else v for v in vals], dtype=float)}))
     for pdf in pdfs:
-        days = ((pdf["trade_date"].to_numpy(dtype="datetime64[D]") - EPOCH).astype(np.int64))
         stamps = pd.to_datetime(pdf["received_at"], utc=True).dt.tz_localize(None)
-        recv = stamps.to_numpy(dtype="datetime64[us]").astype(np.int64)
-        files = pdf["file_id"].to_numpy(dtype=np.int64)
-        vals = pdf[value_col].to_numpy(dtype=float)
-        for d, r, f, v in zip(days, recv, files, vals):
-            cur = best.get(int(d))
-            if cur is None or (int(r), int(f)) > (cur[0], cur[1]):
-                best[int(d)] = (int(r), int(f), None if np.isnan(v) else float(v))
-    order = sorted(best)
-    state.update(([int(d) for d in order], [best[d][0] for d in order], [best[d][1] for d in order],
-                  [best[d][2] for d in order]))
+        frames.append(pd.DataFrame({
+            "d": (pdf["trade_date"].to_numpy(dtype="datetime64[D]") - EPOCH).astype(np.int64),
+            "r": stamps.to_numpy(dtype="datetime64[us]").astype(np.int64),
+            "f": pdf["file_id"].to_numpy(dtype=np.int64),
+            "v": pdf[value_col].to_numpy(dtype=float)}))
+    best = (pd.concat(frames, ignore_index=True).sort_values(["d", "r", "f"], kind="mergesort")
+            .drop_duplicates("d", keep="last"))
+    values = [None if np.isnan(v) else float(v) for v in best["v"].to_numpy()]
+    state.update((best["d"].tolist(), best["r"].tolist(), best["f"].tolist(), values))
     return best
 
 
 def _latest_close(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = _merge_versions(state, pdfs, "close")
-    priced = [d for d, (_, _, c) in best.items() if c is not None]
-    if priced:
-        d = max(priced)
-        r, _, c = best[d]
-        yield pd.DataFrame({"symbol": [key[0]], "trade_date": [EPOCH + np.timedelta64(d, "D")],
-                            "close": [c], "received_at": [np.datetime64(r, "us")]})
+    priced = best[best["v"].notna()]
+    if len(priced):
+        last = priced.iloc[-1]
+        yield pd.DataFrame({"symbol": [key[0]], "trade_date": [EPOCH + np.timedelta64(int(last["d"]), "D")],
+                            "close": [float(last["v"])], "received_at": [np.datetime64(int(last["r"]), "us")]})
 
 
 def _weekly_volume(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = _merge_versions(state, pdfs, "volume")
-    total = sum(int(v) for _, _, v in best.values() if v is not None)
+    total = int(best["v"].sum(skipna=True))
     yield pd.DataFrame({"symbol": [key[0]], "week_end": [key[1]], "volume": [total]})
 
 
