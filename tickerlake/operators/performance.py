@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import SESSIONS_PER_YEAR
+from tickerlake.functions.columns import SESSIONS_PER_YEAR, week_end
 from tickerlake.operators.panel import Panel, rank_top
 from tickerlake.operators.risk import drawdown_series
 
@@ -115,7 +115,6 @@ def weekly_volume(curated: DataFrame) -> DataFrame:
     Weekly sums are taken first, so the span is filled by exploding one short sequence
     per symbol (its weeks) and joining back on (symbol, week_end).
     """
-    from tickerlake.functions.columns import week_end
     sums = (curated.select("symbol", week_end("trade_date").alias("week_end"), "volume")
             .groupBy("symbol", "week_end").agg(F.sum("volume").alias("volume")))
     spans = sums.groupBy("symbol").agg(F.min("week_end").alias("a"), F.max("week_end").alias("b"))

@@ -4,3 +4,8 @@ from tickerlake.sources.tables import (
     BAR_FILES_SCHEMA, BARS_SCHEMA, LISTINGS_SCHEMA, MODEL_REGISTRY_SCHEMA, WATCHLISTS_SCHEMA,
     read_bar_files, read_bars, read_listings, read_model_registry, read_table, read_watchlists,
 )
+
+__all__ = [
+    "BAR_FILES_SCHEMA", "BARS_SCHEMA", "LISTINGS_SCHEMA", "MODEL_REGISTRY_SCHEMA", "WATCHLISTS_SCHEMA",
+    "read_bar_files", "read_bars", "read_listings", "read_model_registry", "read_table", "read_watchlists",
+]
