@@ -5,8 +5,8 @@ selected symbols' bars), with the close carried forward without limit and symbol
 priced on too few dates dropped. Long form (symbol, date, close) keeps the schema
 independent of the universe and lets all later work partition by symbol.
 
-Plan shape: the calendar (sorted panel dates) and the alignment cut-off are computed
-once by a small aggregate job and then travel with the plan as literals. The calendar's
+Plan shape: the calendar (sorted panel dates) and the alignment cut-off come from one
+small aggregate job and then travel with the plan as literals. The calendar's
 size is bounded by the time span (at most 366 dates a year, checked), not by the data
 volume, so this is safe at any scale. Grid rows are produced by exploding it per symbol
 and unioned with the bar rows, so one shuffle by symbol and one sort feed the forward
@@ -43,7 +43,7 @@ def select_symbols(df: DataFrame, symbols) -> DataFrame:
     if isinstance(symbols, DataFrame):
         return df.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     wanted = sorted({s for s in symbols if s is not None})
-    return df.where(F.col("symbol").isin(wanted)) if wanted else df.limit(0)
+    return df.where(F.col("symbol").isin(wanted) if wanted else F.lit(False))
 
 
 def filter_by_sector(bars: DataFrame, current_listings: DataFrame, sector: str | None) -> DataFrame:
@@ -212,18 +212,60 @@ def fill_forward(rows: DataFrame) -> DataFrame:
     return filled.where(F.col("_grid") == 1).select("symbol", "date", "close")
 
 
+def calendar_and_first_dates(selected: DataFrame) -> tuple[list, list]:
+    """Sorted panel dates and the sorted distinct first priced dates, from one job.
+
+    Both lists are sets of calendar dates, so their size is bounded by the time span
+    (checked) whatever the number of symbols or rows.
+    """
+    dates = selected.select(F.lit(0).alias("kind"), F.col("trade_date").alias("d")).distinct()
+    firsts = (first_priced(selected).where(F.col("first_priced").isNotNull())
+              .select(F.lit(1).alias("kind"), F.col("first_priced").alias("d")).distinct())
+    rows = (dates.unionByName(firsts).groupBy("kind")
+            .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("d")).alias("ds"))
+            .collect())
+    found = {r["kind"]: r for r in rows}
+    if 0 in found and found[0]["n"] > MAX_CALENDAR_DATES:
+        raise ValueError(f"panel calendar has {found[0]['n']} dates, above the bound {MAX_CALENDAR_DATES}")
+    return (list(found[0]["ds"]) if 0 in found else [],
+            list(found[1]["ds"]) if 1 in found else [])
+
+
+def coverage_threshold(calendar: list, min_coverage: float):
+    """The latest date a symbol may first be priced on and still pass the coverage gate.
+
+    A symbol first priced on the k-th panel date (from 1) is priced on n - k + 1 of the n
+    dates after unlimited filling, so the gate n - k + 1 >= min_coverage x n (exact
+    decimal arithmetic, as :func:`is_kept`) holds for every date up to a last one. None
+    when no date qualifies.
+    """
+    n = len(calendar)
+    bound = Decimal(str(min_coverage)) * n
+    passing = [d for k, d in enumerate(calendar, start=1) if n - k + 1 >= bound]
+    return passing[-1] if passing else None
+
+
 def load_prices(curated: DataFrame, current_listings: DataFrame | None = None,
                 sector: str | None = None, top_n: int | None = None,
                 min_coverage: float = 0.8) -> Panel:
-    """Build the filled panel: universe, calendar, forward fill, coverage gate."""
+    """Build the filled panel: universe, calendar, forward fill, coverage gate.
+
+    Whether a symbol passes the gate depends only on its first priced date, so the gate is
+    a date threshold and the cut-off is the latest passing first priced date; both follow
+    from the calendar and the distinct first priced dates, collected together.
+    """
     selected = curated.select("symbol", "trade_date", "close")
     if sector is not None or top_n:
         chosen = universe(curated, current_listings, sector, top_n)
         selected = selected.join(chosen, "symbol", "left_semi")
-    calendar = panel_calendar(selected)
+    calendar, first_dates = calendar_and_first_dates(selected)
     cal = calendar_literal(calendar)
-    kept = coverage_counts(first_priced(selected), cal).where(is_kept(min_coverage))
-    cutoff = kept.agg(F.max("first_priced")).first()[0]
+    threshold = coverage_threshold(calendar, min_coverage)
+    passing_firsts = [d for d in first_dates if threshold is not None and d <= threshold]
+    cutoff = passing_firsts[-1] if passing_firsts else None
+    firsts = first_priced(selected)
+    gate = F.col("first_priced") <= F.lit(threshold).cast("date") if threshold is not None else F.lit(False)
+    kept = firsts.where(gate)
 
     bars = selected.select("symbol", F.col("trade_date").alias("date"), "close", F.lit(0).alias("_grid"))
     grid = kept.select("symbol", F.explode(cal).alias("date"),

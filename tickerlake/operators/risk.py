@@ -36,9 +36,14 @@ def summary_statistics(returns: DataFrame, factor: Column | int = 1, date_col: s
 
     The maximum drawdown is a fraction <= 0 and is never annualised. A zero or null
     volatility gives a null Sharpe ratio.
+
+    Only ``ret`` and ``close`` are read, so stored returns tables serve as input: the
+    drawdown on a date is close over the highest close so far, minus 1, as in
+    :func:`drawdown_series`.
     """
     f = F.lit(factor) if isinstance(factor, int) else factor
-    dd = drawdown_series(returns, date_col)
+    running = Window.partitionBy("symbol").orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
+    dd = returns.withColumn("drawdown", F.col("close") / F.max("close").over(running) - F.lit(1.0))
     stats = dd.groupBy("symbol").agg(
         F.avg("ret").alias("_mean"), F.stddev_samp("ret").alias("_std"), F.min("drawdown").alias("max_drawdown"))
     mean = F.col("_mean") * f

@@ -22,6 +22,7 @@ from tickerlake.operators import watchlists as wl
 from tickerlake.operators.arima import arima_forecast_job as arima_job
 from tickerlake.operators.panel import pivot_wide
 from tickerlake.operators.registry import merge_models
+from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans.inputs import Inputs
 from tickerlake.plans.reports import dashboard_series
 from tickerlake.session import run_folder
@@ -116,9 +117,12 @@ def returns_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str
     """Store prices, daily returns and the statistics table; return the statistics."""
     out_dir = out_dir or run_folder(spark, "returns_statistics_report")
     inputs = Inputs(spark, tables_dir, sector, top_n)
+    # Each output is computed from the one stored before it, never from the raw lineage.
     write_table(inputs.panel.prices.select("symbol", "date", "close"), _p(out_dir, "prices"))
+    inputs.panel.prices = read_written(spark, _p(out_dir, "prices"))
     write_table(inputs.returns.select("symbol", "date", "close", "ret"), returns_path(out_dir, "daily"))
-    write_table(inputs.statistics, _p(out_dir, "statistics"))
+    stored_returns = read_written(spark, returns_path(out_dir, "daily"))
+    write_table(summary_statistics(stored_returns, inputs.factor), _p(out_dir, "statistics"))
     return read_written(spark, _p(out_dir, "statistics"))
 
 
@@ -228,7 +232,8 @@ def daily_analytics_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     for period in ret.PERIODS:
         rets = ret.period_returns(inputs.panel, period)
         write_table(rets.select("symbol", ret.PERIOD_COLUMN[period], "close", "ret"), returns_path(out_dir, period))
-    write_table(inputs.statistics, _p(out_dir, "statistics"))
+    stored_returns = read_written(spark, returns_path(out_dir, "daily"))
+    write_table(summary_statistics(stored_returns, inputs.factor), _p(out_dir, "statistics"))
     drawdown_report(spark, tables_dir, out_dir, inputs=inputs)
     write_table(dashboard_series(inputs.curated, inputs.panel, inputs.returns), _p(out_dir, "dashboard_series"))
     return read_written(spark, _p(out_dir, "statistics"))
