@@ -82,10 +82,13 @@ def drawdown_chart_series(labels: DataFrame, n: int = 3) -> DataFrame:
         "symbol", "rank", "start_date", "end_date", "max_drawdown_pct", "mid_date", "mid_wealth")
 
 
-def default_drawdown_symbols(curated: DataFrame, prices: DataFrame, n: int = 5) -> DataFrame:
-    """Top n symbols by mean volume over all curated bars, then only those in the panel."""
+def default_drawdown_symbols(curated: DataFrame, panel_symbols: DataFrame, n: int = 5) -> DataFrame:
+    """Top n symbols by mean volume over all curated bars, then only those in the panel.
+
+    ``panel_symbols`` has a symbol column (the panel's symbol table or its prices).
+    """
     top = top_by_volume(curated, n)
-    return top.join(prices.select("symbol").distinct(), "symbol", "left_semi").select("symbol", "rank", "avg_volume")
+    return top.join(panel_symbols.select("symbol").distinct(), "symbol", "left_semi").select("symbol", "rank", "avg_volume")
 
 
 def drawdown_records(ranked: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -118,11 +118,19 @@ class Panel:
     ``cutoff``: the latest first priced date over the kept symbols (None without any);
     every kept symbol has a return on each panel date after it and some symbol lacks one
     on or before it.
+    ``symbols``: the kept symbols (symbol), one row each.
     """
 
     prices: DataFrame
     calendar: list
     cutoff: object
+    symbols: DataFrame | None = None
+
+    def symbol_table(self) -> DataFrame:
+        """One row per kept symbol, without scanning the filled panel when it is known."""
+        if self.symbols is not None:
+            return self.symbols
+        return self.prices.select("symbol").distinct()
 
     @property
     def n_dates(self) -> int:
@@ -272,7 +280,7 @@ def load_prices(curated: DataFrame, current_listings: DataFrame | None = None,
                        F.lit(None).cast("double").alias("close"), F.lit(1).alias("_grid"))
     # Grid rows exist only for kept symbols, so the fill drops the others as well.
     prices = fill_forward(bars.unionByName(grid))
-    return Panel(prices=prices, calendar=calendar, cutoff=cutoff)
+    return Panel(prices=prices, calendar=calendar, cutoff=cutoff, symbols=kept.select("symbol"))
 
 
 def date_range(panel: Panel) -> DataFrame:

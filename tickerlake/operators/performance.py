@@ -103,9 +103,12 @@ def top_by_volume(curated: DataFrame, n: int = 10) -> DataFrame:
         "symbol", "avg_volume", F.col("rank").cast("int"))
 
 
-def first_symbols(prices: DataFrame, n: int = 1) -> DataFrame:
-    """The alphabetically first n symbols (binary string order) with rank from 1."""
-    syms = prices.select("symbol").distinct()
+def first_symbols(symbols: DataFrame, n: int = 1) -> DataFrame:
+    """The alphabetically first n symbols (binary string order) with rank from 1.
+
+    ``symbols`` is any table with a symbol column, e.g. the panel's symbol table.
+    """
+    syms = symbols.select("symbol").distinct()
     return rank_top(syms, [F.asc("symbol")], n).select("symbol", F.col("rank").cast("int"))
 
 

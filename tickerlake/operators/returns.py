@@ -101,7 +101,7 @@ def resample(panel: Panel, period: str) -> DataFrame:
     pcol = PERIOD_COLUMN[period]
     rows = panel.prices.select("symbol", period_end("date", period).alias(pcol), "date", "close")
     spine_array = calendar_literal(period_ends(panel, period))
-    spine = (panel.prices.select("symbol").distinct()
+    spine = (panel.symbol_table()
              .select("symbol", F.explode(spine_array).alias(pcol),
                      F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("close")))
     return (rows.unionByName(spine).groupBy("symbol", pcol)

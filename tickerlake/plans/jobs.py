@@ -131,7 +131,7 @@ def drawdown_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Store one JSON record per chosen symbol with its deepest episodes."""
     out_dir = out_dir or run_folder(spark, "drawdown_report")
     inputs = inputs or Inputs(spark, tables_dir)
-    chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.prices).select("symbol")
+    chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
     labels = dd.drawdown_labels(inputs.returns.join(chosen, "symbol", "left_semi"))
     ranked = dd.largest_drawdowns(dd.drawdown_episodes(labels), n)
     write_table(ranked, _p(out_dir, "drawdown_episodes"))
@@ -168,7 +168,7 @@ def linear_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # Samples feed the fit, the predictions and the counts: materialise them once.
     samples = feat.training_samples(inputs.panel.prices).checkpoint()
     samples = feat.standardized_features(samples).checkpoint()
-    models, predictions, summary = lin.linear_forecast(samples, inputs.panel.prices.select("symbol").distinct())
+    models, predictions, summary = lin.linear_forecast(samples, inputs.panel.symbol_table())
     write_table(models, _p(out_dir, "linear_models"))
     models = read_written(spark, _p(out_dir, "linear_models"))
     predictions = lin.predict_linear(samples, models)

@@ -138,14 +138,14 @@ def select_symbols(spark: SparkSession, tables_dir: str, symbols: list[str] | No
     """
     inputs = Inputs(spark, tables_dir)
     if symbols is None:
-        firsts = perf.first_symbols(inputs.panel.prices, 3).orderBy("rank").collect()
+        firsts = perf.first_symbols(inputs.panel.symbol_table(), 3).orderBy("rank").collect()
         symbols = [r["symbol"] for r in firsts] + ["NOT-TRADED"]
     return pnl.select_symbols(inputs.panel.prices, symbols).select(*PRICE_COLUMNS)
 
 
 def first_symbols(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
     """The alphabetically first n panel symbols."""
-    return perf.first_symbols(Inputs(spark, tables_dir).panel.prices, n)
+    return perf.first_symbols(Inputs(spark, tables_dir).panel.symbol_table(), n)
 
 
 def pivot_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,22 +329,22 @@ def drawdown_chart_series(spark: SparkSession, tables_dir: str, symbols: list[st
     inputs = Inputs(spark, tables_dir)
     rets = inputs.returns
     if symbols is None:
-        chosen = perf.first_symbols(inputs.panel.prices, 1).select("symbol")
+        chosen = perf.first_symbols(inputs.panel.symbol_table(), 1).select("symbol")
     else:
-        chosen = inputs.panel.prices.select("symbol").distinct().where(F.col("symbol").isin(list(symbols)))
+        chosen = inputs.panel.symbol_table().where(F.col("symbol").isin(list(symbols)))
     return dd.drawdown_chart_series(dd.drawdown_labels(rets.join(chosen, "symbol", "left_semi")), n)
 
 
 def default_drawdown_symbols(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Top n by mean volume over all bars that are also in the panel."""
     inputs = Inputs(spark, tables_dir)
-    return dd.default_drawdown_symbols(inputs.curated, inputs.panel.prices, n)
+    return dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table(), n)
 
 
 def drawdown_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The five deepest episodes of the default drawdown symbols."""
     inputs = Inputs(spark, tables_dir)
-    chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.prices).select("symbol")
+    chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
     labels = dd.drawdown_labels(inputs.returns.join(chosen, "symbol", "left_semi"))
     ranked = dd.largest_drawdowns(dd.drawdown_episodes(labels), n)
     return ranked.select("symbol", "rank", "start_date", "end_date",
@@ -420,7 +420,7 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _linear(spark: SparkSession, tables_dir: str):
     inputs = Inputs(spark, tables_dir)
     samples = feat.standardized_features(feat.training_samples(inputs.panel.prices))
-    return lin.linear_forecast(samples, inputs.panel.prices.select("symbol").distinct())
+    return lin.linear_forecast(samples, inputs.panel.symbol_table())
 
 
 def linear_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
