@@ -72,5 +72,21 @@ def test_latest_close_stream(spark):
     bars.write.partitionBy("file_id").parquet(f"{root}/landing")
     feeds.start_latest_close(feeds.read_feed(spark, f"{root}/landing", 2), f"{root}/out", f"{root}/ck")
     got = {r["symbol"]: (str(r["trade_date"]), r["close"]) for r in
-           feeds.latest_emissions(spark, f"{root}/out", ["symbol"]).collect()}
+           feeds.latest_close_view(spark, f"{root}/out").collect()}
     assert got == {"AAA": ("2024-03-09", 15.0), "BBB": ("2024-03-09", 25.0)}
+
+
+def test_latest_close_falls_back_when_a_correction_voids_it(spark):
+    bars, _ = made_up_feed(spark)
+    root = tempfile.mkdtemp(prefix="latest-void-")
+    landing = f"{root}/landing"
+    bars.write.partitionBy("file_id").parquet(landing)
+    feeds.start_latest_close(feeds.read_feed(spark, landing, 3), f"{root}/out", f"{root}/ck")
+    # Made-up restatement, delivered after a restart: it voids BBB's latest close.
+    void = spark.createDataFrame(
+        [("BBB", dt.date(2024, 3, 9), None, None, None, float("nan"), 1, dt.datetime(2024, 3, 12, 21), 9)], BAR_SCHEMA)
+    void.write.mode("append").partitionBy("file_id").parquet(landing)
+    feeds.start_latest_close(feeds.read_feed(spark, landing, 3), f"{root}/out", f"{root}/ck")
+    got = {r["symbol"]: (str(r["trade_date"]), r["close"]) for r in
+           feeds.latest_close_view(spark, f"{root}/out").collect()}
+    assert got == {"AAA": ("2024-03-09", 15.0), "BBB": ("2024-03-08", 24.0)}

@@ -7,9 +7,11 @@ too late: corrections may arrive any number of sessions after their trade date.
 
 * :func:`start_bar_ingest` upserts curated bars into a :class:`CuratedBarsStore` and
   appends quarantined rows.
-* :func:`start_latest_close` keeps per symbol its latest session with a usable close,
-  as grouped state (``applyInPandasWithState``) holding the symbol's best version per
-  session, so a correction of that session, or one that voids it, is applied.
+* :func:`start_latest_close` keeps the best version of every session as a streaming
+  aggregate (JVM state, combined map-side before the shuffle, so a symbol whose history
+  is re-sent in bulk never lands in one task) and emits the sessions each batch changes;
+  :func:`latest_close_view` turns the emissions into one row per symbol, so a correction
+  of the latest session, or one that voids it, is applied.
 * :func:`start_weekly_volume` keeps per (symbol, week) the best version of each day's
   bar and emits the revised weekly sum whenever a bar of that week arrives.
 """
@@ -33,8 +35,6 @@ from tickerlake.streaming.store import CuratedBarsStore
 
 ship_with_tasks(__name__)
 
-LATEST_SCHEMA = "symbol string, trade_date date, close double, received_at timestamp"
-LATEST_STATE = "days array<int>, received array<long>, files array<long>, closes array<double>"
 WEEKLY_SCHEMA = "symbol string, week_end date, volume long"
 WEEKLY_STATE = "days array<int>, received array<long>, files array<long>, volumes array<double>"
 EPOCH = np.datetime64("1970-01-01", "D")
@@ -93,15 +93,6 @@ def _merge_versions(state: GroupState, pdfs: Iterator[pd.DataFrame], value_col:
     return best
 
 
-def _latest_close(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = _merge_versions(state, pdfs, "close")
-    priced = best[best["v"].notna()]
-    if len(priced):
-        last = priced.iloc[-1]
-        yield pd.DataFrame({"symbol": [key[0]], "trade_date": [EPOCH + np.timedelta64(int(last["d"]), "D")],
-                            "close": [float(last["v"])], "received_at": [np.datetime64(int(last["r"]), "us")]})
-
-
 def _weekly_volume(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = _merge_versions(state, pdfs, "volume")
     total = int(best["v"].sum(skipna=True))
@@ -115,16 +106,35 @@ def _emit_to(path: str):
 
 
 def start_latest_close(feed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Maintain the latest usable close per symbol; each emission replaces the previous one."""
-    rows = feed.select("symbol", "trade_date", usable_price("close").alias("close"), "received_at", "file_id")
-    latest = rows.groupBy("symbol").applyInPandasWithState(
-        _latest_close, LATEST_SCHEMA, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = latest.writeStream.outputMode("update").foreachBatch(_emit_to(out_path)) \
+    """Maintain the best delivered version of every session and emit the ones that change.
+
+    The version order is (received_at, file_id), as in batch curation, and the close is
+    kept after the usability rule (null when missing, NaN, zero or negative). Each
+    micro-batch appends its changed sessions under ``out_path``; read the quote view with
+    :func:`latest_close_view`.
+    """
+    rows = feed.select("symbol", "trade_date", "received_at", "file_id", usable_price("close").alias("close"))
+    best = rows.groupBy("symbol", "trade_date").agg(F.max(F.struct("received_at", "file_id", "close")).alias("best"))
+    writer = best.writeStream.outputMode("update").foreachBatch(_emit_to(out_path)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), available_now)
 
 
+def latest_close_view(spark: SparkSession, path: str) -> DataFrame:
+    """Per symbol, its latest session with a usable close, from the emitted session versions.
+
+    A session's best version only ever grows, so its current version is the largest one
+    emitted. Both steps are aggregates that combine map-side.
+    """
+    emitted = spark.read.parquet(path)
+    current = emitted.groupBy("symbol", "trade_date").agg(F.max("best").alias("best"))
+    usable = current.where(F.col("best.close").isNotNull())
+    latest = usable.groupBy("symbol").agg(F.max(F.struct(
+        "trade_date", F.col("best.close").alias("close"), F.col("best.received_at").alias("received_at"))).alias("_l"))
+    return latest.select("symbol", "_l.trade_date", "_l.close", "_l.received_at")
+
+
 def start_weekly_volume(feed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Maintain weekly volume per symbol, revising a week when late or corrected bars arrive."""
     rows = feed.select("symbol", week_end("trade_date").alias("week_end"), "trade_date",
