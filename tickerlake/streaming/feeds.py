@@ -13,32 +13,21 @@ too late: corrections may arrive any number of sessions after their trade date.
   :func:`latest_close_view` turns the emissions into one row per symbol, so a correction
   of the latest session, or one that voids it, is applied.
 * :func:`start_weekly_volume` keeps per (symbol, week) the best version of each day's
-  bar and emits the revised weekly sum whenever a bar of that week arrives.
+  bar, one built-in ``max`` per weekday (a week has at most seven sessions), and emits
+  the revised weekly sum whenever a bar of that week arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickerlake.functions.columns import usable_price, week_end
 from tickerlake.operators.curation import unusable_close_reason
-from tickerlake.session import ship_with_tasks
 from tickerlake.sources.sinks import write_table
 from tickerlake.sources.tables import BARS_SCHEMA
 from tickerlake.streaming.store import CuratedBarsStore
 
-ship_with_tasks(__name__)
-
-WEEKLY_SCHEMA = "symbol string, week_end date, volume long"
-WEEKLY_STATE = "days array<int>, received array<long>, files array<long>, volumes array<double>"
-EPOCH = np.datetime64("1970-01-01", "D")
-
 
 def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int = 200) -> DataFrame:
     """The delivered bars as a stream of files under ``landing`` (partitioned by file_id)."""
@@ -67,38 +56,6 @@ def start_bar_ingest(feed: DataFrame, store: CuratedBarsStore, quarantine_path:
     return _run(writer.start(), available_now)
 
 
-def _merge_versions(state: GroupState, pdfs: Iterator[pd.DataFrame], value_col: str) -> pd.DataFrame:
-    """Best (received_at, file_id) version per day for one key, state and new rows together.
-
-    Vectorised: the state and the incoming chunks are concatenated, sorted and reduced
-    to the last version per day, so a key with very many rows costs one sort.
-    """
-    frames = []
-    if state.exists:
-        days, recv, files, vals = state.get
-        frames.append(pd.DataFrame({"d": np.asarray(days, dtype=np.int64), "r": np.asarray(recv, dtype=np.int64),
-                                    "f": np.asarray(files, dtype=np.int64),
-                                    "v": np.asarray([np.nan if v is None else v for v in vals], dtype=float)}))
-    for pdf in pdfs:
-        stamps = pd.to_datetime(pdf["received_at"], utc=True).dt.tz_localize(None)
-        frames.append(pd.DataFrame({
-            "d": (pdf["trade_date"].to_numpy(dtype="datetime64[D]") - EPOCH).astype(np.int64),
-            "r": stamps.to_numpy(dtype="datetime64[us]").astype(np.int64),
-            "f": pdf["file_id"].to_numpy(dtype=np.int64),
-            "v": pdf[value_col].to_numpy(dtype=float)}))
-    best = (pd.concat(frames, ignore_index=True).sort_values(["d", "r", "f"], kind="mergesort")
-            .drop_duplicates("d", keep="last"))
-    values = [None if np.isnan(v) else float(v) for v in best["v"].to_numpy()]
-    state.update((best["d"].tolist(), best["r"].tolist(), best["f"].tolist(), values))
-    return best
-
-
-def _weekly_volume(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = _merge_versions(state, pdfs, "volume")
-    total = int(best["v"].sum(skipna=True))
-    yield pd.DataFrame({"symbol": [key[0]], "week_end": [key[1]], "volume": [total]})
-
-
 def _emit_to(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{path}/batch={batch_id}")
@@ -136,11 +93,19 @@ def latest_close_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_weekly_volume(feed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    """Maintain weekly volume per symbol, revising a week when late or corrected bars arrive."""
-    rows = feed.select("symbol", week_end("trade_date").alias("week_end"), "trade_date",
-                       F.col("volume").cast("double").alias("volume"), "received_at", "file_id")
-    weekly = rows.groupBy("symbol", "week_end").applyInPandasWithState(
-        _weekly_volume, WEEKLY_SCHEMA, WEEKLY_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Maintain weekly volume per symbol, revising a week when late or corrected bars arrive.
+
+    The sessions of a week fall on different weekdays, so the state per (symbol, week) is
+    the best (received_at, file_id) version of each weekday's bar, seven built-in maxima;
+    the week's volume is the sum of the non-null volumes of those versions.
+    """
+    day = F.dayofweek("trade_date")
+    version = F.struct("received_at", "file_id", "volume")
+    per_day = [F.max(F.when(day == d, version)).alias(f"_d{d}") for d in range(1, 8)]
+    total = sum((F.coalesce(F.col(f"_d{d}.volume"), F.lit(0)) for d in range(1, 8)), F.lit(0))
+    weekly = (feed.withColumn("week_end", week_end("trade_date"))
+              .groupBy("symbol", "week_end").agg(*per_day)
+              .select("symbol", "week_end", total.cast("long").alias("volume")))
     writer = weekly.writeStream.outputMode("update").foreachBatch(_emit_to(out_path)) \
         .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -148,10 +113,14 @@ def start_weekly_volume(feed: DataFrame, out_path: str, checkpoint: str, availab
 
 
 def latest_emissions(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The current table of an update-mode output: per key, the row of the latest batch."""
+    """The current table of an update-mode output: per key, the row of the latest batch.
+
+    One aggregate (the row travels with its batch number), combined map-side.
+    """
     emitted = spark.read.parquet(path)
-    best = emitted.groupBy(*key).agg(F.max("batch").alias("batch"))
-    return emitted.join(best, key + ["batch"]).drop("batch")
+    values = [c for c in emitted.columns if c not in key and c != "batch"]
+    best = emitted.groupBy(*key).agg(F.max(F.struct("batch", *values)).alias("_e"))
+    return best.select(*key, *[F.col(f"_e.{c}").alias(c) for c in values])
 
 
 def filled_weekly_volume(weekly: DataFrame) -> DataFrame:
