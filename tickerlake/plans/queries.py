@@ -382,7 +382,9 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_distribution_report(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
     """Histogram, KDE and normal series of the n most volatile symbols."""
     rets = Inputs(spark, tables_dir).returns
-    return dist.return_distribution_report(rets, perf.top_by_volatility(rets, n))
+    # At most n names: look them up first so every series is computed for them only.
+    chosen = [r["symbol"] for r in perf.top_by_volatility(rets, n).select("symbol").collect()]
+    return dist.return_distribution_report(rets, chosen)
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
