@@ -263,9 +263,13 @@ def load_prices(curated: DataFrame, current_listings: DataFrame | None = None,
     from the calendar and the distinct first priced dates, collected together.
     """
     selected = curated.select("symbol", "trade_date", "close")
-    if sector is not None or top_n:
-        chosen = universe(curated, current_listings, sector, top_n)
-        selected = selected.join(chosen, "symbol", "left_semi")
+    if top_n:
+        # At most top_n names: look them up once, so the filter reaches the scans instead
+        # of the choice being planned again under every use of the selected bars.
+        names = sorted(r["symbol"] for r in universe(curated, current_listings, sector, top_n).collect())
+        selected = selected.where(F.col("symbol").isin(names) if names else F.lit(False))
+    elif sector is not None:
+        selected = selected.join(universe(curated, current_listings, sector), "symbol", "left_semi")
     calendar, first_dates = calendar_and_first_dates(selected)
     cal = calendar_literal(calendar)
     threshold = coverage_threshold(calendar, min_coverage)

@@ -49,20 +49,39 @@ def top_by_total_return(panel: Panel, n: int = 10) -> DataFrame:
         "symbol", F.col("rank").cast("int"), "total_return")
 
 
+def _leaders(ranked: DataFrame, value: str) -> tuple[list[str], DataFrame]:
+    """The names of a top-n ranking and an (at most n)-row table of their values.
+
+    The ranking is looked up once, so the series are then filtered by name (a filter on
+    the partition column passes below per-symbol windows) and joined with a table whose
+    size is bounded by n, which is broadcast.
+    """
+    rows = ranked.select("symbol", value).collect()
+    schema = ranked.select("symbol", value).schema
+    names = sorted(r["symbol"] for r in rows)
+    return names, ranked.sparkSession.createDataFrame(rows, schema)
+
+
+def _only(df: DataFrame, names: list[str]) -> DataFrame:
+    return df.where(F.col("symbol").isin(names) if names else F.lit(False))
+
+
 def price_leaders(panel: Panel, n: int = 10, normalize: bool = True) -> DataFrame:
     """Price series of the n symbols with the best total return, rebased to 100 or raw."""
-    leaders = top_by_total_return(panel, n).select("symbol", "total_return")
+    names, leaders = _leaders(top_by_total_return(panel, n), "total_return")
     if not normalize:
-        return panel.prices.join(leaders, "symbol").select("symbol", "date", "close", "total_return")
-    return rebased_prices(panel).join(leaders, "symbol").select("symbol", "date", "price_rebased", "total_return")
+        return _only(panel.prices, names).join(F.broadcast(leaders), "symbol").select(
+            "symbol", "date", "close", "total_return")
+    chosen = Panel(_only(panel.prices, names), panel.calendar, panel.cutoff)
+    return rebased_prices(chosen).join(F.broadcast(leaders), "symbol").select(
+        "symbol", "date", "price_rebased", "total_return")
 
 
 def cumulative_return_leaders(returns: DataFrame, n: int = 10) -> DataFrame:
     """Full cumulative return curves of the n symbols with the highest final value."""
-    curves = cumulative_returns(returns)
-    final = curves.groupBy("symbol").agg(F.max_by("cumulative_return", "date").alias("final"))
-    picked = rank_top(final, [F.desc_nulls_last("final"), F.asc("symbol")], n).select("symbol")
-    return curves.join(picked, "symbol").select("symbol", "date", "cumulative_return")
+    final = cumulative_returns(returns).groupBy("symbol").agg(F.max_by("cumulative_return", "date").alias("final"))
+    names, _ = _leaders(rank_top(final, [F.desc_nulls_last("final"), F.asc("symbol")], n), "final")
+    return cumulative_returns(_only(returns, names)).select("symbol", "date", "cumulative_return")
 
 
 def rolling_statistics(returns: DataFrame, window: int = 30, periods_per_year: int = SESSIONS_PER_YEAR,

@@ -327,12 +327,13 @@ def drawdown_chart_series(spark: SparkSession, tables_dir: str, symbols: list[st
                           n: int = 3) -> DataFrame:
     """The n deepest episodes of the chosen symbols (default: the first panel symbol)."""
     inputs = Inputs(spark, tables_dir)
-    rets = inputs.returns
     if symbols is None:
-        chosen = perf.first_symbols(inputs.panel.symbol_table(), 1).select("symbol")
-    else:
-        chosen = inputs.panel.symbol_table().where(F.col("symbol").isin(list(symbols)))
-    return dd.drawdown_chart_series(dd.drawdown_labels(rets.join(chosen, "symbol", "left_semi")), n)
+        symbols = [r["symbol"] for r in perf.first_symbols(inputs.panel.symbol_table(), 1).collect()]
+    # A short list of names: the filter on the partition column reaches below the windows,
+    # so labels and episodes are computed for the chosen symbols only.
+    wanted = sorted({s for s in symbols if s is not None})
+    rets = inputs.returns.where(F.col("symbol").isin(wanted) if wanted else F.lit(False))
+    return dd.drawdown_chart_series(dd.drawdown_labels(rets), n)
 
 
 def default_drawdown_symbols(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -421,7 +422,11 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _linear(spark: SparkSession, tables_dir: str):
     inputs = Inputs(spark, tables_dir)
-    samples = feat.standardized_features(feat.training_samples(inputs.panel.prices))
+    # The samples feed scaling, counts, fit and prediction: materialise them once, in the
+    # shared checkpoint folder, instead of recomputing the lag windows for each use.
+    inputs.curated  # sets up the checkpoint folder when the session has none
+    samples = feat.training_samples(inputs.panel.prices).checkpoint()
+    samples = feat.standardized_features(samples).checkpoint()
     return lin.linear_forecast(samples, inputs.panel.symbol_table())
 
 
