@@ -157,3 +157,13 @@ def test_csv_sinks_round_trip(spark, panel_inputs):
     bars.write.option("header", True).csv(f"{folder}/bars")
     got = read_bars_csv(spark, f"{folder}/bars").select("symbol", "trade_date", "close", "volume")
     assert not diff_rows(got.collect(), panel_inputs.curated.select("symbol", "trade_date", "close", "volume").collect())
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_bin_rule_aggregate_and_window_forms_agree(spark, request, which):
+    rets = Inputs(spark, request.getfixturevalue(which)).returns
+    cols = ["symbol", *distribution.SPEC_COLUMNS]
+    by_aggregate = distribution.histogram_bins(rets).select(*cols).collect()
+    by_window = distribution.with_bin_spec(rets).select(*cols).distinct().collect()
+    assert len(by_window) == len(by_aggregate)
+    assert not diff_rows(by_window, [tuple(r) for r in by_aggregate])
