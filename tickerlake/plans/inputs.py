@@ -1,8 +1,10 @@
 """Shared inputs of the analytics jobs, built once per job.
 
-Curated bars feed the calendar job and the panel job, so they are materialised with a
-reliable checkpoint (in the cluster's shared checkpoint folder); this cuts the lineage
-back to the raw feed and survives the loss of executors. Everything else stays lazy.
+Curated bars feed the calendar job and the panel job, so they are materialised once as a
+Parquet table in a new run folder below the cluster's shared checkpoint folder; this cuts
+the lineage back to the raw feed and survives the loss of executors, and later scans read
+only the columns they use and skip row groups by the symbol filters of top-n reports.
+Everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from tickerlake.operators.curation import curate_bars, listings_current
 from tickerlake.operators.panel import Panel, load_prices
 from tickerlake.operators.returns import annualization_factor, daily_returns
 from tickerlake.operators.risk import summary_statistics
-from tickerlake.session import work_dir
+from tickerlake.session import run_folder
 from tickerlake.sources import read_bars, read_listings
+from tickerlake.sources.sinks import read_written, write_table
 
 
 class Inputs:
@@ -55,8 +58,9 @@ class Inputs:
 
     @cached_property
     def curated(self) -> DataFrame:
-        work_dir(self.spark)
-        return curate_bars(self.raw_bars).checkpoint()
+        path = run_folder(self.spark, "curated_bars")
+        write_table(curate_bars(self.raw_bars), path)
+        return read_written(self.spark, path)
 
     @cached_property
     def listings(self) -> DataFrame:
