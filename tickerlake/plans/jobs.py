@@ -140,9 +140,13 @@ def drawdown_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Store one JSON record per chosen symbol with its deepest episodes."""
     out_dir = out_dir or run_folder(spark, "drawdown_report")
     inputs = inputs or Inputs(spark, tables_dir)
-    chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
-    labels = dd.drawdown_labels(inputs.returns.join(chosen, "symbol", "left_semi"))
-    ranked = dd.largest_drawdowns(dd.drawdown_episodes(labels), n)
+    # At most five names: look them up once, filter by name (the filter reaches below the
+    # windows) and build the records from the same small list.
+    picked = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
+    names = sorted(r["symbol"] for r in picked.collect())
+    chosen = spark.createDataFrame([(s,) for s in names], "symbol string")
+    rets = inputs.returns.where(F.col("symbol").isin(names) if names else F.lit(False))
+    ranked = dd.largest_drawdowns(dd.drawdown_episodes(dd.drawdown_labels(rets)), n)
     write_table(ranked, _p(out_dir, "drawdown_episodes"))
     stored = read_written(spark, _p(out_dir, "drawdown_episodes"))
     write_json_records(dd.drawdown_records(stored, chosen), _p(out_dir, "drawdowns_json"))

@@ -345,9 +345,11 @@ def default_drawdown_symbols(spark: SparkSession, tables_dir: str, n: int = 5) -
 def drawdown_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The five deepest episodes of the default drawdown symbols."""
     inputs = Inputs(spark, tables_dir)
+    # At most five names: look them up first so the filter reaches below the windows.
     chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
-    labels = dd.drawdown_labels(inputs.returns.join(chosen, "symbol", "left_semi"))
-    ranked = dd.largest_drawdowns(dd.drawdown_episodes(labels), n)
+    names = sorted(r["symbol"] for r in chosen.collect())
+    rets = inputs.returns.where(F.col("symbol").isin(names) if names else F.lit(False))
+    ranked = dd.largest_drawdowns(dd.drawdown_episodes(dd.drawdown_labels(rets)), n)
     return ranked.select("symbol", "rank", "start_date", "end_date",
                          F.col("max_drawdown_pct").alias("max_drawdown"), "max_drawdown_date", "recovery_date",
                          "duration_days", "recovery_duration_days")
