@@ -106,7 +106,8 @@ def fit_discriminant(labelled: DataFrame, to_pooled: float = 0.1, to_sphere: flo
     """Fit from rows of ``stats`` and ``label`` (0 or 1; others are ignored).
 
     ``to_pooled`` and ``to_sphere`` are the shares of the pooled covariance and of a diagonal
-    with its mean variance in each class covariance. Raises ValueError if a class has no rows.
+    with its mean variance in each class covariance. Unless both classes have rows, the
+    model scores every document 0.5.
     """
     d = len(FEATURES)
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
@@ -116,7 +117,7 @@ def fit_discriminant(labelled: DataFrame, to_pooled: float = 0.1, to_sphere: flo
         F.array(*(F.sum(c) for c in x)).alias("sums"),
         F.array(*(F.sum(x[i] * x[j]) for i, j in pairs)).alias("products")).collect()}
     if len(rows) < 2:
-        raise ValueError("the discriminant needs labelled documents of both classes")
+        return Discriminant(np.zeros((2, d)), np.zeros((2, d, d)), np.zeros(2))
     counts, means, scatters = [], [], []
     for label in (0, 1):
         n, mean = rows[label]["n"], np.array(rows[label]["sums"]) / rows[label]["n"]

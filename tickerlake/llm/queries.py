@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import personal_data, quality_classifier, quality_rules, sharding, toxicity
+from tickerlake.llm import (
+    line_duplicates, near_duplicates, packing, personal_data, quality_classifier, quality_rules, sentence_pieces, sharding,
+    similar_embeddings, toxicity,
+)
 from tickerlake.llm.tables import stored
 
 
@@ -56,3 +61,45 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(f"found.{kind}").cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
         F.sha2(base, 256).alias("base_sha256"), personal_data.span_list(F.col("found")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents whose sets of five-word shingles are at least 85% alike."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.9 or more."""
+    return similar_embeddings.similar_embeddings(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def repeated_lines_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, exactly or nearly."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return line_duplicates.remove_repeated_lines(docs)
+
+
+def sentence_piece_ids(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document with the merge-piece model and decode it again.
+
+    ``tokenizers`` is the folder of tokenizer files, by default that in TOKENIZER_DIR.
+    """
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    encoded = sentence_pieces.encode(spark.read.parquet(f"{tables}/documents.parquet"), model)
+    return sentence_pieces.decode(encoded, model).select(
+        "doc_id", "ids", F.size("ids").alias("n_ids"), F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Pack every document's tokens into as few sequences of ``capacity`` tokens as possible.
+
+    ``tokenizers`` is the folder of tokenizer files, by default that in TOKENIZER_DIR.
+    """
+    return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), tokenizers, capacity)
+
+
+def pack_documents(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    pieces = stored(packing.token_pieces(docs, model, capacity).drop("ids"), "token-pieces")
+    return packing.pack(pieces, capacity)
