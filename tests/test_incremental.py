@@ -39,7 +39,7 @@ def test_merge_with_stop_and_restart(spark):
     bars, files = made_up_feed(spark)
     expected = curate_bars(bars).collect()
     store = CuratedBarsStore(spark, tempfile.mkdtemp(prefix="merge-"))
-    assert merge_files(bars, files, store, days_per_batch=1, max_batches=2) == 2
+    assert merge_files(bars.where("file_id < 2"), files, store, days_per_batch=1) == 2
     assert merge_files(bars, files, store, days_per_batch=1) == 4
     assert merge_files(bars, files, store, days_per_batch=1) == 0
     assert not diff_rows(store.read().collect(), expected)
@@ -48,6 +48,29 @@ def test_merge_with_stop_and_restart(spark):
     assert not diff_rows(store.read().collect(), expected)
 
 
+def test_merge_of_later_deliveries_for_the_same_days(spark):
+    bars, files = made_up_feed(spark)
+    store = CuratedBarsStore(spark, tempfile.mkdtemp(prefix="merge-"))
+    merge_files(bars.where("file_id < 3"), files, store, days_per_batch=90)
+    merge_files(bars.where("file_id < 5"), files, store, days_per_batch=90)
+    assert not diff_rows(store.read().collect(), curate_bars(bars.where("file_id < 5")).collect())
+
+
+def test_merge_after_an_unlisted_file_and_compactions(spark):
+    bars, files = made_up_feed(spark)
+    store = CuratedBarsStore(spark, tempfile.mkdtemp(prefix="merge-"))
+    merge_files(bars.where("file_id = 5"), files, store)
+    store.compact()
+    merge_files(bars.where("file_id in (0, 1, 5)"), files, store)
+    store.compact()
+    # A compaction that stopped before its mark: its folder holds only part of the rows.
+    store.versions().limit(1).write.parquet(f"{store.snapshots_path}/snapshot=2")
+    merge_files(bars, files, store)
+    assert not diff_rows(store.read().collect(), curate_bars(bars).collect())
+    store.compact()
+    assert not diff_rows(store.read().collect(), curate_bars(bars).collect())
+
+
 def test_stream_ingest_across_restart(spark):
     bars, _ = made_up_feed(spark)
     root = tempfile.mkdtemp(prefix="stream-")

@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from compare import diff_rows, duck_rows
-from tickerlake.plans import jobs
+from tickerlake.operators.features import training_samples
+from tickerlake.operators.linear import predict_linear
+from tickerlake.plans import jobs, queries
 from tickerlake.plans import reference_sql as ref
 from tickerlake.plans.inputs import Inputs
 from tickerlake.sources import read_bars, read_model_registry
@@ -44,13 +46,26 @@ def test_watchlist_rejects(spark, odd_tables):
     assert rejects.where(F.col("status") == "ok").count() == 0
 
 
+def test_wide_prices_whatever_the_pivot_limit(spark, tables):
+    out = tempfile.mkdtemp(prefix="wide-")
+    limit = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "2")
+    try:
+        prices = jobs.load_prices(spark, tables, out)
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", limit)
+    symbols = {r["symbol"] for r in prices.select("symbol").distinct().collect()}
+    assert len(symbols) > 2
+    assert set(spark.read.parquet(f"{out}/prices_wide").columns) == symbols | {"date"}
+
+
 def test_linear_job_merges_registry(spark, tables):
     out = tempfile.mkdtemp(prefix="linear-")
     summary = jobs.linear_forecast_job(spark, tables, out)
     registry = spark.read.parquet(f"{out}/model_registry")
     before = read_model_registry(spark, tables)
     ok = summary.where(F.col("status") == "ok").count()
-    assert registry.count() == before.count() + summary.count()
+    assert registry.select("symbol").distinct().count() == registry.count()
     assert registry.select("model_id").distinct().count() == registry.count()
     from tickerlake.operators.registry import model_registry_current
     current = model_registry_current(registry)
@@ -58,6 +73,8 @@ def test_linear_job_merges_registry(spark, tables):
     assert new_ok == ok
     models = spark.read.parquet(f"{out}/linear_models")
     assert models.count() == ok and models.where(F.size("coefficients") != 29).count() == 0
+    samples = training_samples(Inputs(spark, tables).panel.prices)
+    assert not diff_rows(predict_linear(samples, models).collect(), queries.linear_predictions(spark, tables).collect())
 
 
 def test_daily_run_writes_every_output_once(spark, tables):

@@ -61,7 +61,8 @@ def training_samples(prices: DataFrame, feature_window: int = 30, target_days: i
 def standardized_features(samples: DataFrame) -> DataFrame:
     """Z-score each feature position with the symbol's training mean and population std.
 
-    A zero standard deviation is replaced by 1. Position statistics come from MLlib's
+    A zero standard deviation is replaced by 1. A symbol without training samples keeps its
+    rows, with null features. Position statistics come from MLlib's
     ``Summarizer``, one JVM aggregate per symbol over the feature vectors (no explode).
     """
     train = samples.where(F.col("split") == "train").select("symbol", array_to_vector("features").alias("_v"))
@@ -74,5 +75,5 @@ def standardized_features(samples: DataFrame) -> DataFrame:
     scale = stats.select("symbol", "_mean",
                          F.transform(std, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)).alias("_std"))
     z = F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_std", lambda d, s: d / s)
-    return (samples.join(scale, "symbol")
+    return (samples.join(scale, "symbol", "left")
             .select("symbol", "date", "index", "split", z.alias("features"), "target"))

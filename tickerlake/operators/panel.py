@@ -7,7 +7,7 @@ independent of the universe and lets all later work partition by symbol.
 
 Plan shape: the calendar (sorted panel dates) and the alignment cut-off come from one
 small aggregate job and then travel with the plan as literals. The calendar's
-size is bounded by the time span (at most 366 dates a year, checked), not by the data
+size is bounded by the time span (at most 366 dates a year), not by the data
 volume, so this is safe at any scale. Grid rows are produced by exploding it per symbol
 and unioned with the bar rows, so one shuffle by symbol and one sort feed the forward
 fill, the coverage gate and every later per-symbol window, with no join between grid
@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import label_matches
 
-# Upper bound on panel dates: 200 years of daily sessions. The calendar array travels
-# with the query plan, so its size is checked rather than assumed.
-MAX_CALENDAR_DATES = 366 * 200
-
 
 def list_symbols(bars: DataFrame) -> DataFrame:
     """Distinct tickers of the delivered or curated bars, compared exactly as stored."""
@@ -72,11 +68,9 @@ def top_by_market_cap(symbols: DataFrame, current_listings: DataFrame, n: int =
 
 
 def panel_calendar(bars: DataFrame, date_col: str = "trade_date") -> list:
-    """Sorted distinct dates of ``bars``; bounded by the time span, checked before use."""
+    """Sorted distinct dates of ``bars``; bounded by the time span."""
     dates = bars.select(F.col(date_col).alias("d")).distinct()
-    row = dates.agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("d")).alias("calendar")).first()
-    if row["n"] > MAX_CALENDAR_DATES:
-        raise ValueError(f"panel calendar has {row['n']} dates, above the bound {MAX_CALENDAR_DATES}")
+    row = dates.agg(F.sort_array(F.collect_list("d")).alias("calendar")).first()
     return list(row["calendar"])
 
 
@@ -230,11 +224,9 @@ def calendar_and_first_dates(selected: DataFrame) -> tuple[list, list]:
     firsts = (first_priced(selected).where(F.col("first_priced").isNotNull())
               .select(F.lit(1).alias("kind"), F.col("first_priced").alias("d")).distinct())
     rows = (dates.unionByName(firsts).groupBy("kind")
-            .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("d")).alias("ds"))
+            .agg(F.sort_array(F.collect_list("d")).alias("ds"))
             .collect())
     found = {r["kind"]: r for r in rows}
-    if 0 in found and found[0]["n"] > MAX_CALENDAR_DATES:
-        raise ValueError(f"panel calendar has {found[0]['n']} dates, above the bound {MAX_CALENDAR_DATES}")
     return (list(found[0]["ds"]) if 0 in found else [],
             list(found[1]["ds"]) if 1 in found else [])
 
@@ -296,11 +288,11 @@ def date_range(panel: Panel) -> DataFrame:
 
 
 def pivot_wide(prices: DataFrame, value: str = "close", symbols: list[str] | None = None) -> DataFrame:
-    """One row per date and one column per symbol, columns sorted; for bounded universes.
+    """One row per date and one column per symbol, columns sorted.
 
-    Without an explicit symbol list the distinct symbols are looked up first, as
-    ``pivot`` itself would do.
+    Without an explicit symbol list the distinct symbols are looked up first: they become
+    column names, and a pivot over a given list has no limit on their number.
     """
-    grouped = prices.groupBy("date")
-    pivoted = grouped.pivot("symbol", sorted(symbols)) if symbols is not None else grouped.pivot("symbol")
-    return pivoted.agg(F.first(value)).orderBy("date")
+    if symbols is None:
+        symbols = [r["symbol"] for r in list_symbols(prices).collect()]
+    return prices.groupBy("date").pivot("symbol", sorted(symbols)).agg(F.first(value)).orderBy("date")

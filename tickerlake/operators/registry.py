@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.sources.tables import MODEL_REGISTRY_SCHEMA
@@ -33,11 +33,13 @@ def new_model_ids(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def merge_models(registry: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Append fitted records to the registry history; failed fits are recorded but never current.
+    """One current record per symbol: its new successful fit, or else the record it had.
 
-    ``fitted`` has the registry's columns except model_id. The current view
-    (:func:`model_registry_current`) then picks a new ok fit over an older record of
-    either type, and keeps the previous record when the new fit failed.
+    ``fitted`` has the registry's columns except model_id. A failed fit never replaces a
+    record, and symbols that never had a successful fit have none.
     """
-    with_ids = new_model_ids(fitted, registry)
-    return registry.select(*REGISTRY_COLUMNS).unionByName(with_ids.select(*REGISTRY_COLUMNS))
+    records = registry.select(*REGISTRY_COLUMNS).withColumn("_new", F.lit(0)).unionByName(
+        new_model_ids(fitted, registry).select(*REGISTRY_COLUMNS).withColumn("_new", F.lit(1)))
+    newest = Window.partitionBy("symbol").orderBy(F.desc("_new"), F.desc("trained_at"), F.desc("model_id"))
+    return (records.where(F.col("status") == "ok").withColumn("_rank", F.row_number().over(newest))
+            .where("_rank = 1").select(*REGISTRY_COLUMNS))

@@ -102,22 +102,13 @@ def listings_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def load_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sector: str | None = None,
                 top_n: int | None = None, wide: bool = True) -> DataFrame:
-    """Store the panel in long form and, optionally, wide (one column per symbol).
-
-    The wide table has one column per panel symbol, so it is written only for universes
-    within Spark's pivot bound (``spark.sql.pivotMaxValues``, 10,000 by default); a larger
-    universe keeps the long table, which holds the same values.
-    """
+    """Store the panel in long form and, optionally, wide (one column per symbol)."""
     out_dir = out_dir or run_folder(spark, "load_prices")
     panel = Inputs(spark, tables_dir, sector, top_n).panel
     write_table(panel.prices.select("symbol", "date", "close"), _p(out_dir, "prices"))
     stored = read_written(spark, _p(out_dir, "prices"))
     if wide:
-        bound = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-        symbols = panel.symbol_table()
-        if symbols.count() <= bound:
-            names = [r["symbol"] for r in symbols.collect()]
-            write_table(pivot_wide(stored, symbols=names), _p(out_dir, "prices_wide"))
+        write_table(pivot_wide(stored), _p(out_dir, "prices_wide"))
     return stored
 
 
@@ -175,8 +166,8 @@ def linear_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     inputs = Inputs(spark, tables_dir)
     # Samples feed the fit, the predictions and the counts: materialise them once.
+    # They stay unscaled: the fit is the same, and the stored coefficients apply to any returns.
     samples = feat.training_samples(inputs.panel.prices).checkpoint()
-    samples = feat.standardized_features(samples).checkpoint()
     models, predictions, summary = lin.linear_forecast(samples, inputs.panel.symbol_table())
     write_table(models, _p(out_dir, "linear_models"))
     models = read_written(spark, _p(out_dir, "linear_models"))

@@ -32,25 +32,24 @@ def file_batches(bars: DataFrame, bar_files: DataFrame, days_per_batch: int = 1)
     return files.select("file_id", batch.alias("batch"))
 
 
-def merge_files(bars: DataFrame, bar_files: DataFrame, store: CuratedBarsStore, days_per_batch: int = 1,
-                max_batches: int | None = None) -> int:
+def merge_files(bars: DataFrame, bar_files: DataFrame, store: CuratedBarsStore, days_per_batch: int = 1) -> int:
     """Apply pending files batch by batch; returns the number of batches applied now.
 
     Files already recorded in the store's progress are skipped, so a restart resumes
-    where the previous run stopped. ``max_batches`` stops early (for scheduled slices).
+    where the previous run stopped. Each batch gets the store's next unused number, so
+    files that arrive later for the same days never replace those applied before.
     """
     batches = file_batches(bars, bar_files, days_per_batch)
     done = store.progress().select("file_id")
     pending = batches.join(done, "file_id", "left_anti")
     keys = sorted(r[0] for r in pending.select("batch").distinct().collect())
-    if max_batches is not None:
-        keys = keys[:max_batches]
     if not keys:
         return 0
+    first = store.next_batch()
     # Stage pending rows once, partitioned by batch, so each step reads only its own files.
-    staging = f"{store.root}/staging/run={keys[0]}-{keys[-1]}"
-    write_table(bars.join(pending.where(F.col("batch").isin(keys)), "file_id"), staging, ["batch"])
+    staging = f"{store.root}/staging/from={first}"
+    write_table(bars.join(pending, "file_id"), staging, ["batch"])
     staged = bars.sparkSession.read.parquet(staging)
-    for key in keys:
-        store.apply(staged.where(F.col("batch") == key).drop("batch"), key)
+    for number, key in enumerate(keys, first):
+        store.apply(staged.where(F.col("batch") == key).drop("batch"), number)
     return len(keys)

@@ -20,6 +20,7 @@ from tickerlake.operators.curation import BAR_COLUMNS, clean_bar_prices, reduce_
 from tickerlake.sources.sinks import write_table
 from tickerlake.sources.tables import BARS_SCHEMA
 
+MARKS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("snapshot", T.LongType())])
 PROGRESS_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("batch", T.LongType())])
 
 
@@ -57,6 +58,11 @@ class CuratedBarsStore:
     def committed_batches(self) -> list[int]:
         return sorted(r[0] for r in self.progress().select("batch").distinct().collect())
 
+    def next_batch(self) -> int:
+        """A number above those of all committed batches."""
+        latest = self.progress().agg(F.max("batch")).first()[0]
+        return 0 if latest is None else latest + 1
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Upsert a batch of delivered rows: write its best versions, then commit the batch."""
         reduced = reduce_bar_versions(rows.select(*BAR_COLUMNS))
@@ -64,44 +70,38 @@ class CuratedBarsStore:
         files = rows.select("file_id").distinct().withColumn("batch", F.lit(batch).cast("long"))
         write_table(files, f"{self.progress_path}/batch={batch}")
 
-    def _versions(self, after: int | None) -> DataFrame:
-        schema = T.StructType(BARS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-        versions = self._read(self.versions_path, schema)
-        committed = self.progress().select("batch").distinct()
-        if after is not None:
-            versions = versions.where(F.col("batch") > after)
-        return versions.join(committed, "batch", "left_semi").select(*BAR_COLUMNS)
-
-    def _latest_snapshot(self) -> tuple[int | None, DataFrame | None]:
-        schema = T.StructType(BARS_SCHEMA.fields + [T.StructField("upto", T.LongType())])
-        snaps = self._read(self.snapshots_path, schema)
-        marks = self._read(f"{self.root}/snapshot_marks", T.StructType([T.StructField("upto", T.LongType())]))
-        latest = marks.agg(F.max("upto")).first()[0]
-        if latest is None:
-            return None, None
-        return latest, snaps.where(F.col("upto") == latest).select(*BAR_COLUMNS)
+    def _latest_snapshot(self) -> tuple[int | None, DataFrame]:
+        """The newest finished snapshot's number, and the batches it covers."""
+        marks = self._read(f"{self.root}/snapshot_marks", MARKS_SCHEMA)
+        latest = marks.agg(F.max("snapshot")).first()[0]
+        return latest, marks.where(F.col("snapshot") == F.lit(latest)).select("batch")
 
     def versions(self) -> DataFrame:
-        """All committed versions: the latest snapshot plus batches committed after it."""
-        upto, snapshot = self._latest_snapshot()
-        newer = self._versions(upto)
-        return newer if snapshot is None else snapshot.unionByName(newer)
+        """All committed versions: the latest snapshot plus the batches that it doesn't cover."""
+        number, covered = self._latest_snapshot()
+        newer = self.progress().select("batch").distinct().join(covered, "batch", "left_anti")
+        batches = self._read(self.versions_path, T.StructType([*BARS_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+        found = batches.join(newer, "batch", "left_semi").select(*BAR_COLUMNS)
+        if number is None:
+            return found
+        snapshot = self.spark.read.schema(BARS_SCHEMA).parquet(f"{self.snapshots_path}/snapshot={number}")
+        return snapshot.select(*BAR_COLUMNS).unionByName(found)
 
     def read(self) -> DataFrame:
         """The curated bars: one row per (symbol, trade_date), latest version, prices cleaned."""
         return clean_bar_prices(reduce_bar_versions(self.versions()))
 
     def compact(self) -> None:
-        """Write the reduced table as a snapshot of everything committed so far.
+        """Write the reduced table as a new snapshot of everything committed so far.
 
-        The snapshot is written first and marked afterwards, so readers ignore an
-        unfinished one.
+        The snapshot gets its own folder and is marked with the batches it covers once it
+        is complete, so readers keep the one before until then.
         """
         batches = self.committed_batches()
         if not batches:
             return
-        upto = batches[-1]
-        reduced = reduce_bar_versions(self.versions())
-        write_table(reduced.withColumn("upto", F.lit(upto).cast("long")), f"{self.snapshots_path}/upto={upto}")
-        mark = self.spark.createDataFrame([(upto,)], "upto long")
-        write_table(mark, f"{self.root}/snapshot_marks/upto={upto}")
+        latest, _ = self._latest_snapshot()
+        number = 0 if latest is None else latest + 1
+        write_table(reduce_bar_versions(self.versions()), f"{self.snapshots_path}/snapshot={number}")
+        marks = self.spark.createDataFrame([(b,) for b in batches], "batch long")
+        write_table(marks, f"{self.root}/snapshot_marks/snapshot={number}")
