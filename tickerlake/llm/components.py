@@ -48,13 +48,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.unionByName(members.select(F.col("component").alias("id"), "component").distinct())
 
 
-def in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, size: int, bundle: int | None = None) -> DataFrame:
     """Add ``blocks`` and ``slot`` to members (``id`` and ``group``): the number of blocks of
-    about ``size`` rows that the group needs, and the block of this row. Groups of one are left out."""
+    about ``size`` rows that the group needs, and the block of this row. Groups of one are left out.
+
+    With ``bundle``, groups of one block share a number in ``group`` with others, about
+    ``bundle`` rows together, so that small groups don't cost a call each.
+    """
     counts = members.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / size).cast("int")
-    return (members.join(counts, F.col(group) == F.col("_group")).withColumn("blocks", blocks)
-            .withColumn("slot", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")).drop("_group", "_n"))
+    placed = (members.join(counts, F.col(group) == F.col("_group")).withColumn("blocks", blocks)
+              .withColumn("slot", F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).cast("int")).drop("_group", "_n"))
+    if bundle is None:
+        return placed
+    number = F.xxhash64(group)
+    bundles = max(1, members.count() // bundle)
+    return placed.withColumn(group, F.when(F.col("blocks") == 1, F.pmod(number, F.lit(bundles))).otherwise(number))
 
 
 def compare_blocks(rows: DataFrame, group: str, compare: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame],

@@ -30,6 +30,7 @@ SKETCH_BITS = 256
 # Standard deviation of the sketch's estimate near the threshold, with room for five of them.
 SKETCH_MARGIN = 0.25
 BLOCK_ROWS = 512
+BUNDLE_ROWS = 48
 CHUNK_BYTES = 2 * 1024 * 1024
 
 
@@ -62,7 +63,7 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("id", "cluster", "blocks", "slot", "text").mapInArrow(
-        listed, f"id {kind}, cluster {kind}, blocks int, slot int, sketch binary, shingles binary")
+        listed, f"id {kind}, cluster bigint, blocks int, slot int, sketch binary, shingles binary")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_col: str = "doc_id",
@@ -84,7 +85,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_col:
     lowest = entries.groupBy("bucket").agg(F.min("id").alias("low_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = connected_components(
         entries.join(lowest, "bucket").select(F.col("id").alias("a"), F.col("low_id").alias("b")))
-    placed = in_blocks(candidates.withColumnRenamed("component", "cluster"), "cluster", BLOCK_ROWS)
+    placed = in_blocks(candidates.withColumnRenamed("component", "cluster"), "cluster", BLOCK_ROWS, BUNDLE_ROWS)
 
     def confirmed(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint64).reshape(len(frame), -1)
@@ -101,7 +102,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_col:
         return spanning_links(frame["id"].to_numpy(), i[linked], j[linked])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    sets = full_sets(texts.join(placed, F.col("doc_id") == F.col("id")), width)
+    # The candidates grow with the corpus, so they are never broadcast.
+    sets = full_sets(texts.join(placed.hint("merge"), F.col("doc_id") == F.col("id")), width)
     links = compare_blocks(sets, "cluster", confirmed, f"a {kind}, b {kind}")
     merged = connected_components(links).select(F.col("id").alias("_id"), "component")
 
