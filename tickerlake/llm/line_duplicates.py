@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 BANDS = 10
 SAMPLES = 40
 BLOCK_ROWS = 512
+BUNDLE_ROWS = 48
 CHUNK_BYTES = 1024 * 1024
 
 
@@ -44,20 +45,18 @@ def line_signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(signed, f"doc_id {kind}, line int, key bigint, bands array<bigint>")
 
 
-def line_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the chosen ``lines`` (``id, line`` and their block) of each text."""
+def line_texts(texts: DataFrame) -> DataFrame:
+    """The chosen ``lines`` (``id, line`` and their block) of each text, one row each."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, most=CHUNK_BYTES):
-            row, line, _, shingles, bounds = line_shingles(batch.column("text"), width)
-            at = {place: i for i, place in enumerate(zip(row.tolist(), line.tolist(), strict=True))}
-            found = [(c["id"], c["cluster"], c["blocks"], c["slot"], np.unique(shingles[bounds[i]:bounds[i + 1]]).tobytes())
-                     for r, chosen in enumerate(batch.column("lines").to_pylist()) for c in chosen for i in (at[r, c["line"]],)]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        for batch in text_chunks(batches):
+            found = [(c["id"], c["cluster"], c["blocks"], c["slot"], parts[c["line"]])
+                     for text, chosen in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True)
+                     for parts in (text.split("\n"),) for c in chosen]
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)],
-                                             ["id", "cluster", "blocks", "slot", "shingles"])
+                                             ["id", "cluster", "blocks", "slot", "text"])
 
-    return texts.select("text", "lines").mapInArrow(
-        listed, "id bigint, cluster bigint, blocks int, slot int, shingles binary")
+    return texts.select("text", "lines").mapInArrow(listed, "id bigint, cluster bigint, blocks int, slot int, text string")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -70,25 +69,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 8, id_col: s
     """
     texts = id_and_text(docs, id_col, text_col)
     lines = stored(line_signatures(texts, width), "line-signatures")
-    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.min("bands").alias("bands")), "distinct-lines")
-    entries = first.select(F.col("key").alias("id"), F.explode("bands").alias("bucket"))
-    lowest = entries.groupBy("bucket").agg(F.min("id").alias("low_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
+    entries = lines.select(F.col("key").alias("id"), F.explode("bands").alias("bucket"))
+    lowest = entries.groupBy("bucket").agg(F.min("id").alias("low_id"), F.max("id").alias("high_id")).where("low_id != high_id").drop("high_id")
     candidates = connected_components(
         entries.join(lowest, "bucket").select(F.col("id").alias("a"), F.col("low_id").alias("b")))
-    placed = in_blocks(candidates.withColumnRenamed("component", "cluster"), "cluster", BLOCK_ROWS)
+    placed = in_blocks(candidates.withColumnRenamed("component", "cluster"), "cluster", BLOCK_ROWS, BUNDLE_ROWS)
     chosen = (placed.join(first.select("key", "first"), F.col("id") == F.col("key"))
               .groupBy(F.col("first.doc_id").alias("_id"))
               .agg(F.collect_list(F.struct("id", F.col("first.line").alias("line"), "cluster", "blocks", "slot")).alias("lines")))
 
     def confirmed(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-        sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+        *_, shingles, bounds = line_shingles(pa.array(frame["text"], pa.string()), width)
+        sets = [np.unique(shingles[start:end]) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
         sizes = np.array([len(s) for s in sets])
         common = common_counts([sets[k] for k in left], [sets[k] for k in right])
         similar = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
         return spanning_links(frame["id"].to_numpy(), *linked_positions(similar, left, right))
 
-    sets = line_sets(texts.join(chosen, F.col("doc_id") == F.col("_id")), width)
-    links = compare_blocks(sets, "cluster", confirmed, "a bigint, b bigint")
+    # The candidates grow with the corpus, so they are never broadcast.
+    chosen = line_texts(texts.join(chosen.hint("merge"), F.col("doc_id") == F.col("_id")))
+    links = compare_blocks(chosen, "cluster", confirmed, "a bigint, b bigint")
     merged = connected_components(links).select(F.col("id").alias("_key"), "component")
     groups = first.join(merged, F.col("key") == F.col("_key"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     keepers = groups.groupBy("component").agg(F.min("first").alias("keeper"))
