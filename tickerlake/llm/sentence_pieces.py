@@ -13,7 +13,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ ship_with_tasks(__name__)
 
 MARK = "▁"
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 800_000
 
 
 @dataclass
@@ -110,7 +109,9 @@ class MergePieces:
         ranks, known, longest = self.ranks, self.known, self.longest
         before, last = "", [0]  # last[end]: where the last piece of the first `end` characters starts
         for word in words:
-            shared = len(commonprefix((before, word)))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - longest), end - 1):
@@ -159,9 +160,11 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         for batch in text_chunks(batches):
             words = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in batch.column("text").to_pylist()]
             distinct = set().union(*words)
-            if len(table) + len(distinct) > MAX_REMEMBERED:
+            new = distinct - table.keys()
+            if len(table) + len(new) > MAX_REMEMBERED:
                 table.clear()
-            table.update(model.encode_words(distinct - table.keys()))
+                new = distinct
+            table.update(model.encode_words(new))
             ids = [b"".join(map(table.__getitem__, w)) for w in words]
             bounds = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
