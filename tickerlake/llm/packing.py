@@ -24,7 +24,7 @@ from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 GROUP_PIECES = 2_000
 
 
@@ -41,23 +41,23 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {"": b""}
 
     def learn(self, words: list[str]) -> None:
-        """Tokenise new words, many in one text, and tell their ids apart by position."""
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], starts)
-        for word, begin, end in zip(words, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            self.known[word] = ids[begin:end].tobytes()
+        """Tokenise new words in one call and tell their ids apart by word."""
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        bounds = (4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(words) + 1))).tolist()
+        self.known.update((word, ids[begin:end]) for word, begin, end in zip(words, bounds[:-1], bounds[1:], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         distinct = set().union(*words)
-        if len(self.known) + len(distinct) > MAX_REMEMBERED:
+        new = distinct - self.known.keys()
+        if len(self.known) + len(new) > MAX_REMEMBERED:
             self.known = {"": b""}
-        new = sorted(distinct - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            self.learn(new[at:at + 10_000])
+            new = distinct - {""}
+        new = list(new)
+        for at in range(0, len(new), 1_000):
+            self.learn(new[at:at + 1_000])
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
@@ -104,7 +104,8 @@ def least_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> i
     pieces = np.concatenate([[0], np.cumsum(counts)])
     tokens = np.concatenate([[0], np.cumsum(counts * lengths)])
     best = 0
-    for threshold in [0, *lengths[lengths <= capacity // 2].tolist()]:
+    steps = np.unique(np.concatenate([[0], lengths, capacity + 1 - lengths]))
+    for threshold in steps[steps <= capacity // 2].tolist():
         small, large = np.searchsorted(lengths, [threshold, capacity - threshold + 1])
         filled = (pieces[-1] - pieces[large]) * capacity + tokens[large] - tokens[small]
         best = max(best, -(-int(filled) // capacity))
