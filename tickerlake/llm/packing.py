@@ -9,9 +9,11 @@ pieces, which meet those of other groups and are packed again.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -22,51 +24,67 @@ from pyspark.sql import functions as F
 from tickerlake.llm.tables import id_and_text, stored, text_chunks
 from tickerlake.session import ship_with_tasks
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ship_with_tasks(__name__)
 
 MAX_REMEMBERED = 1_000_000
 GROUP_PIECES = 2_000
+# Characters whose lower case may depend on normalising; letters that normalising leaves alone; and a
+# full stop or comma between a letter or digit and a blank.
+BEYOND_LATIN = re.compile("[^\\x00-ÿ]")
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+WORD_END = re.compile(r"[.,](?<=[^\W_].)(?= )")
 
 
 class WordTokenizer:
     """Token ids of texts, remembering those of words between blanks.
 
-    For tokenizers that drop white space, so that a text's ids are those of its words.
+    For byte-level tokenizers that drop white space and case and part letters from
+    punctuation, so that a text's ids are those of its lower-case words and of the full
+    stops and commas behind them.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {"": b""}
 
-    def learn(self, words: list[str]) -> None:
-        """Tokenise new words in one call and tell their ids apart by word."""
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(words) + 1))).tolist()
-        self.known.update((word, ids[begin:end]) for word, begin, end in zip(words, bounds[:-1], bounds[1:], strict=True))
+    def learn(self, words: list[str], tokenizer: Tokenizer) -> None:
+        """Tokenise new words in few calls and tell their ids apart by word."""
+        for at in range(0, len(words), 1_000):
+            part = words[at:at + 1_000]
+            encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            bounds = (4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(part) + 1))).tolist()
+            self.known.update((word, ids[begin:end]) for word, begin, end in zip(part, bounds[:-1], bounds[1:], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
+        texts = [t if BEYOND_LATIN.search(t) else t.lower() for t in texts]
+        words = [WORD_END.sub(r" \g<0>", t.replace("\n", " ")).split(" ") for t in texts]
         distinct = set().union(*words)
         new = distinct - self.known.keys()
         if len(self.known) + len(new) > MAX_REMEMBERED:
             self.known = {"": b""}
             new = distinct - {""}
-        new = list(new)
-        for at in range(0, len(new), 1_000):
-            self.learn(new[at:at + 1_000])
+        plain = list(filter(LETTERS.fullmatch, new))
+        self.learn(plain, self.letters)
+        self.learn(list(new.difference(plain)), self.tokenizer)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Each document's ids, ended by id 0 and cut into pieces of at most ``capacity`` tokens.
 
-    Returns ``doc_id, piece, start, length, ids_crc32`` and the piece's ``ids``. A null or
-    empty text is the end token alone.
+    Returns ``doc_id, piece, start, length, ids_crc32`` and, ``with_ids``, the piece's ``ids``.
+    A null or empty text is the end token alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_file)
@@ -81,16 +99,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: st
                     pieces.append(ids[start:start + width])
             row, piece, start = np.array(rows, np.int64).T
             lengths = np.array([len(p) // 4 for p in pieces])
-            bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(lengths),
-                 pa.array(np.array([zlib.crc32(p) for p in pieces], np.int64)),
-                 pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(pieces), np.int32))],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            found = {"doc_id": batch.column("doc_id").take(pa.array(row)), "piece": pa.array(piece.astype(np.int32)),
+                     "start": pa.array(start), "length": pa.array(lengths),
+                     "ids_crc32": pa.array(np.array([zlib.crc32(p) for p in pieces], np.int64))}
+            if with_ids:
+                bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                found["ids"] = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(pieces), np.int32))
+            yield pa.RecordBatch.from_pydict(found)
 
     frame = id_and_text(docs, id_col, text_col)
     kind = frame.schema["doc_id"].dataType.simpleString()
-    return frame.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>")
+    return frame.mapInArrow(cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
+                            + ", ids array<int>" * with_ids)
 
 
 def least_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:

@@ -101,5 +101,5 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None =
 def pack_documents(docs: DataFrame, tokenizers: str | None = None, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    pieces = stored(packing.token_pieces(docs, model, capacity).drop("ids"), "token-pieces")
+    pieces = stored(packing.token_pieces(docs, model, capacity, with_ids=False), "token-pieces")
     return packing.pack(pieces, capacity)
