@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tables import id_and_text, stored, text_chunks
+from tickerlake.llm.tables import id_and_text, kept_by_worker, stored, text_chunks
 from tickerlake.session import ship_with_tasks
 
 if TYPE_CHECKING:
@@ -86,8 +87,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: st
     Returns ``doc_id, piece, start, length, ids_crc32`` and, ``with_ids``, the piece's ``ids``.
     A null or empty text is the end token alone.
     """
+    run = uuid.uuid4().hex
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = kept_by_worker(tokenizer_file, run, lambda: WordTokenizer(tokenizer_file))
         width = 4 * capacity
         for batch in text_chunks(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +16,7 @@ from tickerlake.session import run_folder, ship_with_tasks
 ship_with_tasks(__name__)
 
 CHUNK_BYTES = 8 * 1024 * 1024
+T = TypeVar("T")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -53,3 +57,16 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             held += size
         if len(sizes) > start:
             yield batch.slice(start)
+
+
+def kept_by_worker(name: str, run: str, make: Callable[[], T]) -> T:
+    """What ``make`` returned to an earlier task of the same ``run`` in this Python worker, or now returns.
+
+    For lookup tables of bounded size that only save time: a new worker starts without them,
+    and a new run replaces them. They hang on a module, because what is shipped with a task
+    goes when the task ends.
+    """
+    kept = vars(sys.modules.setdefault(f"{__name__}.kept", ModuleType("kept")))
+    if kept.get(name, ("", None))[0] != run:
+        kept[name] = run, make()
+    return kept[name][1]
