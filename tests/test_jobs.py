@@ -89,3 +89,23 @@ def test_daily_run_writes_every_output_once(spark, tables):
     assert all(len(rec) == 1 for rec in lines)
     stored = spark.read.parquet(f"{out}/prices")
     assert stored.count() == Inputs(spark, tables).panel.prices.count()
+
+
+def test_daily_returns_are_stored_by_period(spark, tables):
+    out = tempfile.mkdtemp(prefix="returns-")
+    returned = jobs.daily_returns(spark, tables, out).collect()
+    assert not diff_rows(spark.read.parquet(f"{out}/daily_returns").collect(), returned)
+    assert not diff_rows(returned, queries.daily_returns(spark, tables).collect())
+
+
+def test_reports_of_chosen_symbols(spark, tables):
+    traded = [r["symbol"] for r in queries.first_symbols(spark, tables, 2).collect()]
+    wanted = [*traded, "NOT-TRADED"]
+    for report in (jobs.drawdown_report(spark, tables, symbols=wanted), queries.rolling_statistics(spark, tables, symbols=wanted),
+                   queries.dashboard_series(spark, tables, symbols=wanted)):
+        assert {r["symbol"] for r in report.select("symbol").distinct().collect()} == set(traded)
+
+
+def test_samples_of_other_windows(spark, tables):
+    sizes = queries.training_samples(spark, tables, feature_window=10, target_days=3).select(F.size("features")).distinct()
+    assert [r[0] for r in sizes.collect()] == [9]

@@ -125,11 +125,12 @@ def bar_corrections(bars: DataFrame) -> DataFrame:
 def bar_file_audit(bars: DataFrame, bar_files: DataFrame) -> DataFrame:
     """Each delivered file against its manifest entry: counts, copies, late rows, truncation.
 
-    Rows are first reduced to distinct rows with their multiplicity and then to one row
+    Rows of one file that agree in symbol and session are copies. Rows are first reduced
+    to distinct ones with their multiplicity and then to one row
     per (file, session), so the join with the manifest sees a table that is far smaller
     than the feed.
     """
-    distinct_rows = bars.groupBy(*bars.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = bars.groupBy("file_id", "symbol", "trade_date").agg(F.count(F.lit(1)).alias("_copies"))
     per_session = (distinct_rows.groupBy("file_id", "trade_date")
                    .agg(F.sum("_copies").alias("_received"), F.count(F.lit(1)).alias("_distinct")))
     manifest = bar_files.select("file_id", "kind", "declared_rows", "covers_date", F.lit(True).alias("_listed"))

@@ -20,7 +20,7 @@ from tickerlake.operators import linear as lin
 from tickerlake.operators import returns as ret
 from tickerlake.operators import watchlists as wl
 from tickerlake.operators.arima import arima_forecast_job as arima_job
-from tickerlake.operators.panel import pivot_wide
+from tickerlake.operators.panel import pivot_wide, select_symbols
 from tickerlake.operators.registry import merge_models
 from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans.inputs import Inputs
@@ -101,10 +101,10 @@ def listings_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def load_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sector: str | None = None,
-                top_n: int | None = None, wide: bool = True) -> DataFrame:
+                top_n: int | None = None, wide: bool = True, min_coverage: float = 0.8) -> DataFrame:
     """Store the panel in long form and, optionally, wide (one column per symbol)."""
     out_dir = out_dir or run_folder(spark, "load_prices")
-    panel = Inputs(spark, tables_dir, sector, top_n).panel
+    panel = Inputs(spark, tables_dir, sector, top_n, min_coverage).panel
     write_table(panel.prices.select("symbol", "date", "close"), _p(out_dir, "prices"))
     stored = read_written(spark, _p(out_dir, "prices"))
     if wide:
@@ -112,6 +112,13 @@ def load_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return stored
 
 
+def daily_returns(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the aligned daily returns in a table named after their period."""
+    path = returns_path(out_dir or run_folder(spark, "returns"), "daily")
+    write_table(Inputs(spark, tables_dir).returns.select("symbol", "date", "close", "ret"), path)
+    return read_written(spark, path)
+
+
 def returns_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               sector: str | None = None, top_n: int | None = None) -> DataFrame:
     """Store prices, daily returns and the statistics table; return the statistics."""
@@ -127,11 +134,17 @@ def returns_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def drawdown_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 5,
-                    inputs: Inputs | None = None) -> DataFrame:
-    """Store one JSON record per chosen symbol with its deepest episodes."""
+                    inputs: Inputs | None = None, symbols: list[str] | None = None) -> DataFrame:
+    """Store one JSON record per chosen symbol with its deepest episodes.
+
+    Without ``symbols``, those with the highest mean volume are chosen.
+    """
     out_dir = out_dir or run_folder(spark, "drawdown_report")
     inputs = inputs or Inputs(spark, tables_dir)
-    chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
+    if symbols is None:
+        chosen = dd.default_drawdown_symbols(inputs.curated, inputs.panel.symbol_table()).select("symbol")
+    else:
+        chosen = select_symbols(inputs.panel.symbol_table(), symbols).select("symbol")
     labels = dd.drawdown_labels(inputs.returns.join(chosen, "symbol", "left_semi"))
     ranked = dd.largest_drawdowns(dd.drawdown_episodes(labels), n)
     write_table(ranked, _p(out_dir, "drawdown_episodes"))

@@ -272,9 +272,11 @@ def cumulative_return_leaders(spark: SparkSession, tables_dir: str, n: int = 10)
     return perf.cumulative_return_leaders(Inputs(spark, tables_dir).returns, n)
 
 
-def rolling_statistics(spark: SparkSession, tables_dir: str, window: int = 30) -> DataFrame:
-    """30-row rolling mean (percent) and annualised rolling volatility."""
-    return perf.rolling_statistics(Inputs(spark, tables_dir).returns, window)
+def rolling_statistics(spark: SparkSession, tables_dir: str, window: int = 30,
+                       symbols: list[str] | None = None) -> DataFrame:
+    """30-row rolling mean (percent) and annualised rolling volatility of all or the given symbols."""
+    rets = Inputs(spark, tables_dir).returns
+    return perf.rolling_statistics(rets if symbols is None else pnl.select_symbols(rets, symbols), window)
 
 
 def top_by_volatility(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
@@ -410,9 +412,9 @@ def forward_return(spark: SparkSession, tables_dir: str, target_days: int = 5) -
     return feat.forward_return(Inputs(spark, tables_dir).panel.prices, target_days)
 
 
-def training_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def training_samples(spark: SparkSession, tables_dir: str, feature_window: int = 30, target_days: int = 5) -> DataFrame:
     """Features and target split chronologically 80/20 per symbol."""
-    return feat.training_samples(Inputs(spark, tables_dir).panel.prices)
+    return feat.training_samples(Inputs(spark, tables_dir).panel.prices, feature_window, target_days)
 
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,8 +463,8 @@ def arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reports -----------------------------------------------------------------------------------
 
-def dashboard_series(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """Five chart series of the top n symbols by total return, in long form."""
+def dashboard_series(spark: SparkSession, tables_dir: str, n: int = 5, symbols: list[str] | None = None) -> DataFrame:
+    """Five chart series of the given symbols, or the top n by total return, in long form."""
     from tickerlake.plans.reports import dashboard_series as build
     inputs = Inputs(spark, tables_dir)
-    return build(inputs.curated, inputs.panel, inputs.returns, n)
+    return build(inputs.curated, inputs.panel, inputs.returns, n, symbols)
