@@ -109,3 +109,9 @@ def test_reports_of_chosen_symbols(spark, tables):
 def test_samples_of_other_windows(spark, tables):
     sizes = queries.training_samples(spark, tables, feature_window=10, target_days=3).select(F.size("features")).distinct()
     assert [r[0] for r in sizes.collect()] == [9]
+
+
+def test_volume_reports_read_no_prices(spark, tables):
+    plan = queries.average_volume(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    schema = plan[plan.index("ReadSchema"):]
+    assert "volume" in schema and not any(price in schema for price in ("open", "high", "low", "close"))

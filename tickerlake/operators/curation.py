@@ -84,6 +84,11 @@ def count_exact_copies(bars: DataFrame) -> DataFrame:
     return per_version.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("copies_dropped"))
 
 
+def curate_volumes(bars: DataFrame) -> DataFrame:
+    """Symbol, session and volume of the curated bars, without reading any price."""
+    return latest_version(bars, BAR_KEY, ["received_at", "file_id"], ["volume"]).select(*BAR_KEY, "volume")
+
+
 def bar_corrections(bars: DataFrame) -> DataFrame:
     """Sessions delivered in more than one file, with first and final close and change count.
 

@@ -82,12 +82,12 @@ def list_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean non-null volume and bar count per symbol over curated bars."""
-    return perf.average_volume(curated_bars(spark, tables_dir))
+    return perf.average_volume(cur.curate_volumes(read_bars(spark, tables_dir)))
 
 
 def top_by_volume(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n symbols with the highest mean curated volume."""
-    return perf.top_by_volume(curated_bars(spark, tables_dir), n)
+    return perf.top_by_volume(cur.curate_volumes(read_bars(spark, tables_dir)), n)
 
 
 def filter_by_sector(spark: SparkSession, tables_dir: str, sector: str | None = "Technology") -> DataFrame:
@@ -104,7 +104,7 @@ def top_by_market_cap(spark: SparkSession, tables_dir: str, n: int = 10) -> Data
 
 def weekly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly curated volume per symbol over its own span, empty weeks 0."""
-    return perf.weekly_volume(curated_bars(spark, tables_dir))
+    return perf.weekly_volume(cur.curate_volumes(read_bars(spark, tables_dir)))
 
 
 # Panel -------------------------------------------------------------------------------------
