@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tickerlake.llm import (
     line_duplicates, near_duplicates, packing, personal_data, quality_classifier, quality_rules, sentence_pieces, sharding,
-    similar_embeddings, toxicity,
+    shingles, similar_embeddings, toxicity,
 )
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -48,19 +48,34 @@ def lowest_reachable(ids, linked) -> dict:
     return found
 
 
-def test_near_duplicates(docs, texts):
-    def shingles(text):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates(docs, texts, percent):
+    def phrases(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = {i: shingles(t) for i, t in texts.items()}
-    same = lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+    sets = {i: phrases(t) for i, t in texts.items()}
+    same = lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     expected = lowest_reachable(list(texts), same)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs, percent).collect()}
     assert got == {i: (len(sets[i]), expected[i], expected[i] == i) for i in texts}
     assert len(set(expected.values())) < len(texts) - 4
 
 
+def test_corpus_keeps_one_of_two_documents_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Two changed words, far apart: 90 of 110 shingles are shared, a similarity of 0.82.
+    changed = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()] == [1]
+
+
+@pytest.mark.parametrize(("percent", "rows"), [(80, 3), (80, 5), (85, 5), (95, 5)])
+def test_bands_miss_a_pair_at_the_threshold_once_in_10_000_times(percent, rows):
+    missed = lambda bands: (1 - (percent / 100) ** rows) ** bands
+    assert missed(shingles.bands_needed(percent, rows)) <= 1e-4 < missed(shingles.bands_needed(percent, rows) - 1)
+
+
 def test_similar_embeddings(spark):
     rng = np.random.default_rng(3)
     centre = rng.standard_normal(16)

@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import compare_blocks, connected_components, in_blocks, linked_positions, spanning_links
-from tickerlake.llm.shingles import band_keys, common_counts, minhash, mixed, odd_similarity, odd_sketch, word_shingles
+from tickerlake.llm.shingles import (
+    band_keys, bands_needed, common_counts, minhash, mixed, odd_similarity, odd_sketch, word_shingles,
+)
 from tickerlake.llm.tables import id_and_text, stored, text_chunks
 from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# 16 bands of 5 samples: a pair at similarity 0.85 is missed once in 10,000 times.
-BANDS = 16
-SAMPLES = 80
+BAND_ROWS = 5
+SKETCH_SAMPLES = 80
 SKETCH_BITS = 256
 # Standard deviation of the sketch's estimate near the threshold, with room for five of them.
 SKETCH_MARGIN = 0.25
@@ -34,13 +35,13 @@ BUNDLE_ROWS = 48
 CHUNK_BYTES = 2 * 1024 * 1024
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+def signatures(docs: DataFrame, width: int, n_bands: int) -> DataFrame:
     """``doc_id, n_shingles``, a 128-bit digest of the set (``low, high``) and its band keys."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, most=CHUNK_BYTES):
             sets = word_shingles(batch.column("text"), width)
             digest = lambda values: pa.array(np.array([v.sum() for v in values], np.uint64).view(np.int64))
-            bands = [band_keys(minhash(s, SAMPLES), BANDS) if len(s) else [] for s in sets]
+            bands = [band_keys(minhash(s, n_bands * BAND_ROWS), n_bands) if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), digest(sets),
                  digest([mixed(s) for s in sets]), pa.array(bands, pa.list_(pa.int64()))],
@@ -55,7 +56,7 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, most=CHUNK_BYTES):
             sets = word_shingles(batch.column("text"), width)
-            sketches = [odd_sketch(minhash(s, SAMPLES), SKETCH_BITS) for s in sets]
+            sketches = [odd_sketch(minhash(s, SKETCH_SAMPLES), SKETCH_BITS) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "cluster", "blocks", "slot")), pa.array(sketches, pa.binary()),
                  pa.array([s.tobytes() for s in sets], pa.binary())],
@@ -66,7 +67,7 @@ def full_sets(texts: DataFrame, width: int) -> DataFrame:
         listed, f"id {kind}, cluster bigint, blocks int, slot int, sketch binary, shingles binary")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_col: str = "doc_id",
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` and ``kept`` for every document.
 
@@ -76,7 +77,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_col:
     Ids must be unique and not null.
     """
     texts = id_and_text(docs, id_col, text_col)
-    signed = stored(signatures(texts, width), "signatures")
+    signed = stored(signatures(texts, width, bands_needed(percent, BAND_ROWS)), "signatures")
     equal = ["low", "high", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
 
@@ -89,7 +90,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5, id_col:
 
     def confirmed(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(frame["sketch"]), np.uint64).reshape(len(frame), -1)
-        close = odd_similarity(sketches[left], sketches[right], SAMPLES) >= percent / 100 - SKETCH_MARGIN
+        close = odd_similarity(sketches[left], sketches[right], SKETCH_SAMPLES) >= percent / 100 - SKETCH_MARGIN
         i, j = linked_positions(close, left, right)
         left, right = np.unique(i), np.unique(j)
         if not len(i):

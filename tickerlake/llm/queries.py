@@ -65,7 +65,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents whose sets of five-word shingles are at least 85% alike."""
-    return near_duplicates.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), percent=85)
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:

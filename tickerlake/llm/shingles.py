@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -113,6 +115,12 @@ def minhash(shingles: np.ndarray, samples: int, piece: int = 4096) -> np.ndarray
     return least
 
 
+def bands_needed(percent: int, rows: int) -> int:
+    """The fewest bands of ``rows`` samples that miss a pair of that similarity at most once in 10,000 times."""
+    agree = min(percent / 100, 0.9999) ** rows
+    return math.ceil(math.log(1e-4) / math.log1p(-agree))
+
+
 def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit key for each band of MinHash values."""
     rows = samples.shape[-1] // bands
