@@ -99,6 +99,18 @@ def test_repeated_lines(spark):
                    5: ("", 0), 6: ("\n\n", 0)}
 
 
+@pytest.mark.parametrize(("line", "changed"), [
+    ("the quick brown fox jumps over the lazy dog near the river", "the quick brown fox jumps over the lazy dig near the river"),
+    ("please read our terms of use and the privacy notice before you order anything from this shop today",
+     "please read our terms of use and the privacy policy before you order anything from this shop today"),
+    ("быстрая коричневая лиса прыгает через ленивую собаку у реки", "быстрая коричневая лиса прыгает через ленивую собаку у реку"),
+])
+def test_short_lines_with_one_change_repeat(spark, line, changed):
+    frame = spark.createDataFrame([(1, line), (2, f"{changed}\nnothing like it")], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in line_duplicates.remove_repeated_lines(frame).collect()}
+    assert got == {1: line, 2: "nothing like it"}
+
+
 def test_sentence_pieces_equal_the_library(docs, texts):
     from sentencepiece import SentencePieceProcessor
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"

@@ -2,7 +2,8 @@
 
 Each line with a word is a set of character shingles. Lines meet where a band of their
 MinHash values agrees, exact Jaccard similarity confirms them, and of each component of
-linked lines only the first occurrence stays.
+linked lines only the first occurrence stays. Short shingles let many unlike lines share a
+band, so only lines of one band are compared, never all that chains of bands connect.
 """
 
 from __future__ import annotations
@@ -16,33 +17,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import compare_blocks, connected_components, in_blocks, linked_positions, spanning_links
-from tickerlake.llm.shingles import band_keys, common_counts, line_minhash, line_shingles
+from tickerlake.llm.shingles import band_keys, bands_needed, common_counts, line_minhash, line_shingles, mixed
 from tickerlake.llm.tables import id_and_text, stored, text_chunks
 from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# 10 bands of 4 samples: a pair of lines at similarity 0.8 is missed once in 190 times, at 0.9 once in 40,000.
-BANDS = 10
-SAMPLES = 40
+BAND_ROWS = 5
+PART_ENTRIES = 500_000
 BLOCK_ROWS = 512
 BUNDLE_ROWS = 48
 CHUNK_BYTES = 1024 * 1024
 
 
-def line_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, line`` (from 0), a 64-bit ``key`` of the line's text and its ``bands``, for lines with a word."""
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def line_keys(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, line`` (from 0) and a 64-bit ``key`` of the line's text, for lines with a word."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, most=CHUNK_BYTES):
-            row, line, keys, shingles, bounds = line_shingles(batch.column("text"), width)
-            bands = band_keys(line_minhash(shingles, bounds, SAMPLES), BANDS) if len(row) else np.empty((0, BANDS), np.int64)
-            places = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
+            row, line, keys, *_ = line_shingles(batch.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(line), pa.array(keys),
-                 pa.ListArray.from_arrays(places, bands.ravel())], ["doc_id", "line", "key", "bands"])
+                [batch.column("doc_id").take(pa.array(row)), pa.array(line), pa.array(keys)], ["doc_id", "line", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(signed, f"doc_id {kind}, line int, key bigint, bands array<bigint>")
+    return docs.mapInArrow(keyed, f"doc_id {kind}, line int, key bigint")
+
+
+def lines_that_meet(docs: DataFrame, width: int, n_bands: int, parts: int) -> DataFrame:
+    """``id`` (a line's key) and ``cluster`` for lines that share a band with others.
+
+    Bands with the same lines are one cluster, and a line is in as many clusters as it has
+    different company. Entries travel packed, in ``parts`` that each fit in memory.
+    """
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, most=CHUNK_BYTES):
+            *_, keys, shingles, bounds = line_shingles(batch.column("text"), width)
+            if not len(keys):
+                continue
+            keys, first = np.unique(keys, return_index=True)
+            bands = band_keys(line_minhash(shingles, bounds, n_bands * BAND_ROWS)[first], n_bands).ravel()
+            part = (bands.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            entries = np.stack([bands, np.repeat(keys, n_bands)], axis=1)[order]
+            found, starts = np.unique(part[order], return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array([e.tobytes() for e in np.split(entries, starts[1:])], pa.binary())], ["part", "entries"])
+
+    def met(table: pa.Table) -> pa.Table:
+        bands, keys = np.frombuffer(b"".join(table["entries"].to_pylist()), np.int64).reshape(-1, 2).T
+        order = np.lexsort((keys, bands))
+        bands, keys = bands[order], keys[order]
+        new = np.append(True, (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1]))
+        bands, keys = bands[new], keys[new]
+        starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+        sizes = np.diff(np.append(starts, len(bands)))
+        clusters = np.add.reduceat(mixed(keys.view(np.uint64)), starts).view(np.int64)
+        shared = np.repeat(sizes > 1, sizes)
+        return pa.table({"id": keys[shared], "cluster": np.repeat(clusters, sizes)[shared]})
+
+    entries = docs.select("text").mapInArrow(packed, "part bigint, entries binary")
+    return entries.groupBy("part").applyInArrow(met, "id bigint, cluster bigint").distinct()
 
 
 def line_texts(texts: DataFrame) -> DataFrame:
@@ -59,22 +92,20 @@ def line_texts(texts: DataFrame) -> DataFrame:
     return texts.select("text", "lines").mapInArrow(listed, "id bigint, cluster bigint, blocks int, slot int, text string")
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``repeats``, the numbers (from 0) of the lines to remove, for documents that have any.
 
     Lines link at a Jaccard similarity of ``percent`` / 100 or more of their sets of
-    ``width``-byte shingles, ASCII case aside; a shorter line is one shingle. The first
+    ``width``-character shingles, ASCII case aside; a shorter line is one shingle. The first
     occurrence by document id and line number stays. Blank lines are never repeats. Document
     ids must be unique.
     """
     texts = id_and_text(docs, id_col, text_col)
-    lines = stored(line_signatures(texts, width), "line-signatures")
+    lines = stored(line_keys(texts, width), "line-keys")
     first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
-    entries = lines.select(F.col("key").alias("id"), F.explode("bands").alias("bucket"))
-    lowest = entries.groupBy("bucket").agg(F.min("id").alias("low_id"), F.max("id").alias("high_id")).where("low_id != high_id").drop("high_id")
-    candidates = connected_components(
-        entries.join(lowest, "bucket").select(F.col("id").alias("a"), F.col("low_id").alias("b")))
-    placed = in_blocks(candidates.withColumnRenamed("component", "cluster"), "cluster", BLOCK_ROWS, BUNDLE_ROWS)
+    n_bands = bands_needed(percent, BAND_ROWS)
+    candidates = stored(lines_that_meet(texts, width, n_bands, lines.count() * n_bands // PART_ENTRIES + 1), "line-candidates")
+    placed = in_blocks(candidates, "cluster", BLOCK_ROWS, BUNDLE_ROWS)
     chosen = (placed.join(first.select("key", "first"), F.col("id") == F.col("key"))
               .groupBy(F.col("first.doc_id").alias("_id"))
               .agg(F.collect_list(F.struct("id", F.col("first.line").alias("line"), "cluster", "blocks", "slot")).alias("lines")))
@@ -94,7 +125,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 8, id_col: s
     groups = first.join(merged, F.col("key") == F.col("_key"), "left").select("key", "first", F.coalesce("component", "key").alias("component"))
     keepers = groups.groupBy("component").agg(F.min("first").alias("keeper"))
     kept = groups.join(keepers, "component").select(F.col("key").alias("_key"), "keeper")
-    return (lines.drop("bands").join(kept, F.col("key") == F.col("_key")).where(F.struct("doc_id", "line") != F.col("keeper"))
+    return (lines.join(kept, F.col("key") == F.col("_key")).where(F.struct("doc_id", "line") != F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_list("line").alias("repeats")))
 
 

@@ -169,7 +169,7 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray], piece: int =
 
 
 def line_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The ``width``-byte shingles of every line that holds more than white space.
+    """The shingles of ``width`` characters (code points) of every line that holds more than white space.
 
     Returns each line's text row and its number there, a signed 64-bit key of its whole
     text, the hashes of all lines' shingles (with repeats), and the bounds of each line's.
@@ -190,15 +190,18 @@ def line_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
 
     sums, inverses = _prefix_sums(data)
     keys = mixed((sums[ends] - sums[begins]) * inverses[begins] + (ends - begins).astype(np.uint64)).view(np.int64)
-    hashes = np.zeros(len(data), np.uint64)
-    windows = max(0, len(data) - width + 1)
-    hashes[:windows] = (sums[width:] - sums[:windows]) * inverses[:windows] if windows else 0
-    short = ends - begins < width
-    hashes[begins[short]] = keys[short].view(np.uint64)
-    counts = np.maximum(ends - begins - width + 1, 1)
-    change = np.zeros(len(data) + 1, np.int8)
-    np.add.at(change, begins, 1)
-    np.add.at(change, begins + counts, -1)
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first, past = np.searchsorted(places, begins), np.searchsorted(places, ends)
+    hashes = np.zeros(len(places) - 1, np.uint64)
+    windows = max(0, len(hashes) - width + 1)
+    sums, inverses = sums[places], inverses[places[:windows]]
+    hashes[:windows] = (sums[width:] - sums[:windows]) * inverses if windows else 0
+    short = past - first < width
+    hashes[first[short]] = keys[short].view(np.uint64)
+    counts = np.maximum(past - first - width + 1, 1)
+    change = np.zeros(len(places), np.int8)
+    np.add.at(change, first, 1)
+    np.add.at(change, first + counts, -1)
     hashes = hashes[np.cumsum(change[:-1], dtype=np.int8).view(bool)]
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
