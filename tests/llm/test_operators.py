@@ -152,6 +152,18 @@ def test_personal_data(spark):
     assert [tuple(r) for r in rows[1:]] == [("", None), ("", ""), ("", "1" * 50_000)]
 
 
+def masks(spark, texts):
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    return [r[0] for r in frame.orderBy("i").select(personal_data.masked(F.col("text"), personal_data.personal_data(F.col("text")))).collect()]
+
+
+def test_accounts_end_where_their_country_says(spark):
+    # Made-up account numbers that only pass their checksum.
+    after = ["", " BIC COBADEFFXXX", " Thanks", " 12 May", " and"]
+    accounts = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    assert masks(spark, [a + t for a in accounts for t in after]) == ["[iban]" + t for _ in accounts for t in after]
+
+
 def test_shards_fit(docs, spark):
     rows = sharding.assign_shards(docs.unionByName(docs), 2_000).collect()
     sizes, counts = {}, {}
