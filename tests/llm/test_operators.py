@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickerlake.llm import (
-    line_duplicates, near_duplicates, packing, personal_data, quality_classifier, quality_rules, sentence_pieces, sharding,
-    shingles, similar_embeddings, toxicity,
+    line_duplicates, near_duplicates, packing, personal_data, quality_classifier, quality_rules, queries, sentence_pieces,
+    sharding, shingles, similar_embeddings, toxicity,
 )
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -175,6 +175,18 @@ def test_shards_fit(docs, spark):
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
 
 
+def test_written_shards_hold_every_row_once(docs, spark, tmp_path):
+    rows = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("bigint")))
+    written = sharding.write_shards(rows, f"{tmp_path}/shards", 2_000)
+    assert sorted(map(repr, written.drop("_shard").collect())) == sorted(map(repr, rows.collect()))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = queries.document_shards(spark, str(tmp_path), 2_000)
+    assert all("/shards-" in f and "/_shard=s" in f for f in listed.inputFiles())
+    found = listed.collect()
+    assert len(found) == rows.count()
+    assert all(r["shard_bytes"] <= 2_000 or r["shard_bytes"] == r["n_bytes"] for r in found)
+
+
 def test_quality_rules_drop_odd_documents(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(WORDS, 80)) + ("" if i else " ####" * 40), "en" if i % 2 else None, "web") for i in range(80)]

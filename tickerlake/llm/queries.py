@@ -12,6 +12,7 @@ from tickerlake.llm import (
     similar_embeddings, toxicity,
 )
 from tickerlake.llm.tables import stored
+from tickerlake.session import run_folder
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -49,8 +50,12 @@ def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables: str, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Assign every document to a shard of at most ``max_bytes`` of text."""
-    return sharding.assign_shards(spark.read.parquet(f"{tables}/documents.parquet"), max_bytes)
+    """Write every document to a shard of at most ``max_bytes`` of text, and list what was written."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    written = sharding.write_shards(docs, run_folder(spark, "shards"), max_bytes).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.substring("_shard", 2, sharding.BITS).alias("shard"))
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tables import id_and_text, stored
+from tickerlake.llm.tables import stored
 
 BITS = 62
 KEY_BITS = 32
@@ -42,40 +42,44 @@ def directory(rows: DataFrame, max_bytes: int, top: int, depth: int) -> DataFram
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_bytes, shard, shard_bytes`` for every row of ``docs``.
+    """``row`` (all columns of ``docs``), ``n_bytes, shard, shard_bytes`` for every row of ``docs``.
 
     ``shard`` is the bucket's hash prefix as a string of bits (empty if all rows fit in one
     shard). Rows hash by id; rows that repeat an id part on the later bits, which come from
     the row itself. A null text has 0 bytes, a null id is an id like any other. Only a single
     text larger than ``max_bytes`` makes a larger shard, and it is alone there.
     """
-    key = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << KEY_BITS) - 1))
+    key = F.xxhash64(id_col).bitwiseAND(F.lit((1 << KEY_BITS) - 1))
     own = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << (BITS - KEY_BITS)) - 1))
-    pending = stored(id_and_text(docs, id_col, text_col).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        (key * F.lit(1 << (BITS - KEY_BITS)) + own).alias("code")), "shard-rows")
+    # Whole rows are stored with their code, because a second reading could number them differently.
+    rows = stored(docs.select(
+        F.struct("*").alias("row"), F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
+        (key * F.lit(1 << (BITS - KEY_BITS)) + own).alias("code")), "shard-rows", compression="zstd")
+    pending = rows.select("n_bytes", "code")
     total = pending.agg(F.sum("n_bytes")).first()[0] or 0
-    top, depth, done = 0, min(BITS, 4 + math.ceil(math.log2(max(1.0, total / max_bytes)))), []
+    top, depth, shards = 0, min(BITS, 4 + math.ceil(math.log2(max(1.0, total / max_bytes)))), []
     while True:
         buckets = stored(directory(pending, max_bytes, top, depth), "shard-directory")
-        placed = pending.withColumn("cell", _prefix(depth)).join(buckets, "cell")
-        done.append(placed.where("shard is not null"))
+        name = f"shard_{depth}"
+        rows = rows.join(buckets.where("shard is not null").select(F.col("cell").alias(f"cell_{depth}"), F.col("shard").alias(name)),
+                         _prefix(depth) == F.col(f"cell_{depth}"), "left")
+        shards.append(name)
         if depth == BITS or not buckets.where("shard is null").head(1):
             break
-        pending = stored(placed.where("shard is null").select("doc_id", "n_bytes", "code"), "shard-rows")
+        split = buckets.where("shard is null").select("cell")
+        pending = stored(pending.withColumn("cell", _prefix(depth)).join(split, "cell").select("n_bytes", "code"), "shard-codes")
         top, depth = depth + 1, min(BITS, depth + 8)
-    rows = done[0]
-    for more in done[1:]:
-        rows = rows.unionByName(more)
+    rows = rows.select("row", "n_bytes", F.coalesce(*shards).alias("shard"))
     bits = F.when(F.col("shard.level") == 0, "").otherwise(F.lpad(F.bin("shard.bucket"), F.col("shard.level"), F.lit("0")))
-    return rows.select("doc_id", "n_bytes", bits.alias("shard"), F.col("shard.shard_bytes").alias("shard_bytes"))
+    return rows.select("row", "n_bytes", bits.alias("shard"), F.col("shard.shard_bytes").alias("shard_bytes"))
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
+def write_shards(docs: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the rows of ``docs`` as Parquet, one folder for each shard, replacing nothing.
 
-    Ids must be unique. Rows spread over tasks by shard, so each shard is one file.
+    Returns the written rows, with their shard in ``_shard`` ("s" and its bits). Rows spread
+    over tasks by shard, so each shard is one file.
     """
-    placed = shards.select(F.col("doc_id").alias("_id"), F.col("shard").alias("_shard"))
-    (docs.join(placed, F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id").withColumn("_shard", F.concat(F.lit("s"), "_shard"))
-     .repartition("_shard").write.partitionBy("_shard").parquet(path))
+    placed = assign_shards(docs, max_bytes, id_col, text_col).select("row.*", F.concat(F.lit("s"), "shard").alias("_shard"))
+    placed.repartition("_shard").write.partitionBy("_shard").parquet(path, compression="zstd")
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)

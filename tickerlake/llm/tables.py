@@ -19,14 +19,14 @@ CHUNK_BYTES = 8 * 1024 * 1024
 T = TypeVar("T")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then read a fixed table: nothing is recomputed when an executor is lost,
-    and scans prune its columns.
+    and scans prune its columns. ``options`` are those of the Parquet writer.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
