@@ -164,6 +164,15 @@ def test_accounts_end_where_their_country_says(spark):
     assert masks(spark, [a + t for a in accounts for t in after]) == ["[iban]" + t for _ in accounts for t in after]
 
 
+def test_card_words_count_on_both_sides_and_past_other_numbers(spark):
+    # Made-up card numbers that only pass their checksum.
+    assert masks(spark, [
+        "card 378282246310005, 371449635398431", "card no. 12: 378282246310005", "378282246310005 (Amex)",
+        "378282246310005 and 40 or more characters later, far away, a card",
+    ]) == ["card [short_card], [short_card]", "card no. 12: [short_card]", "[short_card] (Amex)",
+           "378282246310005 and 40 or more characters later, far away, a card"]
+
+
 def test_shards_fit(docs, spark):
     rows = sharding.assign_shards(docs.unionByName(docs), 2_000).collect()
     sizes, counts = {}, {}

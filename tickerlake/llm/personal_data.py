@@ -31,7 +31,7 @@ IBAN = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:"
         + "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
         + r")(?![A-Za-z0-9])")
 
-# Words that make a number just after them more likely to be a payment card.
+# Words that make a number near them more likely to be a payment card.
 CARD_WORDS = "card|credit|visa|amex|mastercard|kreditkarte|carte|tarjeta"
 CONTEXT_CHARS = 40
 
@@ -67,17 +67,19 @@ def _ip_parts(match: Column) -> Column:
 
 
 def spans_of(text: Column, pattern: str, score: Callable[[Column, Column], Column], possible: Column) -> Column:
-    """Spans of the pattern's leftmost matches for which ``score(before, match)`` is at least 0.5.
+    """Spans of the pattern's leftmost matches for which ``score(nearby, match)`` is at least 0.5.
 
-    ``before`` is the text between the previous match and this one. ``possible`` is a cheap
-    condition without which no match exists.
+    ``nearby`` is the text just before and after the match, other matches included.
+    ``possible`` is a cheap condition without which no match exists.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        points = F.when(part["match"].isNotNull(), score(part["before"], part["match"]))
+        nearby = F.concat_ws("\n", F.substr(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS))),
+                             F.substr(text, end + 1, F.lit(CONTEXT_CHARS)))
+        points = F.when(part["match"].isNotNull(), score(nearby, part["match"]))
         found = F.when(points >= 0.5, F.array_append(state["found"], F.struct(
             start.alias("start"), end.alias("end"), points.cast("double").alias("score")))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
@@ -96,15 +98,15 @@ def personal_data(text: Column) -> Column:
     sure = lambda condition: F.when(condition, 1.0).otherwise(0.0)
     size = lambda match: F.length(digits(match))
     number = text.rlike("[0-9][ -]?[0-9]")
-    near_card = lambda before: F.lower(F.right(before, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{CARD_WORDS})\b")
+    near_card = lambda nearby: F.lower(nearby).rlike(rf"\b(?:{CARD_WORDS})\b")
     return F.struct(
-        spans_of(text, EMAIL, lambda b, m: F.lit(1.0), F.contains(text, F.lit("@"))).alias("email"),
-        spans_of(text, IP, lambda b, m: sure(_ip_parts(m)), text.rlike(r"[0-9]\.[0-9]")).alias("ip"),
-        spans_of(text, NUMBER, lambda b, m: F.when(size(m).between(16, 19), sure(luhn(digits(m)))), number).alias("card"),
-        spans_of(text, PHONE, lambda b, m: sure(size(m).between(8, 15)), F.contains(text, F.lit("+"))).alias("phone"),
-        spans_of(text, IBAN, lambda b, m: sure(mod_97(m)), text.rlike("[A-Z]{2}[0-9]{2} ?[A-Z0-9]")).alias("iban"),
-        spans_of(text, NUMBER, lambda b, m: F.when(size(m).between(13, 15), F.when(
-            luhn(digits(m)), F.when(near_card(b), 0.8).otherwise(0.4))),
+        spans_of(text, EMAIL, lambda near, m: F.lit(1.0), F.contains(text, F.lit("@"))).alias("email"),
+        spans_of(text, IP, lambda near, m: sure(_ip_parts(m)), text.rlike(r"[0-9]\.[0-9]")).alias("ip"),
+        spans_of(text, NUMBER, lambda near, m: F.when(size(m).between(16, 19), sure(luhn(digits(m)))), number).alias("card"),
+        spans_of(text, PHONE, lambda near, m: sure(size(m).between(8, 15)), F.contains(text, F.lit("+"))).alias("phone"),
+        spans_of(text, IBAN, lambda near, m: sure(mod_97(m)), text.rlike("[A-Z]{2}[0-9]{2} ?[A-Z0-9]")).alias("iban"),
+        spans_of(text, NUMBER, lambda near, m: F.when(size(m).between(13, 15), F.when(
+            luhn(digits(m)), F.when(near_card(near), 0.8).otherwise(0.4))),
             number & F.lower(text).rlike(CARD_WORDS)).alias("short_card"))
 
 
