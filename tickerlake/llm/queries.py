@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm import (
     line_duplicates, near_duplicates, packing, personal_data, quality_classifier, quality_rules, sentence_pieces, sharding,
-    similar_embeddings, toxicity,
+    similar_embeddings, toxicity, web_archives, whitening,
 )
 from tickerlake.llm.tables import stored
 from tickerlake.session import run_folder
@@ -108,3 +108,29 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None, capacity: int
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     pieces = stored(packing.token_pieces(docs, model, capacity, with_ids=False), "token-pieces")
     return packing.pack(pieces, capacity)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, n_components: int = 4) -> DataFrame:
+    """Project every usable embedding on the uncorrelated components of largest variance, one row for each."""
+    rows = spark.read.parquet(f"{tables}/embeddings.parquet").where(whitening.usable("embedding"))
+    rows = rows.select("vec_id", whitening.grid("embedding").alias("vector"))
+    found = whitening.whiten(rows, "vector", n_components)
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    component = F.posexplode("whitened").alias("place", "whitened")
+    explained = F.array(*(F.lit(float(share)) for share in found.explained))
+    return rows.join(found.rows, "vector").select("vec_id", "deviation", component).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(found.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", explained[F.col("place")].alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives, equal payloads once, and list the records read back from them."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    folder = run_folder(spark, "web-archives")
+    web_archives.write_archives(pages, folder, "page_id", "url", "html")
+    kind = pages.schema["page_id"].dataType
+    return web_archives.resolved_records(web_archives.read_archives(spark, folder)).select(
+        web_archives.source_id("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        web_archives.source_id("refers_to").cast(kind).alias("refers_to"))
