@@ -3,7 +3,8 @@
 Each line with a word is a set of character shingles. Lines meet where a band of their
 MinHash values agrees, exact Jaccard similarity confirms them, and of each component of
 linked lines only the first occurrence stays. Short shingles let many unlike lines share a
-band, so only lines of one band are compared, never all that chains of bands connect.
+band, so 128 bits of each line's signature are compared first, and only lines that look
+alike go on to the exact comparison.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import compare_blocks, connected_components, in_blocks, linked_positions, spanning_links
-from tickerlake.llm.shingles import band_keys, bands_needed, common_counts, line_minhash, line_shingles, mixed
+from tickerlake.llm.shingles import (
+    agreeing_bits, band_keys, bands_needed, bit_sketch, common_counts, least_agreement, line_minhash, line_shingles, mixed,
+)
 from tickerlake.llm.tables import id_and_text, stored, text_chunks
 from tickerlake.session import ship_with_tasks
 
@@ -27,19 +30,22 @@ BAND_ROWS = 5
 PART_ENTRIES = 500_000
 BLOCK_ROWS = 512
 BUNDLE_ROWS = 48
+SKETCH_BITS = 128
 CHUNK_BYTES = 1024 * 1024
 
 
 def line_keys(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, line`` (from 0) and a 64-bit ``key`` of the line's text, for lines with a word."""
+    """``doc_id, line`` (from 0), a 64-bit ``key`` of the line's text and a sketch of its shingles (``low, high``), for lines with a word."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, most=CHUNK_BYTES):
-            row, line, keys, *_ = line_shingles(batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(line), pa.array(keys)], ["doc_id", "line", "key"])
+            row, line, keys, shingles, bounds = line_shingles(batch.column("text"), width)
+            if len(keys):
+                low, high = bit_sketch(line_minhash(shingles, bounds, SKETCH_BITS)).T
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (line, keys, low, high))], ["doc_id", "line", "key", "low", "high"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(keyed, f"doc_id {kind}, line int, key bigint")
+    return docs.mapInArrow(keyed, f"doc_id {kind}, line int, key bigint, low bigint, high bigint")
 
 
 def lines_that_meet(docs: DataFrame, width: int, n_bands: int, parts: int) -> DataFrame:
@@ -78,6 +84,26 @@ def lines_that_meet(docs: DataFrame, width: int, n_bands: int, parts: int) -> Da
     return entries.groupBy("part").applyInArrow(met, "id bigint, cluster bigint").distinct()
 
 
+def lines_alike(candidates: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``cluster`` of the lines whose sketches look alike, once for all clusters in which the same lines do.
+
+    ``candidates`` have a sketch (``low, high``) next to their ``id`` and ``cluster``. Of
+    pairs at ``percent`` or more, one in 100,000 is missed.
+    """
+    least = least_agreement(percent, SKETCH_BITS)
+
+    def alike(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+        sketches = frame[["low", "high"]].to_numpy(np.int64).view(np.uint64)
+        links = spanning_links(frame["id"].to_numpy(), *linked_positions(agreeing_bits(sketches[left], sketches[right]) >= least, left, right))
+        roots = links["b"].unique()
+        found = pd.DataFrame({"id": np.append(links["a"], roots), "root": np.append(links["b"], roots)}).drop_duplicates()
+        found["cluster"] = mixed(found["id"].to_numpy(np.int64).view(np.uint64)).view(np.int64)
+        return found.assign(cluster=found.groupby("root")["cluster"].transform("sum"))[["id", "cluster"]]
+
+    placed = in_blocks(candidates, "cluster", BLOCK_ROWS, BLOCK_ROWS)
+    return compare_blocks(placed, "cluster", alike, "id bigint, cluster bigint").distinct()
+
+
 def line_texts(texts: DataFrame) -> DataFrame:
     """The chosen ``lines`` (``id, line`` and their block) of each text, one row each."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +128,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     """
     texts = id_and_text(docs, id_col, text_col)
     lines = stored(line_keys(texts, width), "line-keys")
-    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
+    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "low", "high")).alias("first"))
+                   .select("key", F.struct("first.doc_id", "first.line").alias("first"), "first.low", "first.high"), "distinct-lines")
     n_bands = bands_needed(percent, BAND_ROWS)
-    candidates = stored(lines_that_meet(texts, width, n_bands, lines.count() * n_bands // PART_ENTRIES + 1), "line-candidates")
-    placed = in_blocks(candidates, "cluster", BLOCK_ROWS, BUNDLE_ROWS)
+    met = lines_that_meet(texts, width, n_bands, lines.count() * n_bands // PART_ENTRIES + 1)
+    met = stored(met.join(first, F.col("id") == F.col("key")).select("id", "cluster", "low", "high"), "lines-that-meet")
+    placed = in_blocks(stored(lines_alike(met, percent), "lines-alike"), "cluster", BLOCK_ROWS, BUNDLE_ROWS)
     chosen = (placed.join(first.select("key", "first"), F.col("id") == F.col("key"))
               .groupBy(F.col("first.doc_id").alias("_id"))
               .agg(F.collect_list(F.struct("id", F.col("first.line").alias("line"), "cluster", "blocks", "slot")).alias("lines")))

@@ -168,6 +168,32 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray], piece: int =
     return common.astype(np.int64)
 
 
+def bit_sketch(samples: np.ndarray) -> np.ndarray:
+    """One bit of each of 64 or more MinHash samples in a row, as signed 64-bit words."""
+    bits = (samples * np.uint64(MULTIPLIER)) >> np.uint64(63)
+    return np.packbits(bits.astype(bool), axis=1).view(np.int64)
+
+
+def agreeing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many bits agree between all left and right sketches (rows of 64-bit words)."""
+    agree = np.full((len(left), len(right)), left.shape[1] * 64, np.int16)
+    for word in range(left.shape[1]):
+        agree -= np.bitwise_count(left[:, word, None] ^ right[None, :, word])
+    return agree
+
+
+def least_agreement(percent: int, bits: int) -> int:
+    """The most agreeing bits to ask for that lose a pair of that similarity at most once in 100,000 times.
+
+    Each bit agrees if the samples do, and else in half of all cases.
+    """
+    agree = (1 + percent / 100) / 2
+    lost = least = 0
+    while (lost := lost + math.comb(bits, least) * agree**least * (1 - agree)**(bits - least)) <= 1e-5:
+        least += 1
+    return least
+
+
 def line_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The shingles of ``width`` characters (code points) of every line that holds more than white space.
 
