@@ -91,9 +91,9 @@ def linked_positions(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -
     return left[i], right[j]
 
 
-def spanning_links(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
-    """At most one link per row that joins the same rows as the links between positions ``i`` and ``j``."""
-    root = np.arange(len(ids))
+def lowest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` positions, the smallest that links between ``i`` and ``j`` reach."""
+    root = np.arange(n)
     while True:
         low = np.minimum(root[i], root[j])
         new = root.copy()
@@ -103,7 +103,12 @@ def spanning_links(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> pd.DataFram
         np.minimum.at(new, j, low)
         new = new[new]
         if np.array_equal(new, root):
-            break
+            return root
         root = new
+
+
+def spanning_links(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
+    """At most one link per row that joins the same rows as the links between positions ``i`` and ``j``."""
+    root = lowest_reachable(len(ids), i, j)
     moved = root != np.arange(len(ids))
     return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})

@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.components import compare_blocks, connected_components, in_blocks, linked_positions, spanning_links
+from tickerlake.llm.components import (
+    compare_blocks, connected_components, in_blocks, linked_positions, lowest_reachable, spanning_links,
+)
 from tickerlake.llm.shingles import (
-    agreeing_bits, band_keys, bands_needed, bit_sketch, common_counts, least_agreement, line_minhash, line_shingles, mixed,
+    agreeing_bits, band_keys, bands_needed, bit_sketch, least_agreement, line_minhash, line_shingles, mixed, similar_pairs,
 )
 from tickerlake.llm.tables import id_and_text, stored, text_chunks
 from tickerlake.session import ship_with_tasks
@@ -29,30 +31,27 @@ ship_with_tasks(__name__)
 BAND_ROWS = 5
 PART_ENTRIES = 500_000
 BLOCK_ROWS = 512
-BUNDLE_ROWS = 48
 SKETCH_BITS = 128
 CHUNK_BYTES = 1024 * 1024
 
 
 def line_keys(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, line`` (from 0), a 64-bit ``key`` of the line's text and a sketch of its shingles (``low, high``), for lines with a word."""
+    """``doc_id, line`` (from 0) and a 64-bit ``key`` of the line's text, for lines with a word."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, most=CHUNK_BYTES):
-            row, line, keys, shingles, bounds = line_shingles(batch.column("text"), width)
-            if len(keys):
-                low, high = bit_sketch(line_minhash(shingles, bounds, SKETCH_BITS)).T
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (line, keys, low, high))], ["doc_id", "line", "key", "low", "high"])
+            row, line, keys, *_ = line_shingles(batch.column("text"), width)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(line), pa.array(keys)], ["doc_id", "line", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(keyed, f"doc_id {kind}, line int, key bigint, low bigint, high bigint")
+    return docs.mapInArrow(keyed, f"doc_id {kind}, line int, key bigint")
 
 
 def lines_that_meet(docs: DataFrame, width: int, n_bands: int, parts: int) -> DataFrame:
-    """``id`` (a line's key) and ``cluster`` for lines that share a band with others.
+    """``id`` (a line's key), ``cluster`` and a sketch (``low, high``) of lines that share a band with others.
 
     Bands with the same lines are one cluster, and a line is in as many clusters as it has
-    different company. Entries travel packed, in ``parts`` that each fit in memory.
+    different company. Bands and sketches travel packed, in ``parts`` that each fit in memory.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, most=CHUNK_BYTES):
@@ -60,28 +59,42 @@ def lines_that_meet(docs: DataFrame, width: int, n_bands: int, parts: int) -> Da
             if not len(keys):
                 continue
             keys, first = np.unique(keys, return_index=True)
-            bands = band_keys(line_minhash(shingles, bounds, n_bands * BAND_ROWS)[first], n_bands).ravel()
-            part = (bands.view(np.uint64) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            entries = np.stack([bands, np.repeat(keys, n_bands)], axis=1)[order]
-            found, starts = np.unique(part[order], return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array([e.tobytes() for e in np.split(entries, starts[1:])], pa.binary())], ["part", "entries"])
+            samples = line_minhash(shingles, bounds, max(n_bands * BAND_ROWS, SKETCH_BITS))[first]
+            bands = band_keys(samples[:, :n_bands * BAND_ROWS], n_bands).ravel()
+            yield by_part(np.stack([bands, np.repeat(keys, n_bands)], axis=1), "bands")
+            yield by_part(np.column_stack([keys, bit_sketch(samples[:, :SKETCH_BITS])]), "sketches")
+
+    def by_part(entries: np.ndarray, name: str) -> pa.RecordBatch:
+        part = (entries[:, 0].view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        rows = pa.array([e.tobytes() for e in np.split(entries[order], starts[1:])], pa.binary())
+        none = pa.nulls(len(found), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(found), *((rows, none) if name == "bands" else (none, rows))], ["part", "bands", "sketches"])
+
+    def unpacked(column: pa.ChunkedArray, width: int) -> np.ndarray:
+        return np.frombuffer(b"".join(column.drop_null().to_pylist()), np.int64).reshape(-1, width).T
 
     def met(table: pa.Table) -> pa.Table:
-        bands, keys = np.frombuffer(b"".join(table["entries"].to_pylist()), np.int64).reshape(-1, 2).T
+        bands, keys = unpacked(table["bands"], 2)
         order = np.lexsort((keys, bands))
         bands, keys = bands[order], keys[order]
-        new = np.append(True, (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1]))
+        new = np.append(True, (bands[1:] != bands[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]
         bands, keys = bands[new], keys[new]
-        starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+        starts = np.flatnonzero(np.append(True, bands[1:] != bands[:-1])[:len(keys)])
         sizes = np.diff(np.append(starts, len(bands)))
-        clusters = np.add.reduceat(mixed(keys.view(np.uint64)), starts).view(np.int64)
+        clusters = np.add.reduceat(mixed(keys.view(np.uint64)), starts).view(np.int64) if len(keys) else keys
         shared = np.repeat(sizes > 1, sizes)
-        return pa.table({"id": keys[shared], "cluster": np.repeat(clusters, sizes)[shared]})
+        sketched, low, high = unpacked(table["sketches"], 3)
+        sketched, first = np.unique(sketched, return_index=True)
+        here, there = pa.nulls(int(shared.sum()), pa.int64()), pa.nulls(len(first), pa.int64())
+        columns = ((keys[shared], sketched), (np.repeat(clusters, sizes)[shared], there), (here, low[first]), (here, high[first]))
+        return pa.table([pa.chunked_array([pa.array(c) for c in column]) for column in columns], ["id", "cluster", "low", "high"])
 
-    entries = docs.select("text").mapInArrow(packed, "part bigint, entries binary")
-    return entries.groupBy("part").applyInArrow(met, "id bigint, cluster bigint").distinct()
+    entries = docs.select("text").mapInArrow(packed, "part bigint, bands binary, sketches binary")
+    found = stored(entries.groupBy("part").applyInArrow(met, "id bigint, cluster bigint, low bigint, high bigint"), "lines-that-meet")
+    sketches = found.where("cluster is null").groupBy(F.col("id").alias("_id")).agg(F.first("low").alias("low"), F.first("high").alias("high"))
+    return found.where("cluster is not null").select("id", "cluster").distinct().join(sketches, F.col("id") == F.col("_id")).drop("_id")
 
 
 def lines_alike(candidates: DataFrame, percent: int) -> DataFrame:
@@ -94,28 +107,29 @@ def lines_alike(candidates: DataFrame, percent: int) -> DataFrame:
 
     def alike(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         sketches = frame[["low", "high"]].to_numpy(np.int64).view(np.uint64)
-        links = spanning_links(frame["id"].to_numpy(), *linked_positions(agreeing_bits(sketches[left], sketches[right]) >= least, left, right))
-        roots = links["b"].unique()
-        found = pd.DataFrame({"id": np.append(links["a"], roots), "root": np.append(links["b"], roots)}).drop_duplicates()
-        found["cluster"] = mixed(found["id"].to_numpy(np.int64).view(np.uint64)).view(np.int64)
-        return found.assign(cluster=found.groupby("root")["cluster"].transform("sum"))[["id", "cluster"]]
+        i, j = linked_positions(agreeing_bits(sketches[left], sketches[right]) >= least, left, right)
+        root = lowest_reachable(len(frame), i, j)
+        found = np.unique(np.append(i, j))
+        clusters = np.zeros(len(frame), np.uint64)
+        np.add.at(clusters, root[found], mixed(frame["id"].to_numpy(np.int64).view(np.uint64)[found]))
+        return frame.loc[found, ["id", "low", "high"]].assign(cluster=clusters[root[found]].view(np.int64))
 
     placed = in_blocks(candidates, "cluster", BLOCK_ROWS, BLOCK_ROWS)
-    return compare_blocks(placed, "cluster", alike, "id bigint, cluster bigint").distinct()
+    return compare_blocks(placed, "cluster", alike, "id bigint, low bigint, high bigint, cluster bigint").distinct()
 
 
 def line_texts(texts: DataFrame) -> DataFrame:
     """The chosen ``lines`` (``id, line`` and their block) of each text, one row each."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            found = [(c["id"], c["cluster"], c["blocks"], c["slot"], parts[c["line"]])
+            found = [(*(c[name] for name in names), parts[c["line"]])
                      for text, chosen in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True)
                      for parts in (text.split("\n"),) for c in chosen]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)],
-                                             ["id", "cluster", "blocks", "slot", "text"])
+            kinds = (*[pa.int64()] * 4, pa.int32(), pa.int32(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)], [*names, "text"])
 
-    return texts.select("text", "lines").mapInArrow(listed, "id bigint, cluster bigint, blocks int, slot int, text string")
+    names = ["id", "cluster", "low", "high", "blocks", "slot"]
+    return texts.select("text", "lines").mapInArrow(listed, "id bigint, cluster bigint, low bigint, high bigint, blocks int, slot int, text string")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,23 +142,30 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
     """
     texts = id_and_text(docs, id_col, text_col)
     lines = stored(line_keys(texts, width), "line-keys")
-    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "low", "high")).alias("first"))
-                   .select("key", F.struct("first.doc_id", "first.line").alias("first"), "first.low", "first.high"), "distinct-lines")
+    first = stored(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
     n_bands = bands_needed(percent, BAND_ROWS)
-    met = lines_that_meet(texts, width, n_bands, lines.count() * n_bands // PART_ENTRIES + 1)
-    met = stored(met.join(first, F.col("id") == F.col("key")).select("id", "cluster", "low", "high"), "lines-that-meet")
-    placed = in_blocks(stored(lines_alike(met, percent), "lines-alike"), "cluster", BLOCK_ROWS, BUNDLE_ROWS)
+    met = stored(lines_that_meet(texts, width, n_bands, lines.count() * n_bands // PART_ENTRIES + 1), "line-candidates")
+    placed = in_blocks(stored(lines_alike(met, percent), "lines-alike"), "cluster", BLOCK_ROWS, BLOCK_ROWS)
     chosen = (placed.join(first.select("key", "first"), F.col("id") == F.col("key"))
               .groupBy(F.col("first.doc_id").alias("_id"))
-              .agg(F.collect_list(F.struct("id", F.col("first.line").alias("line"), "cluster", "blocks", "slot")).alias("lines")))
+              .agg(F.collect_list(F.struct("id", F.col("first.line").alias("line"), "cluster", "low", "high", "blocks", "slot")).alias("lines")))
+    least = least_agreement(percent, SKETCH_BITS)
 
     def confirmed(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+        sketches = frame[["low", "high"]].to_numpy(np.int64).view(np.uint64)
+        i, j = linked_positions(agreeing_bits(sketches[left], sketches[right]) >= least, left, right)
         *_, shingles, bounds = line_shingles(pa.array(frame["text"], pa.string()), width)
-        sets = [np.unique(shingles[start:end]) for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
-        sizes = np.array([len(s) for s in sets])
-        common = common_counts([sets[k] for k in left], [sets[k] for k in right])
-        similar = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
-        return spanning_links(frame["id"].to_numpy(), *linked_positions(similar, left, right))
+        links = [np.empty((2, 0), np.int64)]
+        # Pairs that other links already join need no comparison, so each line is compared with one other at a time.
+        while len(i):
+            one = np.unique(i, return_index=True)[1]
+            similar = one[similar_pairs(shingles, bounds, i[one], j[one], percent)]
+            links.append(np.stack([i[similar], j[similar]]))
+            root = lowest_reachable(len(frame), *np.concatenate(links, axis=1))
+            left_over = root[i] != root[j]
+            left_over[one] = False
+            i, j = i[left_over], j[left_over]
+        return spanning_links(frame["id"].to_numpy(), *np.concatenate(links, axis=1))
 
     # The candidates grow with the corpus, so they are never broadcast.
     chosen = line_texts(texts.join(chosen.hint("merge"), F.col("doc_id") == F.col("_id")))

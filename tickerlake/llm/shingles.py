@@ -234,11 +234,27 @@ def line_shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray,
     return row, number.astype(np.int32), keys, hashes, np.concatenate([[0], np.cumsum(counts)])
 
 
-def line_minhash(shingles: np.ndarray, bounds: np.ndarray, samples: int) -> np.ndarray:
-    """``samples`` MinHash values (rows of 64-bit words) of each set between ``bounds``."""
+def line_minhash(shingles: np.ndarray, bounds: np.ndarray, samples: int, piece: int = 16_384) -> np.ndarray:
+    """``samples`` MinHash values (rows of 64-bit words) of each set between ``bounds``, in pieces that fit a processor's cache."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     factors = (_permutations(samples)[0][:, 0] >> np.uint64(20)).astype(np.uint32) | np.uint32(1)
     least = np.empty((len(bounds) - 1, samples), np.uint64)
-    for k, factor in enumerate(factors):
-        least[:, k] = np.minimum.reduceat(values * factor, bounds[:-1])
+    cuts = np.unique([*np.searchsorted(bounds[:-1], np.arange(0, len(values), piece)), len(bounds) - 1])
+    for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+        part, starts = values[bounds[first]:bounds[last]], bounds[first:last] - bounds[first]
+        for k, factor in enumerate(factors):
+            least[first:last, k] = np.minimum.reduceat(part * factor, starts)
     return least
+
+
+def similar_pairs(shingles: np.ndarray, bounds: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of the sets between ``bounds`` have a Jaccard similarity of ``percent`` / 100 or more."""
+    _, codes = np.unique(shingles, return_inverse=True)
+    held = np.unique((np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32) | codes)
+    starts = np.searchsorted(held, np.arange(len(bounds)) << 32)
+    sizes = np.diff(starts)
+    pair = np.repeat(np.arange(len(i)), sizes[i])
+    place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[i]) - sizes[i], sizes[i])
+    wanted = (held[starts[i][pair] + place] & 0xFFFFFFFF) | (j[pair] << 32)
+    common = np.bincount(pair, held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted, len(i))
+    return 100 * common >= percent * (sizes[i] + sizes[j] - common)
