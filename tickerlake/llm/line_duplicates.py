@@ -98,7 +98,7 @@ def lines_that_meet(docs: DataFrame, width: int, n_bands: int, parts: int) -> Da
 
 
 def lines_alike(candidates: DataFrame, percent: int) -> DataFrame:
-    """``id`` and ``cluster`` of the lines whose sketches look alike, once for all clusters in which the same lines do.
+    """``id`` and ``cluster`` of the lines whose sketches look alike; ``cluster`` is now the smallest id among those alike.
 
     ``candidates`` have a sketch (``low, high``) next to their ``id`` and ``cluster``. Of
     pairs at ``percent`` or more, one in 100,000 is missed.
@@ -108,11 +108,9 @@ def lines_alike(candidates: DataFrame, percent: int) -> DataFrame:
     def alike(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
         sketches = frame[["low", "high"]].to_numpy(np.int64).view(np.uint64)
         i, j = linked_positions(agreeing_bits(sketches[left], sketches[right]) >= least, left, right)
-        root = lowest_reachable(len(frame), i, j)
         found = np.unique(np.append(i, j))
-        clusters = np.zeros(len(frame), np.uint64)
-        np.add.at(clusters, root[found], mixed(frame["id"].to_numpy(np.int64).view(np.uint64)[found]))
-        return frame.loc[found, ["id", "low", "high"]].assign(cluster=clusters[root[found]].view(np.int64))
+        root = lowest_reachable(len(frame), i, j)[found]
+        return frame.loc[found, ["id", "low", "high"]].assign(cluster=frame["id"].to_numpy()[root])
 
     placed = in_blocks(candidates, "cluster", BLOCK_ROWS, BLOCK_ROWS)
     return compare_blocks(placed, "cluster", alike, "id bigint, low bigint, high bigint, cluster bigint").distinct()
@@ -155,17 +153,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, width: int = 5, id_col: s
         sketches = frame[["low", "high"]].to_numpy(np.int64).view(np.uint64)
         i, j = linked_positions(agreeing_bits(sketches[left], sketches[right]) >= least, left, right)
         *_, shingles, bounds = line_shingles(pa.array(frame["text"], pa.string()), width)
-        links = [np.empty((2, 0), np.int64)]
-        # Pairs that other links already join need no comparison, so each line is compared with one other at a time.
-        while len(i):
-            one = np.unique(i, return_index=True)[1]
-            similar = one[similar_pairs(shingles, bounds, i[one], j[one], percent)]
-            links.append(np.stack([i[similar], j[similar]]))
-            root = lowest_reachable(len(frame), *np.concatenate(links, axis=1))
-            left_over = root[i] != root[j]
-            left_over[one] = False
-            i, j = i[left_over], j[left_over]
-        return spanning_links(frame["id"].to_numpy(), *np.concatenate(links, axis=1))
+        similar = similar_pairs(shingles, bounds, i, j, percent)
+        return spanning_links(frame["id"].to_numpy(), i[similar], j[similar])
 
     # The candidates grow with the corpus, so they are never broadcast.
     chosen = line_texts(texts.join(chosen.hint("merge"), F.col("doc_id") == F.col("_id")))

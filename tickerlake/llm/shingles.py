@@ -247,14 +247,27 @@ def line_minhash(shingles: np.ndarray, bounds: np.ndarray, samples: int, piece:
     return least
 
 
-def similar_pairs(shingles: np.ndarray, bounds: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of the sets between ``bounds`` have a Jaccard similarity of ``percent`` / 100 or more."""
-    _, codes = np.unique(shingles, return_inverse=True)
-    held = np.unique((np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) << 32) | codes)
-    starts = np.searchsorted(held, np.arange(len(bounds)) << 32)
-    sizes = np.diff(starts)
-    pair = np.repeat(np.arange(len(i)), sizes[i])
-    place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[i]) - sizes[i], sizes[i])
-    wanted = (held[starts[i][pair] + place] & 0xFFFFFFFF) | (j[pair] << 32)
-    common = np.bincount(pair, held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted, len(i))
+def similar_pairs(shingles: np.ndarray, bounds: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int, piece: int = 1 << 16) -> np.ndarray:
+    """Which pairs of the sets between ``bounds`` have a Jaccard similarity of ``percent`` / 100 or more.
+
+    Shingles of several sets become columns of a bitmap, ``piece`` at a time, and a pair's intersection is a population count.
+    """
+    order = np.argsort(shingles, kind="stable")
+    values, row = shingles[order], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
+    new = np.append(True, (values[1:] != values[:-1]) | (row[1:] != row[:-1]))
+    values, row = values[new], row[new]
+    sizes = np.bincount(row, minlength=len(bounds) - 1)
+    code = np.cumsum(np.append(False, values[1:] != values[:-1]))
+    times = np.bincount(code)
+    shared = times[code] > 1
+    row, column = row[shared], (np.cumsum(times > 1) - 1)[code[shared]]
+    common = np.zeros(len(i), np.int64)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, piece):
+        part = slice(*np.searchsorted(column, [at, at + piece]))
+        held = np.zeros((len(sizes), -(-min(piece, int(column[-1]) + 1 - at) // 64) * 64), bool)
+        held[row[part], column[part] - at] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        step = max(1, (1 << 20) // bits.shape[1])
+        for k in range(0, len(i), step):
+            common[k:k + step] += np.bitwise_count(bits[i[k:k + step]] & bits[j[k:k + step]]).sum(axis=1, dtype=np.int64)
     return 100 * common >= percent * (sizes[i] + sizes[j] - common)
