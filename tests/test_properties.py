@@ -144,21 +144,6 @@ def test_unknown_period_and_model_type_raise(panel_inputs):
         build_models(panel_inputs.panel.prices, "forest")
 
 
-def test_csv_sinks_round_trip(spark, panel_inputs):
-    from tickerlake.sources.sinks import read_bars_csv, write_prices_csv, write_statistics_csv
-    folder = tempfile.mkdtemp(prefix="csv-")
-    write_statistics_csv(panel_inputs.statistics, f"{folder}/stats")
-    back = spark.read.option("header", True).option("inferSchema", True).csv(f"{folder}/stats")
-    assert not diff_rows(back.collect(), panel_inputs.statistics.collect())
-    write_prices_csv(panel_inputs.panel.prices, f"{folder}/wide", wide=True)
-    wide = spark.read.option("header", True).csv(f"{folder}/wide")
-    assert wide.count() == len(panel_inputs.panel.calendar)
-    bars = panel_inputs.curated.select("symbol", F.col("trade_date").alias("date"), "close", "volume")
-    bars.write.option("header", True).csv(f"{folder}/bars")
-    got = read_bars_csv(spark, f"{folder}/bars").select("symbol", "trade_date", "close", "volume")
-    assert not diff_rows(got.collect(), panel_inputs.curated.select("symbol", "trade_date", "close", "volume").collect())
-
-
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 def test_bin_rule_aggregate_and_window_forms_agree(spark, request, which):
     rets = Inputs(spark, request.getfixturevalue(which)).returns

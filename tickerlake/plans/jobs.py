@@ -20,12 +20,14 @@ from tickerlake.operators import linear as lin
 from tickerlake.operators import returns as ret
 from tickerlake.operators import watchlists as wl
 from tickerlake.operators.arima import arima_forecast_job as arima_job
-from tickerlake.operators.panel import pivot_wide, select_symbols
+from tickerlake.operators.panel import filter_by_sector, pivot_wide, select_symbols
+from tickerlake.operators.performance import top_by_volume
 from tickerlake.operators.registry import merge_models
 from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans.inputs import Inputs
 from tickerlake.plans.reports import dashboard_series
 from tickerlake.session import run_folder
+from tickerlake.sources import csv_files as csv
 from tickerlake.sources import read_bar_files, read_bars, read_listings, read_model_registry, read_watchlists
 from tickerlake.sources.sinks import read_written, returns_path, write_json_records, write_table
 from tickerlake.sources.tables import MODEL_METRICS_TYPE, MODEL_PARAMS_TYPE
@@ -252,6 +254,33 @@ def daily_analytics_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_written(spark, _p(out_dir, "statistics"))
 
 
+def csv_analysis_run(spark: SparkSession, bars_csv: str, sectors_csv: str | None = None, out_dir: str | None = None,
+                     sector: str | None = None, top_n: int | None = None) -> DataFrame:
+    """The analysis from CSV files alone: a file of bars and, if there is one, of sectors.
+
+    Stores the price panel and the daily returns as wide CSV files (a column for each symbol)
+    and the statistics, which are returned as read back. ``top_n`` takes the largest symbols by
+    market cap, or by mean volume where no caps are known.
+    """
+    out_dir = out_dir or run_folder(spark, "csv_analysis_run")
+    write_table(csv.read_bars_csv(spark, bars_csv), _p(out_dir, "bars"))
+    bars = read_written(spark, _p(out_dir, "bars"))
+    listings = csv.read_sectors_csv(spark, sectors_csv) if sectors_csv else None
+    if top_n and (listings is None or listings.where("market_cap is not null").isEmpty()):
+        if sector is not None:
+            bars = select_symbols(bars, filter_by_sector(bars, listings, sector))
+        bars, sector, top_n = select_symbols(bars, top_by_volume(bars, top_n)), None, None
+    inputs = Inputs(spark, "", sector, top_n, curated=bars, listings=listings)
+    write_table(inputs.panel.prices.select("symbol", "date", "close"), _p(out_dir, "prices"))
+    inputs.panel.prices = read_written(spark, _p(out_dir, "prices"))
+    csv.write_wide_csv(inputs.panel.prices, _p(out_dir, "prices_csv"))
+    write_table(inputs.returns.select("symbol", "date", "close", "ret"), returns_path(out_dir, "daily"))
+    returns = read_written(spark, returns_path(out_dir, "daily"))
+    csv.write_wide_csv(returns, f"{returns_path(out_dir, 'daily')}_csv", "ret")
+    csv.write_statistics_csv(summary_statistics(returns, inputs.factor), _p(out_dir, "statistics_csv"))
+    return csv.read_statistics_csv(spark, _p(out_dir, "statistics_csv"))
+
+
 def bars_incremental_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            days_per_batch: int = 90) -> DataFrame:
     """Apply delivered files in arrival order as upserts into the curated bars table.

@@ -19,11 +19,6 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headered CSV part files with ISO dates."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
-
-
 def returns_path(root: str, period: str) -> str:
     """Returns tables are stored under a name that contains their period."""
     return f"{root.rstrip('/')}/{period}_returns"
@@ -33,51 +28,3 @@ def write_json_records(records: DataFrame, path: str) -> None:
     """One JSON line per symbol, ``{"SYMBOL": [...]}``, with null fields written explicitly."""
     line = F.to_json(F.create_map(F.col("symbol"), F.col("episodes")), {"ignoreNullFields": "false"})
     records.select(line.alias("value")).write.mode("overwrite").text(path)
-
-
-def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV of daily bars (``date``, ``Name`` or ``symbol``, ``close``, ``volume``).
-
-    Columns are selected and cast by name, so column order in the file does not matter;
-    a NaN close reads as NaN and is nulled by curation.
-    """
-    raw = spark.read.option("header", True).csv(path)
-    name = "symbol" if "symbol" in raw.columns else "Name"
-    date = "trade_date" if "trade_date" in raw.columns else "date"
-    extra = [F.col(c).cast("double").alias(c) for c in ("open", "high", "low") if c in raw.columns]
-    return raw.select(F.col(name).alias("symbol"), F.to_date(F.col(date)).alias("trade_date"), *extra,
-                      F.col("close").cast("double").alias("close"), F.col("volume").cast("long").alias("volume"))
-
-
-def read_sectors_csv(spark: SparkSession, path: str) -> DataFrame | None:
-    """The optional sector table (``Symbol``, ``Sector``, optional ``Market Cap``); None if absent."""
-    from pyspark.errors import AnalysisException
-    try:
-        raw = spark.read.option("header", True).csv(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    cols = {c.lower().replace(" ", "_"): c for c in raw.columns}
-    cap = F.col(cols["market_cap"]).cast("double") if "market_cap" in cols else F.lit(None).cast("double")
-    return raw.select(F.col(cols["symbol"]).alias("symbol"), F.col(cols["sector"]).alias("sector"),
-                      cap.alias("market_cap"))
-
-
-def write_prices_csv(prices: DataFrame, path: str, wide: bool = False) -> None:
-    """Save the filled panel as CSV, long (symbol, date, close) or wide (date, one column per symbol)."""
-    from tickerlake.operators.panel import pivot_wide
-    write_csv(pivot_wide(prices) if wide else prices.select("symbol", "date", "close"), path)
-
-
-def write_returns_csv(returns: DataFrame, root: str, period: str = "daily", wide: bool = False) -> None:
-    """Save returns under a name that contains the period, long or wide (one column per symbol)."""
-    from tickerlake.operators.panel import pivot_wide
-    date_col = {"daily": "date", "weekly": "week_end", "monthly": "month_end"}[period]
-    long = returns.select("symbol", F.col(date_col).alias("date"), "ret")
-    write_csv(pivot_wide(long, "ret") if wide else long, returns_path(root, period))
-
-
-def write_statistics_csv(statistics: DataFrame, path: str) -> None:
-    """Save one row of mean, volatility, Sharpe ratio and maximum drawdown per symbol."""
-    write_csv(statistics.select("symbol", "mean_return", "volatility", "sharpe_ratio", "max_drawdown"), path)
