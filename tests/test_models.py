@@ -1,13 +1,15 @@
 """Forecast models: known coefficients are recovered and predictions match NumPy."""
 
 import datetime as dt
+import tempfile
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import diff_rows
 from tickerlake.operators import arima, features, linear
-from tickerlake.plans import queries
+from tickerlake.plans import jobs, queries
 from tickerlake.plans.inputs import Inputs
 
 
@@ -96,3 +98,66 @@ def test_arima_recovers_ar_coefficient_and_forecasts(spark):
 def test_arima_zero_order_forecast_is_last_price():
     prices = np.array([10.0, 11.0, 12.5, 12.0, 13.0])
     assert arima.forecast(prices, np.zeros(0), np.zeros(0), 3) == pytest.approx([13.0, 13.0, 13.0])
+
+
+def test_stored_models_forecast_the_next_return(spark, tables):
+    """The forecast at the last close equals the model applied by hand, also after reading the models again."""
+    out = tempfile.mkdtemp(prefix="forecast-")
+    forecasts = {r["symbol"]: r for r in jobs.next_return_forecasts(spark, tables, out).collect()}
+    models = spark.read.parquet(f"{out}/linear_models")
+    again = jobs.next_return_forecasts(spark, tables, models=models)
+    assert not diff_rows(again.collect(), list(forecasts.values()))
+    closes = {}
+    for r in Inputs(spark, tables).panel.prices.where("close is not null").orderBy("symbol", "date").collect():
+        closes.setdefault(r["symbol"], []).append((r["date"], r["close"]))
+    assert forecasts and set(forecasts) == {m["symbol"] for m in models.collect()}
+    for m in models.collect():
+        date, close = closes[m["symbol"]][-1]
+        p = np.array([c for _, c in closes[m["symbol"]]])
+        past = (p[1:] / p[:-1] - 1)[-30:-1]
+        expected = m["intercept"] + past @ np.array(m["coefficients"])
+        got = forecasts[m["symbol"]]
+        assert (got["date"], got["close"]) == (date, close)
+        assert got["predicted_return"] == pytest.approx(expected, abs=1e-12)
+        assert got["predicted_close"] == pytest.approx(close * (1 + expected))
+
+
+def test_price_level_does_not_matter(spark):
+    rng = np.random.default_rng(4)
+    walk = 50 * np.exp(np.cumsum(rng.normal(scale=0.01, size=200)))
+    prices = prices_frame(spark, {"A": walk, "B": 1000 * walk, "FLAT": np.full(200, 7.0), "NEW": walk[:20]})
+    models = linear.fit_linear(features.training_samples(prices))
+    got = {r["symbol"]: r for r in linear.forecast_next(features.latest_features(prices), models).collect()}
+    assert set(got) == {"A", "B", "FLAT"}
+    assert got["A"]["predicted_return"] == pytest.approx(got["B"]["predicted_return"], abs=1e-9)
+    flat = models.where("symbol = 'FLAT'").first()
+    assert (flat["intercept"], set(flat["coefficients"]), got["FLAT"]["predicted_close"]) == (0, {0}, 7)
+
+
+def test_refresh_uses_each_models_own_settings(spark, tables):
+    samples = lambda df: [tuple(r) for r in df.select("symbol", "date", "index", "split", "features", "target").collect()]
+    prices = Inputs(spark, tables).panel.prices.cache()
+    symbols = [r["symbol"] for r in prices.select("symbol").distinct().orderBy("symbol").collect()][:6]
+    chosen = dict(zip(symbols, [(30, 5), (10, 1), (2, 3), (1, 5), (None, 5), (5000, 5)], strict=True))
+    settings = spark.createDataFrame([(s, *wt) for s, wt in chosen.items()], "symbol string, feature_window int, target_days int")
+    got = features.samples_by_settings(prices, settings)
+    for symbol, (w, t) in list(chosen.items())[:3]:
+        assert not diff_rows(samples(got.where(f"symbol = '{symbol}'")),
+                             samples(features.training_samples(prices.where(f"symbol = '{symbol}'"), w, t)))
+    assert got.where(~got["symbol"].isin(symbols[:3])).count() == 0
+
+
+def test_refresh_equals_the_forecast_job_at_its_settings(spark, odd_tables):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    rows = jobs.linear_model_refresh(spark, odd_tables, out).collect()
+    expected = {r["symbol"]: r for r in jobs.linear_forecast_job(spark, odd_tables).collect()}
+    assert len({r["symbol"] for r in rows}) == len(rows) > 0
+    for r in rows:
+        assert r["status"] == "ok" or (r["mse"], r["rmse"], r["r2"]) == (None, None, None)
+        if (r["feature_window"], r["target_days"]) == (30, 5) and r["symbol"] in expected:
+            same = expected[r["symbol"]]
+            assert not diff_rows([tuple(r[c] for c in same.asDict())], [tuple(same)])
+    registry = {r["symbol"]: r for r in spark.read.parquet(f"{out}/model_registry").collect()}
+    for r in rows:
+        record = registry[r["symbol"]]
+        assert r["status"] != "ok" or (record["params"]["feature_window"], record["metrics"]["rmse"]) == (r["feature_window"], r["rmse"])

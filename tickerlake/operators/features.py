@@ -28,6 +28,13 @@ def lagged_features(prices: DataFrame, feature_window: int = 30) -> DataFrame:
     return feats.where(F.size("features") == feature_window - 1).select("symbol", "date", "features")
 
 
+def latest_features(prices: DataFrame, feature_window: int = 30) -> DataFrame:
+    """``date``, ``close`` and lagged features at each symbol's last close, as :func:`lagged_features` gives them there."""
+    last = priced_rows(prices).groupBy("symbol").agg(F.max(F.struct("date", "close")).alias("_last"))
+    last = last.select("symbol", F.col("_last.date").alias("date"), F.col("_last.close").alias("close"))
+    return lagged_features(prices, feature_window).join(last, ["symbol", "date"])
+
+
 def forward_return(prices: DataFrame, target_days: int = 5) -> DataFrame:
     """Target p_{i+t} / p_i - 1 counted in priced rows; the last t rows have none."""
     w = Window.partitionBy("symbol").orderBy("date")
@@ -58,6 +65,26 @@ def training_samples(prices: DataFrame, feature_window: int = 30, target_days: i
             .select("symbol", "date", "index", "split", "features", "target"))
 
 
+def samples_by_settings(prices: DataFrame, settings: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """:func:`training_samples` where each symbol has its own ``feature_window`` and ``target_days``.
+
+    Window frames have one length for all rows, so each symbol's closes become one array
+    (as long as the calendar at most) and a sample is a slice of it. Symbols with settings that
+    allow no sample (a window below 2, a horizon below 1, or null) have no rows.
+    """
+    closes = priced_rows(prices).groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("p"))
+    used = settings.where("feature_window >= 2 and target_days >= 1").select("symbol", F.col("feature_window").alias("w"), F.col("target_days").alias("t"))
+    rows = closes.join(used, "symbol").withColumn("m", F.size("p") - F.col("w") - F.col("t")).where("m > 0")
+    into = F.transform(F.sequence(F.lit(1), F.size("p") - 1), lambda k: simple_return(F.get("p", k)["close"], F.get("p", k - 1)["close"]))
+    rows = rows.withColumn("r", into).select("*", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("index"))
+    at = F.col("index") + F.col("w")
+    return rows.select(
+        "symbol", F.get("p", at)["date"].alias("date"), "index",
+        F.when(F.col("index") < F.floor(F.col("m") * F.lit(float(train_fraction))), "train").otherwise("test").alias("split"),
+        F.slice("r", F.col("index") + 1, F.col("w") - 1).alias("features"),
+        simple_return(F.get("p", at + F.col("t"))["close"], F.get("p", at)["close"]).alias("target"))
+
+
 def standardized_features(samples: DataFrame) -> DataFrame:
     """Z-score each feature position with the symbol's training mean and population std.
 

@@ -1,8 +1,9 @@
 """Per-symbol least-squares forecasts: fit, predict and score every symbol in one job.
 
 Fitting is the only Python step: each symbol's training samples (a few thousand rows at
-most, bounded by its history) go to one ``applyInPandas`` call that solves the centred
-least-squares problem with NumPy (minimum-norm where the solution is not unique).
+most, bounded by its history) go to one ``applyInPandas`` call that solves the
+least-squares problem on standardised features with NumPy (minimum-norm where the solution
+is not unique) and expresses the model in the features as given.
 Prediction and metrics are column expressions.
 """
 
@@ -10,15 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MIN_TRAIN = 30
-MIN_TEST = 1
 MODEL_SCHEMA = "symbol string, n_train long, intercept double, coefficients array<double>"
 
 
@@ -26,33 +25,50 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     x = np.vstack(pdf["features"].to_numpy()).astype(float)
     y = pdf["target"].to_numpy(dtype=float)
     x_mean, y_mean = x.mean(axis=0), y.mean()
-    coef, *_ = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=None)
+    constant = x.max(axis=0) == x.min(axis=0)
+    scale = np.where(constant, 1.0, x.std(axis=0))
+    coef, *_ = np.linalg.lstsq(np.where(constant, 0.0, (x - x_mean) / scale), y - y_mean, rcond=None)
+    coef /= scale
     intercept = y_mean - float(x_mean @ coef)
     return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "n_train": [len(y)],
                          "intercept": [intercept], "coefficients": [coef.tolist()]})
 
 
 def split_counts(samples: DataFrame) -> DataFrame:
-    return samples.groupBy("symbol").agg(
+    """Training and test samples per symbol, and whether they suffice: more training samples
+    than features, and a test sample."""
+    counts = samples.groupBy("symbol").agg(
         F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
-        F.sum((F.col("split") == "test").cast("long")).alias("n_test"))
+        F.sum((F.col("split") == "test").cast("long")).alias("n_test"), F.max(F.size("features")).alias("_width"))
+    return counts.withColumn("enough", (F.col("n_train") > F.col("_width")) & (F.col("n_test") > 0)).drop("_width")
 
 
 def fit_linear(samples: DataFrame) -> DataFrame:
-    """Least squares with an intercept per qualifying symbol (>= 30 train, >= 1 test samples)."""
-    counts = split_counts(samples).where((F.col("n_train") >= MIN_TRAIN) & (F.col("n_test") >= MIN_TEST))
+    """Least squares with an intercept per symbol with enough samples (see :func:`split_counts`)."""
+    counts = split_counts(samples).where("enough")
     train = samples.where(F.col("split") == "train").join(counts.select("symbol"), "symbol", "left_semi")
     return train.select("symbol", "features", "target").groupBy("symbol").applyInPandas(_fit_group, MODEL_SCHEMA)
 
 
+def apply_model() -> Column:
+    """Prediction from the columns ``intercept``, ``coefficients`` and ``features``."""
+    products = F.zip_with("features", "coefficients", lambda a, b: a * b)
+    return F.col("intercept") + F.aggregate(products, F.lit(0.0), lambda total, v: total + v)
+
+
 def predict_linear(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Hold-out predictions: intercept + coefficients . features, index from 0 per symbol."""
     test = samples.where(F.col("split") == "test").join(models, "symbol")
-    dot = F.aggregate(F.zip_with("features", "coefficients", lambda a, b: a * b), F.lit(0.0),
-                      lambda acc, v: acc + v)
     w = Window.partitionBy("symbol").orderBy("date")
     return test.select("symbol", (F.row_number().over(w) - 1).cast("int").alias("index"), "date",
-                       F.col("target").alias("actual"), (F.col("intercept") + dot).alias("predicted"))
+                       F.col("target").alias("actual"), apply_model().alias("predicted"))
+
+
+def forecast_next(latest: DataFrame, models: DataFrame) -> DataFrame:
+    """Apply stored models to the features at each symbol's last close; symbols without a model have no row."""
+    predicted = latest.join(models.select("symbol", "intercept", "coefficients"), "symbol").withColumn("predicted_return", apply_model())
+    return predicted.select("symbol", "date", "close", "predicted_return",
+                            (F.col("close") * (1 + F.col("predicted_return"))).alias("predicted_close"))
 
 
 def forecast_metrics(predictions: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def linear_forecast(samples: DataFrame, symbols: DataFrame) -> tuple[DataFrame,
     """Models, predictions and one status row per symbol of ``symbols``.
 
     status is 'ok' with hold-out metrics for qualifying symbols and 'failed' with null
-    metrics otherwise (fewer than 30 training or no test samples).
+    metrics otherwise (too few samples, see :func:`split_counts`).
     """
     models = fit_linear(samples)
     predictions = predict_linear(samples, models)
@@ -91,8 +107,7 @@ def linear_forecast(samples: DataFrame, symbols: DataFrame) -> tuple[DataFrame,
     summary = (symbols.select("symbol").distinct().join(counts, "symbol", "left")
                .join(metrics, "symbol", "left")
                .select("symbol",
-                       F.when((F.coalesce("n_train", F.lit(0)) >= MIN_TRAIN) & (F.coalesce("n_test", F.lit(0)) >= MIN_TEST),
-                              F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+                       F.when(F.col("enough"), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
                        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
                        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
                        "mse", "rmse", "r2"))

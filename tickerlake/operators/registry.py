@@ -43,3 +43,11 @@ def merge_models(registry: DataFrame, fitted: DataFrame) -> DataFrame:
     newest = Window.partitionBy("symbol").orderBy(F.desc("_new"), F.desc("trained_at"), F.desc("model_id"))
     return (records.where(F.col("status") == "ok").withColumn("_rank", F.row_number().over(newest))
             .where("_rank = 1").select(*REGISTRY_COLUMNS))
+
+
+def current_linear_settings(registry: DataFrame) -> DataFrame:
+    """Each symbol's newest successful linear record (ties by highest model_id): its settings and hold-out error."""
+    linear = registry.where((F.col("status") == "ok") & (F.col("model_type") == "linear"))
+    newest = linear.groupBy("symbol").agg(F.max(F.struct("trained_at", "model_id", "params", "metrics.rmse")).alias("_b"))
+    return newest.select("symbol", F.col("_b.model_id").alias("model_id"), F.col("_b.params.feature_window").alias("feature_window"),
+                         F.col("_b.params.target_days").alias("target_days"), F.col("_b.rmse").alias("stored_rmse"))

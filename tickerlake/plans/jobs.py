@@ -22,7 +22,7 @@ from tickerlake.operators import watchlists as wl
 from tickerlake.operators.arima import arima_forecast_job as arima_job
 from tickerlake.operators.panel import filter_by_sector, pivot_wide, select_symbols
 from tickerlake.operators.performance import top_by_volume
-from tickerlake.operators.registry import merge_models
+from tickerlake.operators.registry import current_linear_settings, merge_models
 from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans.inputs import Inputs
 from tickerlake.plans.reports import dashboard_series
@@ -178,7 +178,7 @@ def linear_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     summary, and the registry with the new records merged in.
     """
     out_dir = out_dir or run_folder(spark, "linear_forecast_job")
-    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc)
     inputs = Inputs(spark, tables_dir)
     # Samples feed the fit, the predictions and the counts: materialise them once.
     # They stay unscaled: the fit is the same, and the stored coefficients apply to any returns.
@@ -198,11 +198,66 @@ def linear_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return summary.select("symbol", "status", "n_train", "n_test", "mse", "rmse", "r2")
 
 
+def linear_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None, inputs: Inputs | None = None) -> DataFrame:
+    """Fit and store the five-day forecast of every symbol: intercept and one coefficient for each of 29 past returns."""
+    out_dir = out_dir or run_folder(spark, "linear_models")
+    prices = (inputs or Inputs(spark, tables_dir)).panel.prices
+    write_table(feat.training_samples(prices), _p(out_dir, "training_samples"))
+    models = lin.fit_linear(read_written(spark, _p(out_dir, "training_samples")))
+    write_table(models.select("symbol", "intercept", "coefficients", "n_train"), _p(out_dir, "linear_models"))
+    return read_written(spark, _p(out_dir, "linear_models"))
+
+
+def next_return_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, models: DataFrame | None = None) -> DataFrame:
+    """Forecast each symbol's coming five-day return from its latest closes with stored models.
+
+    ``models`` is a table that :func:`linear_models` stored; without one, models are fitted and stored first.
+    """
+    out_dir = out_dir or run_folder(spark, "next_return_forecasts")
+    inputs = Inputs(spark, tables_dir)
+    models = linear_models(spark, tables_dir, out_dir, inputs) if models is None else models
+    # Closes are filled, so the last 31 panel dates hold all returns that the features need.
+    recent = inputs.panel.prices.where(F.col("date") >= F.lit(inputs.panel.calendar[-31:][0])) if inputs.panel.calendar else inputs.panel.prices
+    write_table(lin.forecast_next(feat.latest_features(recent), models), _p(out_dir, "forecasts"))
+    return read_written(spark, _p(out_dir, "forecasts"))
+
+
+def linear_model_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         trained_at: dt.datetime | None = None) -> DataFrame:
+    """Refit each registered linear forecast on current prices with its own window and horizon.
+
+    Stores the models with their settings, the hold-out predictions and the registry, in which a
+    successful fit replaces its symbol's record and a failed one doesn't. Returns the
+    hold-out error of each next to the stored one.
+    """
+    out_dir = out_dir or run_folder(spark, "linear_model_refresh")
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc)
+    registry = read_model_registry(spark, tables_dir)
+    settings = current_linear_settings(registry)
+    write_table(feat.samples_by_settings(Inputs(spark, tables_dir).panel.prices, settings), _p(out_dir, "training_samples"))
+    samples = read_written(spark, _p(out_dir, "training_samples"))
+    models = lin.fit_linear(samples).join(settings.select("symbol", "feature_window", "target_days"), "symbol")
+    write_table(models, _p(out_dir, "linear_models"))
+    models = read_written(spark, _p(out_dir, "linear_models"))
+    write_table(lin.predict_linear(samples, models), _p(out_dir, "linear_predictions"))
+    metrics = lin.forecast_metrics(read_written(spark, _p(out_dir, "linear_predictions"))).drop("n_test")
+    counts = lin.split_counts(samples)
+    summary = settings.join(counts, "symbol", "left").join(metrics, "symbol", "left").select(
+        "symbol", "model_id", "feature_window", "target_days", F.when(F.col("enough"), "ok").otherwise("failed").alias("status"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_train", "n_test")), "mse", "rmse", "r2", "stored_rmse")
+    write_table(summary, _p(out_dir, "refresh_summary"))
+    summary = read_written(spark, _p(out_dir, "refresh_summary"))
+    coefs = models.select("symbol", F.concat(F.array("intercept"), F.col("coefficients")).alias("coefficients"))
+    records = _registry_records(coefs, summary, "linear", trained_at, {c: F.col(c) for c in ("feature_window", "target_days")})
+    write_table(merge_models(registry, records), _p(out_dir, "model_registry"))
+    return summary
+
+
 def arima_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        trained_at: dt.datetime | None = None) -> DataFrame:
     """Choose, fit, forecast and score ARIMA per symbol; store models, forecasts, registry."""
     out_dir = out_dir or run_folder(spark, "arima_forecast_job")
-    trained_at = trained_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    trained_at = trained_at or dt.datetime.now(dt.timezone.utc)
     # Order search, fit and forecast each read the priced series: materialise it once.
     prices = Inputs(spark, tables_dir).panel.prices.where(F.col("close").isNotNull()).checkpoint()
     orders, models, _, _ = arima_job(prices)

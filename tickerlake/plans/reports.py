@@ -46,15 +46,15 @@ MODEL_TYPES = ("linear", "arima")
 def build_models(prices: DataFrame, model_type: str = "linear", feature_window: int = 30, target_days: int = 5):
     """Train and score one model type for every symbol of the panel.
 
-    Returns (models, predictions, summary). 'linear' fits lagged-return least squares on
-    standardised features; 'arima' chooses, fits and forecasts ARIMA(p,1,q). Symbols with
+    Returns (models, predictions, summary). 'linear' fits lagged-return least squares, and its
+    coefficients apply to plain returns; 'arima' chooses, fits and forecasts ARIMA(p,1,q). Symbols with
     too little data get status 'failed' rather than failing the job.
     """
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
     if model_type == "linear":
         from tickerlake.operators import features, linear
-        samples = features.standardized_features(features.training_samples(prices, feature_window, target_days))
+        samples = features.training_samples(prices, feature_window, target_days)
         return linear.linear_forecast(samples, prices.select("symbol").distinct())
     from tickerlake.operators.arima import arima_forecast_job
     _, models, predictions, summary = arima_forecast_job(prices)
