@@ -9,10 +9,12 @@ a job, or restarting it after a stop, leaves one complete copy of each table. Wi
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators import adjustments as adj
 from tickerlake.operators import curation as cur
 from tickerlake.operators import drawdowns as dd
 from tickerlake.operators import features as feat
@@ -21,14 +23,16 @@ from tickerlake.operators import returns as ret
 from tickerlake.operators import watchlists as wl
 from tickerlake.operators.arima import arima_forecast_job as arima_job
 from tickerlake.operators.panel import filter_by_sector, pivot_wide, select_symbols
-from tickerlake.operators.performance import top_by_volume
+from tickerlake.operators.performance import top_by_volume, total_return
 from tickerlake.operators.registry import current_linear_settings, merge_models
 from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans.inputs import Inputs
 from tickerlake.plans.reports import dashboard_series
 from tickerlake.session import run_folder
 from tickerlake.sources import csv_files as csv
-from tickerlake.sources import read_bar_files, read_bars, read_listings, read_model_registry, read_watchlists
+from tickerlake.sources import (
+    read_bar_files, read_bars, read_corporate_actions, read_listings, read_model_registry, read_watchlists,
+)
 from tickerlake.sources.sinks import read_written, returns_path, write_json_records, write_table
 from tickerlake.sources.tables import MODEL_METRICS_TYPE, MODEL_PARAMS_TYPE
 from tickerlake.streaming.merge import merge_files
@@ -135,6 +139,32 @@ def returns_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str
     return read_written(spark, _p(out_dir, "statistics"))
 
 
+def adjusted_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None, inputs: Inputs | None = None) -> DataFrame:
+    """Store the price panel with closes adjusted for dividends and splits next to the plain ones."""
+    out_dir = out_dir or run_folder(spark, "adjusted_prices")
+    panel = (inputs or Inputs(spark, tables_dir)).panel
+    write_table(adj.adjusted_prices(panel, read_corporate_actions(spark, tables_dir)), _p(out_dir, "adjusted_prices"))
+    return read_written(spark, _p(out_dir, "adjusted_prices"))
+
+
+def adjusted_statistics_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Risk and return with dividends reinvested and splits undone, next to the plain price return.
+
+    Stores adjusted prices, adjusted daily returns and the statistics.
+    """
+    out_dir = out_dir or run_folder(spark, "adjusted_statistics_report")
+    inputs = Inputs(spark, tables_dir)
+    prices = adjusted_prices(spark, tables_dir, out_dir, inputs)
+    plain = replace(inputs.panel, prices=prices.select("symbol", "date", "close"))
+    adjusted = adj.adjusted_panel(inputs.panel, prices)
+    write_table(ret.daily_returns(adjusted).select("symbol", "date", "close", "ret"), _p(out_dir, "adjusted_daily_returns"))
+    statistics = summary_statistics(read_written(spark, _p(out_dir, "adjusted_daily_returns")), inputs.factor)
+    totals = total_return(plain).select("symbol", F.col("total_return").alias("price_return")).join(
+        total_return(adjusted).select("symbol", "total_return"), "symbol")
+    write_table(totals.join(statistics, "symbol", "left"), _p(out_dir, "adjusted_statistics"))
+    return read_written(spark, _p(out_dir, "adjusted_statistics"))
+
+
 def drawdown_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 5,
                     inputs: Inputs | None = None, symbols: list[str] | None = None) -> DataFrame:
     """Store one JSON record per chosen symbol with its deepest episodes.

@@ -74,12 +74,22 @@ MODEL_REGISTRY_SCHEMA = T.StructType([
     T.StructField("metrics", MODEL_METRICS_TYPE),
 ])
 
+CORPORATE_ACTIONS_SCHEMA = T.StructType([
+    T.StructField("action_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "daily_bars": BARS_SCHEMA,
     "listings": LISTINGS_SCHEMA,
     "bar_files": BAR_FILES_SCHEMA,
     "watchlists": WATCHLISTS_SCHEMA,
     "model_registry": MODEL_REGISTRY_SCHEMA,
+    "corporate_actions": CORPORATE_ACTIONS_SCHEMA,
 }
 
 
@@ -112,3 +122,7 @@ def read_watchlists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_registry")
+
+
+def read_corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "corporate_actions")
