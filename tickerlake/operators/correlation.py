@@ -88,3 +88,19 @@ def correlation_pairs(returns: DataFrame, min_corr: float | None = None, block_s
         pairs = pairs.withColumn("correlation",
                                  F.when(F.abs("correlation") >= F.lit(float(min_corr)), F.col("correlation")))
     return pairs
+
+
+def market_beta(returns: DataFrame) -> DataFrame:
+    """``beta``, ``alpha`` (per period) and ``r_squared`` of each symbol's returns against the mean return of all symbols.
+
+    The market is one row for each date, so it is small enough to send to every task, and no pair of symbols is formed.
+    """
+    market = returns.groupBy("date").agg(F.avg("ret").alias("market"))
+    sums = returns.select("symbol", "date", "ret").join(F.broadcast(market), "date").groupBy("symbol").agg(
+        F.count("*").alias("n"), F.covar_pop("ret", "market").alias("shared"), F.var_pop("market").alias("market_var"),
+        F.var_pop("ret").alias("var"), F.avg("ret").alias("mean"), F.avg("market").alias("market_mean"),
+        (F.max("market") > F.min("market")).alias("market_moves"), (F.max("ret") > F.min("ret")).alias("moves"))
+    beta = F.when((F.col("n") > 1) & F.col("market_moves"), F.col("shared") / F.col("market_var"))
+    share = F.col("shared") * F.col("shared") / (F.col("market_var") * F.col("var"))
+    return sums.select("symbol", beta.alias("beta"), (F.col("mean") - beta * F.col("market_mean")).alias("alpha"),
+                       F.when(F.col("moves") & beta.isNotNull(), F.least(share, F.lit(1.0))).alias("r_squared"))

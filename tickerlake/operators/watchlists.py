@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import normalize_ticker
+from tickerlake.operators.risk import summary_statistics
 
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
@@ -34,10 +35,41 @@ def watchlist_symbols(watchlists: DataFrame) -> DataFrame:
     return entries.groupBy("watchlist_id", "symbol").agg(F.min("position").alias("position"))
 
 
+def panel_members(watchlists: DataFrame, panel_symbols: DataFrame) -> DataFrame:
+    """Distinct (watchlist_id, symbol) of the entries that are in the panel."""
+    return watchlist_symbols(watchlists).select("watchlist_id", "symbol").join(panel_symbols.select("symbol"), "symbol", "left_semi")
+
+
+def rows_on_lists(lists: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of each list's symbols, with its ``watchlist_id``.
+
+    Both sides meet on symbol and day of the month, so a symbol that many lists hold is
+    spread over 31 keys; only the short lists are repeated for that.
+    """
+    spread = lists.select("watchlist_id", "symbol", F.explode(F.sequence(F.lit(1), F.lit(31))).alias("_day"))
+    return spread.join(rows.withColumn("_day", F.dayofmonth("date")), ["symbol", "_day"]).drop("_day")
+
+
 def watchlist_prices(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
     """Panel prices of each list's symbols; entries not in the panel are ignored."""
     lists = watchlist_symbols(watchlists).select("watchlist_id", "symbol")
-    return lists.join(prices, "symbol").select("watchlist_id", "symbol", "date", "close")
+    return rows_on_lists(lists, prices).select("watchlist_id", "symbol", "date", "close")
+
+
+def portfolio_returns(lists: DataFrame, returns: DataFrame) -> DataFrame:
+    """``watchlist_id, date, ret, wealth`` of each list held in equal parts, made equal again every day."""
+    daily = rows_on_lists(lists, returns.select("symbol", "date", "ret")).groupBy("watchlist_id", "date").agg(F.avg("ret").alias("ret"))
+    so_far = Window.partitionBy("watchlist_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("wealth", F.product(F.col("ret") + 1).over(so_far))
+
+
+def portfolio_statistics(lists: DataFrame, portfolios: DataFrame, factor: int) -> DataFrame:
+    """Members, total return and the statistics that single symbols get, for each list with a member."""
+    as_prices = portfolios.select(F.col("watchlist_id").alias("symbol"), "date", "ret", F.col("wealth").alias("close"))
+    statistics = summary_statistics(as_prices, factor).withColumnRenamed("symbol", "watchlist_id")
+    totals = portfolios.groupBy("watchlist_id").agg((F.max_by("wealth", "date") - 1).alias("total_return"))
+    members = lists.groupBy("watchlist_id").agg(F.count("*").alias("n_symbols"))
+    return members.join(totals, "watchlist_id", "left").join(statistics, "watchlist_id", "left")
 
 
 def watchlist_statistics(watchlists: DataFrame, statistics: DataFrame) -> DataFrame:

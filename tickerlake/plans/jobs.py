@@ -23,7 +23,7 @@ from tickerlake.operators import returns as ret
 from tickerlake.operators import watchlists as wl
 from tickerlake.operators.arima import arima_forecast_job as arima_job
 from tickerlake.operators.panel import filter_by_sector, pivot_wide, select_symbols
-from tickerlake.operators.performance import top_by_volume, total_return
+from tickerlake.operators.performance import rolling_statistics, top_by_volume, total_return
 from tickerlake.operators.registry import current_linear_settings, merge_models
 from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans.inputs import Inputs
@@ -187,6 +187,52 @@ def drawdown_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
                          "duration_days", "recovery_duration_days")
 
 
+def watchlist_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, watchlist_id: int | None = None) -> DataFrame:
+    """Report on the symbols that users chose: one watchlist, or all of them.
+
+    Each chosen symbol is computed once, whatever the number of lists that hold it. Stores their
+    dashboard series, rolling statistics and five deepest drawdowns (JSON records), and
+    returns one summary row per list and symbol.
+    """
+    out_dir = out_dir or run_folder(spark, "watchlist_report_run")
+    inputs = Inputs(spark, tables_dir)
+    watchlists = read_watchlists(spark, tables_dir)
+    if watchlist_id is not None:
+        watchlists = watchlists.where(F.col("watchlist_id") == watchlist_id)
+    write_table(wl.panel_members(watchlists, inputs.panel.symbol_table()), _p(out_dir, "watchlist_symbols"))
+    lists = read_written(spark, _p(out_dir, "watchlist_symbols"))
+    chosen = lists.select("symbol").distinct()
+    write_table(select_symbols(inputs.returns, chosen).select("symbol", "date", "close", "prev_close", "ret"), returns_path(out_dir, "daily"))
+    returns = read_written(spark, returns_path(out_dir, "daily"))
+
+    write_table(dashboard_series(inputs.curated, inputs.panel, returns, symbols=chosen), _p(out_dir, "dashboard_series"))
+    write_table(rolling_statistics(returns), _p(out_dir, "rolling_statistics"))
+    write_table(dd.drawdown_episodes(dd.drawdown_labels(returns)), _p(out_dir, "drawdown_episodes"))
+    episodes = read_written(spark, _p(out_dir, "drawdown_episodes"))
+    write_json_records(dd.drawdown_records(dd.largest_drawdowns(episodes, 5), chosen), _p(out_dir, "drawdowns_json"))
+
+    last = F.col("date") == F.lit(inputs.panel.last_date).cast("date")
+    series = read_written(spark, _p(out_dir, "dashboard_series")).where(last & (F.col("metric") == "cumulative_return"))
+    deepest = episodes.groupBy("symbol").agg(F.count("*").alias("n_drawdowns"), F.min("max_drawdown_pct").alias("deepest_drawdown_pct"))
+    summary = (chosen.join(series.select("symbol", F.col("value").alias("cumulative_return")), "symbol", "left")
+               .join(read_written(spark, _p(out_dir, "rolling_statistics")).where(last).drop("date"), "symbol", "left")
+               .join(deepest, "symbol", "left"))
+    write_table(lists.join(summary, "symbol").select(
+        "watchlist_id", "symbol", "cumulative_return", "rolling_mean", "rolling_volatility",
+        F.coalesce("n_drawdowns", F.lit(0)).alias("n_drawdowns"), "deepest_drawdown_pct"), _p(out_dir, "summary"))
+    return read_written(spark, _p(out_dir, "summary"))
+
+
+def watchlist_portfolios(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Return and risk of each watchlist held in equal parts; stores the portfolios' daily returns and wealth."""
+    out_dir = out_dir or run_folder(spark, "watchlist_portfolios")
+    inputs = Inputs(spark, tables_dir)
+    write_table(wl.panel_members(read_watchlists(spark, tables_dir), inputs.panel.symbol_table()), _p(out_dir, "watchlist_symbols"))
+    lists = read_written(spark, _p(out_dir, "watchlist_symbols"))
+    write_table(wl.portfolio_returns(lists, inputs.returns), _p(out_dir, "portfolio_returns"))
+    return wl.portfolio_statistics(lists, read_written(spark, _p(out_dir, "portfolio_returns")), inputs.factor)
+
+
 def _registry_records(models: DataFrame, summary: DataFrame, model_type: str, trained_at: dt.datetime,
                       params: dict) -> DataFrame:
     p = F.struct(*[F.lit(params.get(f.name)).cast(f.dataType).alias(f.name) for f in MODEL_PARAMS_TYPE.fields])

@@ -402,6 +402,12 @@ def correlation_report(spark: SparkSession, tables_dir: str, min_corr: float | N
 
 # Forecasting -------------------------------------------------------------------------------
 
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each symbol moves with the mean return of all symbols."""
+    inputs = Inputs(spark, tables_dir)
+    return inputs.panel.symbol_table().join(corr.market_beta(inputs.returns), "symbol", "left")
+
+
 def lagged_features(spark: SparkSession, tables_dir: str, feature_window: int = 30) -> DataFrame:
     """The 29 previous daily returns per symbol and date."""
     return feat.lagged_features(Inputs(spark, tables_dir).panel.prices, feature_window)

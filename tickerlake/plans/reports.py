@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import SESSIONS_PER_YEAR
 from tickerlake.operators import performance as perf
-from tickerlake.operators.panel import Panel
+from tickerlake.operators.panel import Panel, select_symbols
 
 
 def dashboard_series(curated: DataFrame, panel: Panel, returns: DataFrame, n: int = 5,
-                     symbols: list[str] | None = None) -> DataFrame:
+                     symbols: list[str] | DataFrame | None = None) -> DataFrame:
     """(symbol, metric, date, value) for rebased price, cumulative return, rolling
     volatility, annualised rolling mean and weekly volume of the chosen symbols
     (default: the top n by total return)."""
@@ -19,10 +19,9 @@ def dashboard_series(curated: DataFrame, panel: Panel, returns: DataFrame, n: in
         # At most n names: look them up first, so the filter reaches the scans and every
         # series is computed for these symbols only (calendar and cut-off stay panel-wide).
         symbols = [r["symbol"] for r in perf.top_by_total_return(panel, n).select("symbol").collect()]
-    chosen = sorted(set(symbols))
 
     def pick(df: DataFrame) -> DataFrame:
-        return df.where(F.col("symbol").isin(chosen))
+        return select_symbols(df, symbols)
 
     rebased = perf.rebased_prices(Panel(pick(panel.prices), panel.calendar, panel.cutoff)).select(
         "symbol", F.lit("price_rebased").alias("metric"), "date", F.col("price_rebased").alias("value"))
