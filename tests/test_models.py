@@ -73,26 +73,54 @@ def test_prediction_correlation_is_symmetric(spark):
     assert a["FLAT"] is None
 
 
-def test_arima_recovers_ar_coefficient_and_forecasts(spark):
-    rng = np.random.default_rng(3)
-    n = 2000
-    shocks = rng.normal(scale=1.0, size=n)
-    diffs = np.zeros(n)
-    for t in range(1, n):
-        diffs[t] = 0.6 * diffs[t - 1] + shocks[t]
-    ar_series = 1000 + np.cumsum(diffs)
-    walk = 1000 + np.cumsum(rng.normal(size=n))
-    flat = np.full(n, 50.0)
-    prices = prices_frame(spark, {"AR": ar_series, "WALK": walk, "FLAT": flat})
-    orders, models, forecasts, summary = arima.arima_forecast_job(prices)
-    by_symbol = {r["symbol"]: r for r in models.collect()}
-    fit_ar = by_symbol["AR"]
-    assert fit_ar["status"] == "ok" and fit_ar["p"] >= 1
-    assert fit_ar["ar"][0] == pytest.approx(0.6, abs=0.1)
-    fc = forecasts.where(F.col("symbol") == "FLAT").orderBy("index").collect()
-    assert all(r["predicted"] == pytest.approx(50.0) for r in fc)
-    status = {r["symbol"]: r for r in summary.collect()}
-    assert status["AR"]["n_train"] == 1600 and status["AR"]["n_test"] == 400
+def simulated(ar=(), ma=(), n=2000, seed=3) -> np.ndarray:
+    """Differences of a made-up series with known coefficients."""
+    shocks = np.random.default_rng(seed).normal(size=n)
+    y = np.zeros(n)
+    for t in range(n):
+        y[t] = shocks[t] + sum(c * y[t - i] for i, c in enumerate(ar, 1) if t >= i) + sum(c * shocks[t - j] for j, c in enumerate(ma, 1) if t >= j)
+    return y
+
+
+def plain_errors(y, ar, ma) -> np.ndarray:
+    e = np.zeros(len(y))
+    for t in range(len(y)):
+        e[t] = y[t] - sum(c * y[t - i] for i, c in enumerate(ar, 1) if t >= i) - sum(c * e[t - j] for j, c in enumerate(ma, 1) if t >= j)
+    return e
+
+
+@pytest.mark.parametrize(("ar", "ma"), [((0.6,), ()), ((), (-0.78,)), ((), (0.9,)), ((0.5, -0.3), (0.4,)), ((), (0.3, 0.2, -0.4))])
+def test_no_nearby_coefficients_fit_better(ar, ma):
+    y = simulated(ar, ma)
+    got_ar, got_ma, sse = arima.fit_arma(y, len(ar), len(ma))
+    assert [*got_ar, *got_ma] == pytest.approx([*ar, *ma], abs=0.1)
+    found = np.r_[got_ar, got_ma]
+    assert sse == pytest.approx((plain_errors(y, got_ar, got_ma) ** 2).sum())
+    for k in range(len(found)):
+        for change in (-0.003, 0.003):
+            moved = found + change * (np.arange(len(found)) == k)
+            assert (plain_errors(y, moved[:len(ar)], moved[len(ar):]) ** 2).sum() > sse
+
+
+def test_order_is_found():
+    assert arima.choose_order(simulated((0.6,)))[:2] == (1, 0)
+    assert arima.choose_order(simulated((), (-0.78,)))[:2] == (0, 1)
+    assert arima.choose_order(simulated())[:2] == (0, 0)
+    # A moving average on the edge of what can be inverted still gets a fit.
+    assert abs(arima.fit_arma(np.diff(simulated()), 0, 1)[1][0]) > 0.9
+
+
+def test_arima_models_in_one_pass(spark):
+    prices = prices_frame(spark, {"AR": 1000 + np.cumsum(simulated((0.6,))), "FLAT": np.full(100, 50.0), "SHORT": np.array([3.0, 4.0, 6.0, 5.0, 7.0]),
+                                  "ONE": np.array([3.0])})
+    models = arima.arima_models(prices).cache()
+    summary = {r["symbol"]: r for r in arima.arima_summary(models).collect()}
+    assert {s: r["status"] for s, r in summary.items()} == {"AR": "ok", "FLAT": "ok", "SHORT": "ok", "ONE": "failed"}
+    assert (summary["AR"]["n_train"], summary["AR"]["n_test"], summary["AR"]["p"]) == (1600, 400, 1)
+    assert summary["FLAT"]["mse"] == pytest.approx(0, abs=1e-18) and summary["ONE"]["rmse"] is None
+    forecasts = arima.arima_forecasts(models).where("symbol = 'SHORT'").collect()
+    assert [(r["index"], r["actual"]) for r in forecasts] == [(0, 7.0)]
+    assert {r["symbol"]: r["status"] for r in arima.arima_orders(models).collect()} == {"AR": "ok", "FLAT": "ok", "SHORT": "ok", "ONE": "failed"}
 
 
 def test_arima_zero_order_forecast_is_last_price():

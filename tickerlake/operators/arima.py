@@ -1,17 +1,16 @@
 """ARIMA(p, 1, q) forecasts for every symbol in parallel.
 
-Each symbol's priced closes form one group (bounded by its history) handled by a small
-NumPy kernel inside ``applyInPandas``:
-
-* estimation: Hannan-Rissanen (Biometrika, 1982) - a long autoregression estimates the
-  shocks, then one regression on lagged differences and lagged shocks gives the AR and
-  MA coefficients; a second pass re-regresses on the model's own conditional residuals;
-* scoring: conditional sum of squares without drift, AIC = n ln(SSE / n) + 2 (p + q + 1)
-  on a sample common to all orders; non-stationary or non-invertible fits are rejected;
-* forecasting: one multi-step run with future shocks at zero, cumulated from the last
-  training price, with no refit.
-
-The order is chosen on the whole series and then refitted on the first 80% of prices.
+Each symbol's priced closes form one group (bounded by its history). A small NumPy kernel
+inside ``applyInPandas`` chooses the order on the whole series, refits it to the first part
+and forecasts the rest, so one grouped pass gives orders, models and forecasts:
+
+* estimation: least squares of the one-step errors by Gauss-Newton, without drift and with
+  zeros before the start. Steps that leave the stationary and invertible models are
+  shortened, so every order has a best fit;
+* order: the lowest AIC = n ln(SSE / n) + 2 (p + q + 1), reached from four simple orders by
+  moving to the best neighbour;
+* forecast: one multi-step run with future shocks at zero, cumulated from the last training
+  price, with no refit.
 """
 
 from __future__ import annotations
@@ -25,207 +24,159 @@ from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_P = 3
-MAX_Q = 3
+MAX_ORDER = 3
+STARTS = ((0, 0), (1, 0), (0, 1), (2, 2))
 LONG_AR = 20
-MIN_PRICES = 40
-
-ORDER_SCHEMA = "symbol string, status string, p int, d int, q int, aic double, n_obs long"
-FIT_SCHEMA = ("symbol string, status string, p int, d int, q int, n_train long, "
-              "ar array<double>, ma array<double>, sigma2 double")
-FORECAST_SCHEMA = "symbol string, index int, date date, actual double, predicted double"
-
-
-def _residuals(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Conditional residuals e_t = y_t - sum ar_i y_{t-i} - sum ma_j e_{t-j}, zero before start."""
-    p, q, n = len(ar), len(ma), len(y)
-    e = np.zeros(n)
-    start = p
-    fitted = np.zeros(n - start)
-    for i in range(p):
-        fitted += ar[i] * y[start - 1 - i:n - 1 - i]
-    base = y[start:] - fitted
-    if q == 0:
-        e[start:] = base
-        return e
-    # The moving-average part is recursive; plain floats keep the loop cheap.
-    theta = [float(c) for c in ma]
-    hist = [0.0] * q
-    out = []
-    for b in base.tolist():
-        acc = b
-        for j in range(q):
-            acc -= theta[j] * hist[-1 - j]
-        hist.append(acc)
-        out.append(acc)
-    e[start:] = out
-    return e
-
-
-def _lags(x: np.ndarray, k: int, start: int) -> np.ndarray:
-    n = len(x)
-    return np.column_stack([x[start - 1 - i:n - 1 - i] for i in range(k)]) if k else np.zeros((n - start, 0))
-
-
-def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
-    """Whether 1 + sign * sum c_i z^i has all roots outside the unit circle."""
-    if len(coefs) == 0 or not np.any(coefs):
-        return True
-    poly = np.r_[1.0, sign * coefs][::-1]
-    return bool(np.all(np.abs(np.roots(poly)) > 1.0 + 1e-6))
-
-
-def fit_arma(y: np.ndarray, p: int, q: int):
-    """Hannan-Rissanen estimates for ARMA(p, q) without a constant, with their conditional
-    residuals; None if the series is too short or a fit is not stationary and invertible."""
-    n = len(y)
-    if n < max(LONG_AR, p, q) + 10:
-        return None
-    shocks = np.zeros(n)
-    if q:
-        m = min(LONG_AR, n // 4)
-        x = _lags(y, m, m)
-        beta, *_ = np.linalg.lstsq(x, y[m:], rcond=None)
-        shocks[m:] = y[m:] - x @ beta
-    ar, ma = np.zeros(p), np.zeros(q)
-    for _ in range(2 if q else 1):
-        start = max(p, q) + (min(LONG_AR, n // 4) if q else 0)
-        design = np.hstack([_lags(y, p, start), _lags(shocks, q, start)])
-        if design.shape[1]:
-            beta, *_ = np.linalg.lstsq(design, y[start:], rcond=None)
-            ar, ma = beta[:p], beta[p:]
-        # A non-stationary or non-invertible step would make the residual recursion diverge.
-        if not (_roots_ok(ar, -1.0) and _roots_ok(ma, 1.0)):
-            return None
-        shocks = _residuals(y, ar, ma)
-    return ar, ma, shocks
-
-
-def _aic(resid: np.ndarray, ar, ma, start: int) -> float:
-    e = resid[start:]
-    sse = float(e @ e)
-    n = len(e)
-    if sse <= 0:
-        return -np.inf
-    return n * np.log(sse / n) + 2 * (len(ar) + len(ma) + 1)
-
-
-def choose_order(prices: np.ndarray):
-    """(p, q, aic) minimising AIC over p, q <= 3 on the differenced series; None if too short."""
-    y = np.diff(prices)
-    start = max(MAX_P, MAX_Q)
+#: Roots of both lag polynomials stay this far from the unit circle.
+MARGIN = 1e-2
+PADDING = 4000
+
+COLUMNS = ["symbol", "status", "p", "d", "q", "aic", "n_obs", "n_train", "ar", "ma", "sigma2", "forecasts"]
+SCHEMA = ("symbol string, status string, p int, d int, q int, aic double, n_obs long, n_train long, ar array<double>, ma array<double>, "
+          "sigma2 double, forecasts array<struct<index: int, date: date, actual: double, predicted: double>>")
+
+
+def _lags(x: np.ndarray, k: int) -> np.ndarray:
+    """The series shifted by 1 to ``k`` places, zeros first, as rows."""
+    shifted = np.zeros((k, len(x)))
+    for i in range(1, min(k, len(x) - 1) + 1):
+        shifted[i - 1, i:] = x[:-i]
+    return shifted
+
+
+def _least_squares(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Coefficients of the few ``rows`` whose sum is nearest to ``target`` (the smallest where several are)."""
+    return np.linalg.lstsq(rows @ rows.T, rows @ target, rcond=1e-12)[0]
+
+
+def _without_ma(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Solve s_t + sum ma_j s_{t-j} = x_t for s, by dividing Fourier transforms.
+
+    Zeros after the series keep its end from reaching its start: the response to a shock fades by
+    ``1 - MARGIN`` at each place, so it is below rounding errors after :data:`PADDING` places.
+    """
+    if not ma.any():
+        return x
+    size = 1 << (len(x) + PADDING).bit_length()
+    return np.fft.irfft(np.fft.rfft(x, size) / np.fft.rfft(np.r_[1.0, ma], size), size)[:len(x)]
+
+
+def one_step_errors(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """e_t = y_t - sum ar_i y_{t-i} - sum ma_j e_{t-j}, with zeros before the start."""
+    return _without_ma(y - ar @ _lags(y, len(ar)), ma)
+
+
+def _stable(ar: np.ndarray, ma: np.ndarray) -> bool:
+    return all(np.all(np.abs(np.roots(np.r_[1.0, c])) < 1 - MARGIN) for c in (-ar, ma))
+
+
+def _start(y: np.ndarray, p: int, q: int) -> np.ndarray:
+    """First coefficients: a long autoregression estimates the shocks, then one regression on lags of both."""
+    long = _lags(y, min(LONG_AR, len(y) // 4) if q else 0)
+    shocks = y - _least_squares(long, y) @ long if len(long) else y
+    coefs = _least_squares(np.vstack([_lags(y, p), _lags(shocks, q)]), y)
+    power = np.r_[1:p + 1, 1:q + 1]
+    while not _stable(coefs[:p], coefs[p:]):
+        coefs = coefs * 0.9**power
+    return coefs
+
+
+def fit_arma(y: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """AR and MA coefficients with the least sum of squared one-step errors, and that sum."""
+    if not p + q:
+        return np.empty(0), np.empty(0), float(y @ y)
+    coefs = _start(y, p, q)
+    # Errors are the series without its moving-average part, less the weighted lags of that.
+    smooth = _without_ma(y, coefs[p:])
+    errors = smooth - coefs[:p] @ _lags(smooth, p)
+    for _ in range(30):
+        step = _least_squares(np.vstack([_lags(smooth, p), _lags(_without_ma(errors, coefs[p:]), q)]), errors)
+        least = errors @ errors
+        for _ in range(12):
+            tried = coefs + step
+            if _stable(tried[:p], tried[p:]):
+                new = _without_ma(y, tried[p:])
+                new_errors = new - tried[:p] @ _lags(new, p)
+                if new_errors @ new_errors < least:
+                    coefs, smooth, errors = tried, new, new_errors
+                    break
+            step = step / 2
+        if least - errors @ errors <= 1e-8 * least:
+            break
+    return coefs[:p], coefs[p:], float(errors @ errors)
+
+
+def choose_order(y: np.ndarray) -> tuple[int, int, float] | None:
+    """(p, q, AIC) of the best order, from simple orders on to better neighbours; None without a difference.
+
+    An order is tried if there are more differences than coefficients.
+    """
+    found: dict[tuple[int, int], float] = {}
+
+    def tried(orders) -> None:
+        for p, q in orders:
+            if (p, q) not in found and 0 <= p <= MAX_ORDER and 0 <= q <= MAX_ORDER and p + q < len(y):
+                sse = fit_arma(y, p, q)[2]
+                found[p, q] = len(y) * np.log(sse / len(y)) + 2 * (p + q + 1) if sse > 0 else -np.inf
+
+    tried(STARTS)
     best = None
-    for p in range(MAX_P + 1):
-        for q in range(MAX_Q + 1):
-            fit = fit_arma(y, p, q)
-            if fit is None:
-                continue
-            aic = _aic(fit[2], fit[0], fit[1], start)
-            key = (aic, p + q, p)
-            if best is None or key < best[0]:
-                best = (key, p, q, aic)
-    return None if best is None else (best[1], best[2], best[3])
-
-
-def forecast(prices_train: np.ndarray, ar, ma, steps: int) -> np.ndarray:
+    while found and best != (best := min(found, key=lambda order: (found[order], sum(order), order))):
+        tried((best[0] + i, best[1] + j) for i, j in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1)))
+    return (*best, found[best]) if best else None
+
+
+def forecast(prices_train: np.ndarray, ar: np.ndarray, ma: np.ndarray, steps: int) -> np.ndarray:
     """Multi-step price forecast: differences forecast with future shocks zero, cumulated."""
     y = np.diff(prices_train)
-    e = _residuals(y, ar, ma)
-    hist_y, hist_e = list(y), list(e)
-    out = []
+    past, shocks = [0.0] * len(ar) + y.tolist(), [0.0] * len(ma) + one_step_errors(y, ar, ma).tolist()
     for _ in range(steps):
-        yhat = sum(ar[i] * hist_y[-1 - i] for i in range(len(ar))) + \
-            sum(ma[j] * hist_e[-1 - j] for j in range(len(ma)))
-        hist_y.append(yhat)
-        hist_e.append(0.0)
-        out.append(yhat)
-    return prices_train[-1] + np.cumsum(out)
-
-
-def _sorted_closes(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values("date").reset_index(drop=True)
+        past.append(sum(c * past[-i] for i, c in enumerate(ar, 1)) + sum(c * shocks[-j] for j, c in enumerate(ma, 1)))
+        shocks.append(0.0)
+    return prices_train[-1] + np.cumsum(past[len(past) - steps:])
 
 
-def _order_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _sorted_closes(pdf)
+def _model_group(pdf: pd.DataFrame, train_fraction: float) -> pd.DataFrame:
+    pdf = pdf.sort_values("date")
     prices = pdf["close"].to_numpy(dtype=float)
-    symbol = pdf["symbol"].iloc[0]
-    chosen = choose_order(prices) if len(prices) >= MIN_PRICES else None
-    if chosen is None:
-        return pd.DataFrame({"symbol": [symbol], "status": ["failed"], "p": [None], "d": [None], "q": [None],
-                             "aic": [None], "n_obs": [len(prices)]})
-    p, q, aic = chosen
-    return pd.DataFrame({"symbol": [symbol], "status": ["ok"], "p": [p], "d": [1], "q": [q],
-                         "aic": [float(aic) if np.isfinite(aic) else None], "n_obs": [len(prices)]})
-
-
-def _train_size(n: int, train_fraction: float) -> int:
-    return int(np.floor(n * train_fraction))
-
-
-def _fit_group(pdf: pd.DataFrame, train_fraction: float) -> pd.DataFrame:
-    pdf = _sorted_closes(pdf)
-    symbol = pdf["symbol"].iloc[0]
-    p, q = pdf["p"].iloc[0], pdf["q"].iloc[0]
-    n_train = _train_size(len(pdf), train_fraction)
-    fit = None
-    if pd.notna(p) and n_train >= MIN_PRICES and n_train < len(pdf):
-        y = np.diff(pdf["close"].to_numpy(dtype=float)[:n_train])
-        fit = fit_arma(y, int(p), int(q))
-    if fit is None:
-        return pd.DataFrame({"symbol": [symbol], "status": ["failed"], "p": [None], "d": [None], "q": [None],
-                             "n_train": [n_train], "ar": [None], "ma": [None], "sigma2": [None]})
-    ar, ma, resid = fit
-    e = resid[max(int(p), 1):]
-    return pd.DataFrame({"symbol": [symbol], "status": ["ok"], "p": [int(p)], "d": [1], "q": [int(q)],
-                         "n_train": [n_train], "ar": [list(map(float, ar))], "ma": [list(map(float, ma))],
-                         "sigma2": [float(e @ e / max(len(e), 1))]})
-
-
-def _forecast_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _sorted_closes(pdf)
-    n_train = int(pdf["n_train"].iloc[0])
-    prices = pdf["close"].to_numpy(dtype=float)
-    ar = np.asarray(pdf["ar"].iloc[0], dtype=float)
-    ma = np.asarray(pdf["ma"].iloc[0], dtype=float)
-    steps = len(prices) - n_train
-    predicted = forecast(prices[:n_train], ar, ma, steps)
-    return pd.DataFrame({"symbol": pdf["symbol"].iloc[0], "index": np.arange(steps, dtype="int32"),
-                         "date": pdf["date"].iloc[n_train:].to_numpy(), "actual": prices[n_train:],
-                         "predicted": predicted})
-
-
-def _priced(prices: DataFrame) -> DataFrame:
-    return prices.where(F.col("close").isNotNull()).select("symbol", "date", "close")
-
-
-def select_arima_order(prices: DataFrame) -> DataFrame:
-    """Per symbol, the ARIMA(p, 1, q) order with the lowest AIC on its whole price series."""
-    return _priced(prices).groupBy("symbol").applyInPandas(_order_group, ORDER_SCHEMA)
-
-
-def fit_arima(prices: DataFrame, orders: DataFrame, train_fraction: float = 0.8) -> DataFrame:
-    """Fit each symbol's chosen order to the first ``train_fraction`` of its prices."""
-    rows = _priced(prices).join(orders.select("symbol", "p", "q"), "symbol")
-    return rows.groupBy("symbol").applyInPandas(lambda pdf: _fit_group(pdf, train_fraction), FIT_SCHEMA)
-
-
-def forecast_arima(prices: DataFrame, models: DataFrame) -> DataFrame:
-    """Forecast each fitted symbol's hold-out prices in one run, paired with actual prices."""
-    ok = models.where(F.col("status") == "ok").select("symbol", "n_train", "ar", "ma")
-    rows = _priced(prices).join(ok, "symbol")
-    return rows.groupBy("symbol").applyInPandas(_forecast_group, FORECAST_SCHEMA)
-
-
-def arima_forecast_job(prices: DataFrame, train_fraction: float = 0.8):
-    """Orders, models, forecasts and one scored status row per symbol."""
-    orders = select_arima_order(prices)
-    models = fit_arima(prices, orders, train_fraction)
-    predictions = forecast_arima(prices, models)
-    err = F.col("actual") - F.col("predicted")
-    metrics = predictions.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_test"), F.avg(err * err).alias("mse"))
-    summary = (models.join(metrics, "symbol", "left")
-               .select("symbol", "status", "p", "d", "q", "n_train",
-                       F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-                       "mse", F.sqrt("mse").alias("rmse")))
-    return orders, models, predictions, summary
+    n_train = int(np.floor(len(prices) * train_fraction))
+    row = dict.fromkeys(COLUMNS) | {"symbol": pdf["symbol"].iloc[0], "status": "failed", "n_obs": len(prices), "n_train": n_train}
+    chosen = choose_order(np.diff(prices))
+    if chosen:
+        p, q, aic = chosen
+        row |= {"p": p, "d": 1, "q": q, "aic": aic if np.isfinite(aic) else None}
+        if p + q < n_train - 1 and n_train < len(prices):
+            ar, ma, sse = fit_arma(np.diff(prices[:n_train]), p, q)
+            predicted = forecast(prices[:n_train], ar, ma, len(prices) - n_train)
+            held_out = zip(range(len(predicted)), pdf["date"].iloc[n_train:], prices[n_train:].tolist(), predicted.tolist(), strict=True)
+            row |= {"status": "ok", "ar": ar.tolist(), "ma": ma.tolist(), "sigma2": sse / (n_train - 1),
+                    "forecasts": [dict(zip(("index", "date", "actual", "predicted"), f, strict=True)) for f in held_out]}
+    return pd.DataFrame([row], columns=COLUMNS)
+
+
+def arima_models(prices: DataFrame, train_fraction: float = 0.8) -> DataFrame:
+    """One row per symbol: its order, the model fitted to the first ``train_fraction`` of prices and the forecasts of the rest.
+
+    The order has the lowest AIC on the whole series. ``status`` is 'failed' when the training
+    part has no more differences than the order has coefficients, or nothing is left to forecast.
+    """
+    priced = prices.where(F.col("close").isNotNull()).select("symbol", "date", "close")
+    return priced.groupBy("symbol").applyInPandas(lambda pdf: _model_group(pdf, train_fraction), SCHEMA)
+
+
+def arima_orders(models: DataFrame) -> DataFrame:
+    """Each symbol's order on its whole series; 'failed' only without two prices."""
+    return models.select("symbol", F.when(F.col("p").isNull(), "failed").otherwise("ok").alias("status"), "p", "d", "q", "aic", "n_obs")
+
+
+def arima_forecasts(models: DataFrame) -> DataFrame:
+    """Forecasts next to the actual prices, one row for each held-out date."""
+    return models.select("symbol", F.inline("forecasts"))
+
+
+def arima_summary(models: DataFrame) -> DataFrame:
+    """Status, order and hold-out error per symbol."""
+    error = F.transform("forecasts", lambda f: (f["actual"] - f["predicted"]) * (f["actual"] - f["predicted"]))
+    n_test = F.coalesce(F.size("forecasts"), F.lit(0)).cast("long")
+    mse = F.when(F.size("forecasts") > 0, F.aggregate(error, F.lit(0.0), lambda total, e: total + e) / F.size("forecasts"))
+    return models.select("symbol", "status", "p", "d", "q", "n_train", F.greatest(n_test, F.lit(0)).alias("n_test"), mse.alias("mse"), F.sqrt(mse).alias("rmse"))

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import adjustments as adj
+from tickerlake.operators import arima
 from tickerlake.operators import curation as cur
 from tickerlake.operators import drawdowns as dd
 from tickerlake.operators import features as feat
 from tickerlake.operators import linear as lin
 from tickerlake.operators import returns as ret
 from tickerlake.operators import watchlists as wl
-from tickerlake.operators.arima import arima_forecast_job as arima_job
 from tickerlake.operators.panel import filter_by_sector, pivot_wide, select_symbols
 from tickerlake.operators.performance import rolling_statistics, top_by_volume, total_return
 from tickerlake.operators.registry import current_linear_settings, merge_models
@@ -334,29 +334,13 @@ def arima_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Choose, fit, forecast and score ARIMA per symbol; store models, forecasts, registry."""
     out_dir = out_dir or run_folder(spark, "arima_forecast_job")
     trained_at = trained_at or dt.datetime.now(dt.timezone.utc)
-    # Order search, fit and forecast each read the priced series: materialise it once.
-    prices = Inputs(spark, tables_dir).panel.prices.where(F.col("close").isNotNull()).checkpoint()
-    orders, models, _, _ = arima_job(prices)
-    write_table(models, _p(out_dir, "arima_models"))
+    write_table(arima.arima_models(Inputs(spark, tables_dir).panel.prices), _p(out_dir, "arima_models"))
     models = read_written(spark, _p(out_dir, "arima_models"))
-    from tickerlake.operators.arima import forecast_arima
-    write_table(forecast_arima(prices, models), _p(out_dir, "arima_forecasts"))
-    forecasts = read_written(spark, _p(out_dir, "arima_forecasts"))
-    err = F.col("actual") - F.col("predicted")
-    metrics = forecasts.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_test"), F.avg(err * err).alias("mse"))
-    summary = (models.join(metrics, "symbol", "left")
-               .select("symbol", "status", "p", "d", "q", "n_train",
-                       F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "mse",
-                       F.sqrt("mse").alias("rmse")))
-    write_table(summary, _p(out_dir, "arima_summary"))
+    write_table(arima.arima_forecasts(models), _p(out_dir, "arima_forecasts"))
+    write_table(arima.arima_summary(models), _p(out_dir, "arima_summary"))
     summary = read_written(spark, _p(out_dir, "arima_summary"))
     coefs = models.select("symbol", F.concat("ar", "ma").alias("coefficients"))
-    recs = summary.select("symbol", "status", "mse", "rmse")
-    records = _registry_records(coefs, recs, "arima", trained_at, {})
-    records = records.join(summary.select("symbol", "p", "d", "q"), "symbol").withColumn(
-        "params", F.struct(F.lit(None).cast("int").alias("feature_window"), F.lit(None).cast("int").alias("target_days"),
-                           F.col("p").cast("int").alias("p"), F.col("d").cast("int").alias("d"),
-                           F.col("q").cast("int").alias("q"))).drop("p", "d", "q")
+    records = _registry_records(coefs, summary, "arima", trained_at, {c: F.col(c) for c in ("p", "d", "q")})
     write_table(merge_models(read_model_registry(spark, tables_dir), records), _p(out_dir, "model_registry"))
     return summary
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.operators import arima
 from tickerlake.operators import correlation as corr
 from tickerlake.operators import curation as cur
 from tickerlake.operators import distribution as dist
@@ -450,21 +451,17 @@ def prediction_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arima_order_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The AIC-best ARIMA(p,1,q) order per symbol on its whole price series."""
-    from tickerlake.operators.arima import select_arima_order
-    return select_arima_order(Inputs(spark, tables_dir).panel.prices)
+    return arima.arima_orders(arima.arima_models(Inputs(spark, tables_dir).panel.prices))
 
 
 def arima_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chosen order fitted to the first 80% of each symbol's prices."""
-    from tickerlake.operators.arima import fit_arima, select_arima_order
-    prices = Inputs(spark, tables_dir).panel.prices
-    return fit_arima(prices, select_arima_order(prices))
+    return arima.arima_models(Inputs(spark, tables_dir).panel.prices).drop("aic", "n_obs", "forecasts")
 
 
 def arima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-step hold-out price forecasts paired with actual prices."""
-    from tickerlake.operators.arima import arima_forecast_job
-    return arima_forecast_job(Inputs(spark, tables_dir).panel.prices)[2]
+    return arima.arima_forecasts(arima.arima_models(Inputs(spark, tables_dir).panel.prices))
 
 
 # Reports -----------------------------------------------------------------------------------

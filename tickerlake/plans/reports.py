@@ -55,6 +55,6 @@ def build_models(prices: DataFrame, model_type: str = "linear", feature_window:
         from tickerlake.operators import features, linear
         samples = features.training_samples(prices, feature_window, target_days)
         return linear.linear_forecast(samples, prices.select("symbol").distinct())
-    from tickerlake.operators.arima import arima_forecast_job
-    _, models, predictions, summary = arima_forecast_job(prices)
-    return models, predictions, summary
+    from tickerlake.operators import arima
+    models = arima.arima_models(prices)
+    return models, arima.arima_forecasts(models), arima.arima_summary(models)
