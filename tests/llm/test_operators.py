@@ -233,3 +233,51 @@ def test_pipeline(spark, docs, tmp_path, empty):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     kept = {r["doc_id"] for r in packed.select("doc_id").collect()}
     assert kept == set() if empty else {1, 16, 19, 28, 31, 34, 37} <= kept
+
+
+def test_column_names_that_operators_use(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "one line of words\nother words here", 7, 8, 9, 10), (2, "one line of words\nsomething else", 7, 8, 9, 10)],
+                                 "doc_id long, text string, _id int, _repeats int, _SHARD int, n_removed int")
+    cleaned = {r["doc_id"]: r for r in line_duplicates.remove_repeated_lines(rows).collect()}
+    assert [(cleaned[i]["text"], cleaned[i]["n_removed"]) for i in (1, 2)] == [("one line of words\nother words here", 0), ("something else", 1)]
+    assert all((r["_id"], r["_repeats"]) == (7, 8) for r in cleaned.values())
+    written = sharding.write_shards(rows, f"{tmp_path}/shards", 40)
+    assert sorted(map(tuple, written.select(rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_copy_with_one_new_line_leaves_no_scrap(spark):
+    rng = np.random.default_rng(2)
+    lines = [" ".join(rng.choice(WORDS, 15)) for _ in range(12)]
+    texts = ["\n".join(lines), "\n".join([*lines[:11], "a line of its own"]), "\n".join([*lines[:2], *(" ".join(rng.choice(WORDS, 15)) for _ in range(9))]), None, ""]
+    rows = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_chars long, _removed string")
+    kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, rows, "").collect()}
+    assert kept == {0: texts[0], 2: "\n".join(texts[2].split("\n")[2:]), 3: None, 4: ""}
+
+
+def test_groups_are_certified(spark, monkeypatch):
+    """Several groups need hardly more sequences than one best fit over all pieces, and every piece is placed once."""
+    monkeypatch.setattr(packing, "GROUP_PIECES", 500)
+    lengths = np.random.default_rng(6).integers(1, 2049, 4000)
+    pieces = spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, piece int, length long")
+    packed = packing.pack(pieces, 2048).cache()
+    used, least = packing.sequences_used(packed, 2048)
+    at_once = len(packing.best_fit(lengths, 2048)[2])
+    assert least <= used <= 1.01 * at_once and packed.count() == 4000
+    fills = packed.groupBy("sequence_id").agg(F.sum("length").alias("fill"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    assert len(fills) == used and all(r["fill"] == r["end"] <= 2048 for r in fills)
+    assert packing.sequences_used(packing.pack(pieces.where("length < 0"), 2048), 2048) == (0, 0)
+
+
+def test_lines_that_differ_by_one_word(spark):
+    """Repeated lines against a plain comparison of all pairs of lines."""
+    rng = np.random.default_rng(9)
+    lines = [" ".join(rng.choice(WORDS, rng.integers(1, 25))) for _ in range(60)]
+    lines += [line.replace("a", "A", 1) if i % 3 else line + " more" for i, line in enumerate(lines)]
+    rng.shuffle(lines)
+    texts = {i: "\n".join(lines[4 * i:4 * i + 4]) for i in range(30)}
+    grams = lambda line: {line[k:k + 5] for k in range(max(1, len(line) - 4))}
+    placed = [(i, k, grams(line.lower())) for i, text in texts.items() for k, line in enumerate(text.split("\n"))]
+    groups = lowest_reachable(range(len(placed)), lambda a, b: 100 * len(placed[a][2] & placed[b][2]) >= 80 * len(placed[a][2] | placed[b][2]))
+    expected = {(placed[a][0], placed[a][1]) for a, first in groups.items() if a != first}
+    got = line_duplicates.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], k) for r in got for k in r["repeats"]} == expected

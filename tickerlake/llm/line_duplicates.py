@@ -23,7 +23,7 @@ from tickerlake.llm.components import (
 from tickerlake.llm.shingles import (
     agreeing_bits, band_keys, bands_needed, bit_sketch, least_agreement, line_minhash, line_shingles, mixed, similar_pairs,
 )
-from tickerlake.llm.tables import id_and_text, stored, text_chunks
+from tickerlake.llm.tables import id_and_text, stored, text_chunks, unused_name
 from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -172,11 +172,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` without repeated lines in ``text_col``, and the number removed in ``removed_col``.
 
     Options are those of :func:`repeated_lines`. Texts without repeats, null ones included,
-    stay as they are; a text may become empty.
+    stay as they are; a text may become empty. A column named like ``removed_col`` is replaced.
     """
+    id_name, lines_name = unused_name(docs, "_id"), unused_name(docs, "_repeats")
     repeats = repeated_lines(docs, id_col=id_col, text_col=text_col, **options).select(
-        F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    left = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_repeats", i))
-    return (docs.join(repeats, F.col(id_col) == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
-            .withColumn(removed_col, F.coalesce(F.size("_repeats"), F.lit(0))).drop("_id", "_repeats"))
+        F.col("doc_id").alias(id_name), F.col("repeats").alias(lines_name))
+    left = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains(lines_name, i))
+    return (docs.join(repeats, F.col(id_col) == F.col(id_name), "left")
+            .withColumn(text_col, F.when(F.col(lines_name).isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
+            .withColumn(removed_col, F.coalesce(F.size(lines_name), F.lit(0))).drop(id_name, lines_name))

@@ -158,8 +158,12 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pack(pieces: DataFrame, capacity: int, rounds: int = 4, gap: float = 0.01) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces (``doc_id, piece, length`` and others).
 
-    Sequences whose free share exceeds ``gap`` are packed again with those of other groups,
-    until the number in use meets the lower bound or after ``rounds`` rounds.
+    Pieces are packed in groups, and a lower bound certifies how few sequences each could do with.
+    Groups exchange the pieces of sequences with a free share over ``gap`` and are packed again. Where the
+    number meets the bound and all gaps together are less than a sequence, only the emptiest goes on. This ends when
+    the number in use meets the bound over all pieces, or after ``rounds`` rounds; :func:`sequences_used`
+    tells how far the result is from the bound. Pieces of equal length are packed in the order
+    in which they come. Without pieces there are no sequences.
     """
     columns = pieces.columns
     pending = pieces.where(F.col("length") < capacity)
@@ -171,9 +175,13 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 4, gap: float = 0.01) -
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
 
     def packed(frame: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset, fill = best_fit(frame["length"].to_numpy(), capacity)
+        lengths = frame["length"].to_numpy()
+        sequence, offset, fill = best_fit(lengths, capacity)
+        open_still = fill < capacity * (1 - gap)
+        if len(fill) == least_sequences(*np.unique(lengths, return_counts=True), capacity) == -(-lengths.sum() // capacity):
+            open_still &= np.arange(len(fill)) == fill.argmin()
         number = -1 - ((frame["_group"].to_numpy() * (GROUP_PIECES << 8) + sequence) * 16 + frame["_turn"].to_numpy())
-        return frame.drop(columns=["_group", "_turn"]).assign(sequence_id=number, offset=offset, fill=fill[sequence])
+        return frame.drop(columns=["_group", "_turn"]).assign(sequence_id=number, offset=offset, open=open_still[sequence])
 
     for turn in range(rounds):
         if not waiting:
@@ -181,15 +189,14 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 4, gap: float = 0.01) -
         groups = math.ceil(waiting / GROUP_PIECES)
 
         dealt = pending.withColumns({"_turn": F.lit(turn), "_group": F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))})
-        placed = stored(dealt.groupBy("_group").applyInPandas(packed, f"{kinds}, sequence_id bigint, offset bigint, fill bigint"), "packed")
-        tight = F.col("fill") >= capacity * (1 - gap)
-        heads = placed.where("offset = 0").agg(F.count("*"), F.count_if(tight)).first()
+        placed = stored(dealt.groupBy("_group").applyInPandas(packed, f"{kinds}, sequence_id bigint, offset bigint, open boolean"), "packed")
+        heads = placed.where("offset = 0").agg(F.count("*"), F.count_if(~F.col("open"))).first()
         if turn == rounds - 1 or groups == 1 or settled + heads[0] <= bound:
-            done.append(placed.drop("fill"))
+            done.append(placed.drop("open"))
             break
-        done.append(placed.where(tight).drop("fill"))
+        done.append(placed.where("not open").drop("open"))
         settled += heads[1]
-        pending = placed.where(~tight).select(*columns)
+        pending = placed.where("open").select(*columns)
         waiting = pending.count()
     result = done[0]
     for more in done[1:]:
@@ -197,6 +204,14 @@ def pack(pieces: DataFrame, capacity: int, rounds: int = 4, gap: float = 0.01) -
     return result
 
 
+def sequences_used(packed: DataFrame, capacity: int) -> tuple[int, int]:
+    """The number of sequences of packed pieces, and the least that any packing of them needs."""
+    sizes = packed.groupBy("length").agg(F.count("*").alias("n"), F.count_if(F.col("offset") == 0).alias("heads")).toPandas()
+    if not len(sizes):
+        return 0, 0
+    return int(sizes["heads"].sum()), least_sequences(sizes["length"].to_numpy(), sizes["n"].to_numpy(), capacity)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """The token ids of each sequence (``sequence_id, ids``), from packed pieces that hold their ``ids``."""
     parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))

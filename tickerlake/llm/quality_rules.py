@@ -31,7 +31,7 @@ MEASURES = {
     "symbol_share": (lambda: F.col("n_symbols") / F.col("word_chars"), 0.05),
     "word_length": (lambda: F.col("word_chars") / F.col("n_words"), 2.5),
     "dup_lines": (lambda: F.col("n_dup_lines") / F.col("n_words"), 0.05),
-    "repeat_share": (lambda: F.col("n_repeat_words") / F.col("n_words"), 0.45),
+    "repeat_share": (lambda: F.col("n_repeat_words") / F.col("n_words"), 0.3),
 }
 
 

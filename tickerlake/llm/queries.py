@@ -53,7 +53,7 @@ def document_shards(spark: SparkSession, tables: str, max_bytes: int = 64 * 1024
     """Write every document to a shard of at most ``max_bytes`` of text, and list what was written."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     written = sharding.write_shards(docs, run_folder(spark, "shards"), max_bytes).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.substring("_shard", 2, sharding.BITS).alias("shard"))
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.substring(sharding.shard_column(docs), 2, sharding.BITS).alias("shard"))
     sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
     return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.tables import stored
+from tickerlake.llm.tables import stored, unused_name
 
 BITS = 62
 KEY_BITS = 32
@@ -74,12 +74,18 @@ def assign_shards(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", text_
     return rows.select("row", "n_bytes", bits.alias("shard"), F.col("shard.shard_bytes").alias("shard_bytes"))
 
 
+def shard_column(docs: DataFrame) -> str:
+    """The name of the column in which :func:`write_shards` keeps the shard: ``_shard``, or with more underscores where that is taken."""
+    return unused_name(docs, "_shard")
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the rows of ``docs`` as Parquet, one folder for each shard, replacing nothing.
 
-    Returns the written rows, with their shard in ``_shard`` ("s" and its bits). Rows spread
-    over tasks by shard, so each shard is one file.
+    Returns the written rows, with "s" and the bits of their shard in :func:`shard_column`.
+    Rows spread over tasks by shard, so each shard is one file.
     """
-    placed = assign_shards(docs, max_bytes, id_col, text_col).select("row.*", F.concat(F.lit("s"), "shard").alias("_shard"))
-    placed.repartition("_shard").write.partitionBy("_shard").parquet(path, compression="zstd")
+    name = shard_column(docs)
+    placed = assign_shards(docs, max_bytes, id_col, text_col).select("row.*", F.concat(F.lit("s"), "shard").alias(name))
+    placed.repartition(name).write.partitionBy(name).parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

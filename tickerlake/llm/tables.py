@@ -30,6 +30,14 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` has it (in any case)."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str, **labels: str) -> DataFrame:
     """The columns an operator reads, under fixed names, whatever else ``docs`` holds.
 
