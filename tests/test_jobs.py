@@ -25,6 +25,10 @@ def test_ingest_outputs(spark, odd_tables):
     assert set(r[0] for r in quarantine.select("reason").distinct().collect()) <= {"null", "nan", "non_positive"}
     cols, expected = duck_rows(odd_tables, ref.QUARANTINE_SQL)
     assert not diff_rows(quarantine.select(*cols).collect(), expected)
+    delivered = {(r["symbol"], r["trade_date"], r["file_id"]): r for r in raw.collect()}
+    for row in quarantine.collect():
+        source = delivered[row["symbol"], row["trade_date"], row["file_id"]]
+        assert [row[c] for c in ("volume", "received_at")] == [source[c] for c in ("volume", "received_at")]
     again = jobs.bars_ingest(spark, odd_tables, out)
     assert again.count() == n_curated
 
@@ -115,3 +119,28 @@ def test_volume_reports_read_no_prices(spark, tables):
     plan = queries.average_volume(spark, tables)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema"):]
     assert "volume" in schema and not any(price in schema for price in ("open", "high", "low", "close"))
+
+
+def test_saved_drawdown_records(spark, odd_tables):
+    rows = jobs.drawdown_json_records(spark, odd_tables).collect()
+    report = jobs.drawdown_report(spark, odd_tables).orderBy("symbol", "rank").collect()
+    expected = {r["symbol"]: [] for r in rows}
+    for r in report:
+        dates = {c: None if r[c] is None else f'"{r[c]}"' for c in ("start_date", "end_date", "max_drawdown_date", "recovery_date")}
+        values = dates | {"max_drawdown": f"{r['max_drawdown']:.6f}"} | {c: r[c] for c in ("duration_days", "recovery_duration_days")}
+        order = ("start_date", "end_date", "max_drawdown", "max_drawdown_date", "recovery_date", "duration_days", "recovery_duration_days")
+        expected[r["symbol"]].append("{" + ",".join(f'"{c}":{"null" if values[c] is None else values[c]}' for c in order) + "}")
+    assert len(rows) == 5 or len(rows) == len(expected) > 0
+    assert {r["symbol"]: r["record"] for r in rows} == {s: f'{{"{s}":[{",".join(found)}]}}' for s, found in expected.items()}
+
+
+def test_exact_quantiles(spark, tables):
+    returns = {}
+    for r in Inputs(spark, tables).returns.collect():
+        returns.setdefault(r["symbol"], []).append(r["ret"])
+    rows = queries.return_quantiles_exact(spark, tables).collect()
+    assert len(rows) == 5 * len(returns)
+    for r in rows:
+        ordered = sorted(returns[r["symbol"]])
+        rank = -(-round(r["q"] * 100) * len(ordered) // 100)
+        assert (r["n"], r["value"]) == (len(ordered), ordered[rank - 1])

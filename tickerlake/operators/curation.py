@@ -57,25 +57,27 @@ def unusable_close_reason(c: str = "close"):
             .when(close <= 0, F.lit("non_positive")))
 
 
-def quarantine_bars(bars: DataFrame, curated: DataFrame | None = None) -> DataFrame:
+def quarantine_bars(bars: DataFrame, curated: DataFrame | None = None, whole: bool = False) -> DataFrame:
     """Delivered versions held back because their close is null, NaN, zero or negative.
 
     One row per distinct (symbol, trade_date, file_id); ``superseded`` tells whether a
     later version of the same session exists, i.e. the row is not the curated choice.
+    With ``whole``, the row's other columns are kept as delivered.
     """
-    bad = (bars.select("symbol", "trade_date", "file_id", "close", "received_at")
+    others = ["open", "high", "low", "volume"] if whole else []
+    bad = (bars.select("symbol", "trade_date", "file_id", "close", "received_at", *others)
            .withColumn("reason", unusable_close_reason())
            .where(F.col("reason").isNotNull())
            .groupBy("symbol", "trade_date", "file_id")
            .agg(F.first("close").alias("close"), F.first("reason").alias("reason"),
-                F.max("received_at").alias("received_at")))
+                F.max("received_at").alias("received_at"), *(F.first(c).alias(c) for c in others)))
     winners = (curated if curated is not None else curate_bars(bars)).select(
         *BAR_KEY, F.col("received_at").alias("_win_at"), F.col("file_id").alias("_win_file"))
     joined = bad.join(winners, BAR_KEY, "left")
     superseded = ((F.col("_win_at") > F.col("received_at"))
                   | ((F.col("_win_at") == F.col("received_at")) & (F.col("_win_file") > F.col("file_id"))))
     return joined.select("symbol", "trade_date", "file_id", "close", "reason",
-                         F.coalesce(superseded, F.lit(False)).alias("superseded"))
+                         F.coalesce(superseded, F.lit(False)).alias("superseded"), *(["received_at", *others] if whole else []))
 
 
 def count_exact_copies(bars: DataFrame) -> DataFrame:

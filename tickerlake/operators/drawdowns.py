@@ -95,13 +95,13 @@ def drawdown_records(ranked: DataFrame, chosen: DataFrame) -> DataFrame:
     """One JSON-ready record per chosen symbol: its episodes, deepest first.
 
     A chosen symbol without episodes gets an empty list. Depth is named ``max_drawdown``
-    (percent) in the record, dates are ISO strings and nulls stay explicit.
+    (percent, with six digits after the point) in the record, dates are ISO strings and nulls stay explicit.
     """
     episode = F.struct(
         F.col("rank"),
         F.date_format("start_date", "yyyy-MM-dd").alias("start_date"),
         F.date_format("end_date", "yyyy-MM-dd").alias("end_date"),
-        F.col("max_drawdown_pct").alias("max_drawdown"),
+        F.col("max_drawdown_pct").cast("decimal(20,6)").alias("max_drawdown"),
         F.date_format("max_drawdown_date", "yyyy-MM-dd").alias("max_drawdown_date"),
         F.date_format("recovery_date", "yyyy-MM-dd").alias("recovery_date"),
         F.col("duration_days"), F.col("recovery_duration_days"))

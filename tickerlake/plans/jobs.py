@@ -49,7 +49,7 @@ def bars_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     raw = read_bars(spark, tables_dir)
     write_table(cur.curate_bars(raw), _p(out_dir, "curated_bars"))
     curated = read_written(spark, _p(out_dir, "curated_bars"))
-    write_table(cur.quarantine_bars(raw, curated), _p(out_dir, "quarantine"))
+    write_table(cur.quarantine_bars(raw, curated, whole=True), _p(out_dir, "quarantine"))
     write_table(cur.count_exact_copies(raw), _p(out_dir, "copies_dropped"))
     return curated
 
@@ -187,6 +187,14 @@ def drawdown_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
                          "duration_days", "recovery_duration_days")
 
 
+def drawdown_json_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the drawdown report and return its saved JSON lines, each with the symbol that it is about."""
+    out_dir = out_dir or run_folder(spark, "drawdown_json_records")
+    drawdown_report(spark, tables_dir, out_dir)
+    lines = spark.read.text(_p(out_dir, "drawdowns_json"))
+    return lines.select(F.json_object_keys("value")[0].alias("symbol"), F.col("value").alias("record"))
+
+
 def watchlist_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, watchlist_id: int | None = None) -> DataFrame:
     """Report on the symbols that users chose: one watchlist, or all of them.
 

@@ -403,6 +403,11 @@ def correlation_report(spark: SparkSession, tables_dir: str, min_corr: float | N
 
 # Forecasting -------------------------------------------------------------------------------
 
+def return_quantiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quantiles of each symbol's aligned daily returns."""
+    return dist.exact_return_quantiles(Inputs(spark, tables_dir).returns)
+
+
 def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each symbol moves with the mean return of all symbols."""
     inputs = Inputs(spark, tables_dir)
