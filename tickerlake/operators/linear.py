@@ -21,15 +21,19 @@ ship_with_tasks(__name__)
 MODEL_SCHEMA = "symbol string, n_train long, intercept double, coefficients array<double>"
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = np.vstack(pdf["features"].to_numpy()).astype(float)
-    y = pdf["target"].to_numpy(dtype=float)
+def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Intercept and coefficients of ``y`` on the columns of ``x``, fitted to standardised columns."""
     x_mean, y_mean = x.mean(axis=0), y.mean()
     constant = x.max(axis=0) == x.min(axis=0)
     scale = np.where(constant, 1.0, x.std(axis=0))
     coef, *_ = np.linalg.lstsq(np.where(constant, 0.0, (x - x_mean) / scale), y - y_mean, rcond=None)
     coef /= scale
-    intercept = y_mean - float(x_mean @ coef)
+    return y_mean - float(x_mean @ coef), coef
+
+
+def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    y = pdf["target"].to_numpy(dtype=float)
+    intercept, coef = least_squares(np.vstack(pdf["features"].to_numpy()).astype(float), y)
     return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "n_train": [len(y)],
                          "intercept": [intercept], "coefficients": [coef.tolist()]})
 

@@ -203,6 +203,21 @@ def price_grid(selected: DataFrame, calendar: list | None = None) -> DataFrame:
             .select("symbol", "date", F.col("_bar_close").alias("close")))
 
 
+def price_gaps(grid: DataFrame) -> DataFrame:
+    """Each run of grid dates without a close after a symbol's first one, with the closes around it.
+
+    ``next_close`` is null for a run that lasts to the end of the grid.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = grid.select("symbol", "date", "close", F.count("close").over(so_far).alias("_closes"),
+                       F.last("close", ignorenulls=True).over(so_far).alias("_last"), F.lead("close").over(w).alias("_next"))
+    return (rows.where("close is null and _closes > 0").groupBy("symbol", "_closes")
+            .agg(F.min("date").alias("gap_start"), F.max("date").alias("gap_end"), F.count("*").alias("n_dates"),
+                 F.first("_last").alias("last_close"), F.max("_next").alias("next_close"))
+            .drop("_closes"))
+
+
 def fill_forward(rows: DataFrame) -> DataFrame:
     """Union of bar rows (_grid 0) and grid rows (_grid 1) to filled grid rows.
 

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import adjustments as adj
 from tickerlake.operators import arima
+from tickerlake.operators import backtests as bt
 from tickerlake.operators import curation as cur
 from tickerlake.operators import drawdowns as dd
 from tickerlake.operators import features as feat
 from tickerlake.operators import linear as lin
 from tickerlake.operators import returns as ret
 from tickerlake.operators import watchlists as wl
+from tickerlake.operators.minimum_risk import minimum_risk, returns_by_day
 from tickerlake.operators.panel import filter_by_sector, pivot_wide, select_symbols
 from tickerlake.operators.performance import rolling_statistics, top_by_volume, total_return
 from tickerlake.operators.registry import current_linear_settings, merge_models
@@ -241,6 +243,40 @@ def watchlist_portfolios(spark: SparkSession, tables_dir: str, out_dir: str | No
     return wl.portfolio_statistics(lists, read_written(spark, _p(out_dir, "portfolio_returns")), inputs.factor)
 
 
+def watchlist_minimum_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store and return the weights at which each watchlist fluctuates least, next to the risk of equal parts."""
+    out_dir = out_dir or run_folder(spark, "watchlist_minimum_risk")
+    inputs = Inputs(spark, tables_dir)
+    write_table(returns_by_day(inputs.returns), _p(out_dir, "returns_by_day"))
+    lists = wl.panel_members(read_watchlists(spark, tables_dir), inputs.panel.symbol_table())
+    write_table(minimum_risk(lists, read_written(spark, _p(out_dir, "returns_by_day")), inputs.factor), _p(out_dir, "minimum_risk"))
+    return read_written(spark, _p(out_dir, "minimum_risk"))
+
+
+def leaders_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, top_n: int = 10, lookback: int = 6) -> DataFrame:
+    """Hold each month the symbols that rose most over the last ``lookback`` months, and compare them with all symbols.
+
+    Stores the symbols held in each month. Symbols count from their first close on, however late it is.
+    """
+    out_dir = out_dir or run_folder(spark, "leaders_backtest")
+    panel = Inputs(spark, tables_dir, min_coverage=0).panel
+    write_table(bt.past_and_next_returns(panel, lookback), _p(out_dir, "candidates"))
+    candidates = read_written(spark, _p(out_dir, "candidates"))
+    write_table(bt.monthly_leaders(candidates, top_n), _p(out_dir, "holdings"))
+    return bt.leaders_against_all(read_written(spark, _p(out_dir, "holdings")), candidates)
+
+
+def walk_forward_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refit the five-day forecast each quarter on the past alone, and compare its error with that of a plain average.
+
+    Stores each forecast next to the return that followed.
+    """
+    out_dir = out_dir or run_folder(spark, "walk_forward_forecasts")
+    samples = feat.training_samples(Inputs(spark, tables_dir).panel.prices)
+    write_table(bt.walk_forward(samples), _p(out_dir, "walk_forward_predictions"))
+    return bt.walk_forward_errors(read_written(spark, _p(out_dir, "walk_forward_predictions")))
+
+
 def _registry_records(models: DataFrame, summary: DataFrame, model_type: str, trained_at: dt.datetime,
                       params: dict) -> DataFrame:
     p = F.struct(*[F.lit(params.get(f.name)).cast(f.dataType).alias(f.name) for f in MODEL_PARAMS_TYPE.fields])

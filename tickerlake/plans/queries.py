@@ -115,6 +115,11 @@ def price_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pnl.price_grid(Inputs(spark, tables_dir).curated)
 
 
+def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of sessions without a usable close, which the panel fills with an old price."""
+    return pnl.price_gaps(pnl.price_grid(Inputs(spark, tables_dir).curated))
+
+
 def symbol_coverage(spark: SparkSession, tables_dir: str, min_coverage: float = 0.8) -> DataFrame:
     """Per symbol, share of panel dates priced after filling and the gate decision."""
     return pnl.symbol_coverage(Inputs(spark, tables_dir).curated, min_coverage)

@@ -141,6 +141,36 @@ WHERE lower(l.sector) = 'technology'""")
 
 PRICE_GRID_SQL = _with(PANEL, "SELECT symbol, date, close FROM grid")
 
+PRICE_GAPS_SQL = _with(PANEL, """
+SELECT g.symbol, min(g.date) AS gap_start, max(g.date) AS gap_end, count(*) AS n_dates, before.close AS last_close, after.close AS next_close
+FROM grid g
+JOIN (SELECT symbol, date, close, lead(date) OVER (PARTITION BY symbol ORDER BY date) AS until
+      FROM grid WHERE close IS NOT NULL) before
+  ON g.symbol = before.symbol AND g.date > before.date AND (g.date < before.until OR before.until IS NULL)
+LEFT JOIN grid after ON after.symbol = g.symbol AND after.date = before.until
+GROUP BY g.symbol, before.date, before.close, after.close""")
+
+LEADERS_BACKTEST_SQL = _with(PANEL + """,
+month_closes AS (
+  SELECT symbol, month, arg_max(close, date) AS close
+  FROM filled JOIN (SELECT last_day(unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))) AS month FROM cal)
+    ON date <= month
+  WHERE close IS NOT NULL GROUP BY symbol, month
+),
+months AS (
+  SELECT month_end, count(*) FILTER (rank <= 10) AS n_held, avg(next_return) FILTER (rank <= 10) AS leaders_return,
+         avg(next_return) AS all_return
+  FROM (SELECT later.month AS month_end, later.close / now.close - 1 AS next_return,
+               row_number() OVER (PARTITION BY now.month ORDER BY now.close / earlier.close DESC, now.symbol) AS rank
+        FROM month_closes now
+        JOIN month_closes earlier ON earlier.symbol = now.symbol AND earlier.month = last_day(now.month - INTERVAL 6 MONTH)
+        JOIN month_closes later ON later.symbol = now.symbol AND later.month = last_day(now.month + INTERVAL 1 DAY))
+  GROUP BY month_end
+)""", """
+SELECT *, product(1 + leaders_return) OVER (ORDER BY month_end) AS leaders_growth,
+       product(1 + all_return) OVER (ORDER BY month_end) AS all_growth
+FROM months""")
+
 SYMBOL_COVERAGE_SQL = _with(PANEL, """
 SELECT symbol, (SELECT n FROM ndates) AS n_dates, count(close) AS n_priced,
        count(close)::DOUBLE / (SELECT n FROM ndates) AS coverage,
