@@ -42,6 +42,20 @@ def test_listings_history_merge_is_idempotent(spark, odd_tables):
     assert not diff_rows([tuple(r[c] for c in cols) for r in second], expected)
 
 
+def test_listings_history_survives_a_stop(spark, odd_tables, tmp_path):
+    """A version that was being written when a run stopped is written anew from the last complete one."""
+    older, newer = (f"{tmp_path}/{name}" for name in ("older", "newer"))
+    listings = spark.read.parquet(f"{odd_tables}/listings.parquet")
+    split = listings.selectExpr("approx_percentile(updated_at, 0.5)").first()[0]
+    listings.where(F.col("updated_at") <= split).write.parquet(f"{older}/listings.parquet")
+    listings.where(F.col("updated_at") > split).write.parquet(f"{newer}/listings.parquet")
+    out = f"{tmp_path}/out"
+    jobs.listings_history(spark, older, out)
+    spark.range(3).write.parquet(f"{out}/listings_history/version=1")
+    got = jobs.listings_history(spark, newer, out).collect()
+    assert not diff_rows(got, queries.listings_history(spark, odd_tables).collect())
+
+
 def test_watchlist_rejects(spark, odd_tables):
     out = tempfile.mkdtemp(prefix="watch-")
     entries = jobs.watchlist_resolution(spark, odd_tables, out)

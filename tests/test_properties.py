@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows, duck_rows
 from tickerlake.operators import correlation, distribution, drawdowns
-from tickerlake.operators.panel import pivot_wide
+from tickerlake.operators.panel import load_prices, pivot_wide
+from tickerlake.operators.returns import daily_returns
+from tickerlake.operators.risk import summary_statistics
 from tickerlake.plans import queries
 from tickerlake.plans import reference_sql as ref
 from tickerlake.plans.inputs import Inputs
@@ -152,3 +154,19 @@ def test_bin_rule_aggregate_and_window_forms_agree(spark, request, which):
     by_window = distribution.with_bin_spec(rets).select(*cols).distinct().collect()
     assert len(by_window) == len(by_aggregate)
     assert not diff_rows(by_window, [tuple(r) for r in by_aggregate])
+
+
+def test_symbols_without_a_close(spark):
+    """They stay where no coverage is asked for, and then no date has a return of every symbol."""
+    day = dt.date(2024, 1, 2)
+    rows = [("NONE", day, None), ("SOME", day, 1.0), ("SOME", day + dt.timedelta(1), 2.0)]
+    curated = spark.createDataFrame(rows, "symbol string, trade_date date, close double")
+    everything, usual = load_prices(curated, min_coverage=0), load_prices(curated)
+    assert {r["symbol"] for r in everything.prices.collect()} == {"NONE", "SOME"}
+    assert {r["symbol"] for r in usual.prices.collect()} == {"SOME"}
+    assert daily_returns(everything).isEmpty() and daily_returns(usual).count() == 1
+
+
+def test_any_number_as_factor(panel_inputs):
+    once, half = (summary_statistics(panel_inputs.returns, f).orderBy("symbol").first() for f in (1, 0.5))
+    assert half["mean_return"] == pytest.approx(once["mean_return"] / 2)

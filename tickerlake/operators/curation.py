@@ -71,7 +71,9 @@ def quarantine_bars(bars: DataFrame, curated: DataFrame | None = None, whole: bo
            .groupBy("symbol", "trade_date", "file_id")
            .agg(F.first("close").alias("close"), F.first("reason").alias("reason"),
                 F.max("received_at").alias("received_at"), *(F.first(c).alias(c) for c in others)))
-    winners = (curated if curated is not None else curate_bars(bars)).select(
+    if curated is None:
+        curated = latest_version(bars, BAR_KEY, ["received_at", "file_id"], [])
+    winners = curated.select(
         *BAR_KEY, F.col("received_at").alias("_win_at"), F.col("file_id").alias("_win_file"))
     joined = bad.join(winners, BAR_KEY, "left")
     superseded = ((F.col("_win_at") > F.col("received_at"))
@@ -86,6 +88,12 @@ def count_exact_copies(bars: DataFrame) -> DataFrame:
     return per_version.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("copies_dropped"))
 
 
+def curate_closes(bars: DataFrame) -> DataFrame:
+    """Symbol, session, usable close and volume of the curated bars, without reading other prices."""
+    best = latest_version(bars, BAR_KEY, ["received_at", "file_id"], ["close", "volume"])
+    return best.select(*BAR_KEY, usable_price("close").alias("close"), "volume")
+
+
 def curate_volumes(bars: DataFrame) -> DataFrame:
     """Symbol, session and volume of the curated bars, without reading any price."""
     return latest_version(bars, BAR_KEY, ["received_at", "file_id"], ["volume"]).select(*BAR_KEY, "volume")

@@ -285,6 +285,9 @@ def load_prices(curated: DataFrame, current_listings: DataFrame | None = None,
     firsts = first_priced(selected)
     gate = F.col("first_priced") <= F.lit(threshold).cast("date") if threshold is not None else F.lit(False)
     kept = firsts.where(gate)
+    if min_coverage <= 0 and not firsts.where("first_priced is null").isEmpty():
+        # Symbols that never had a close stay too, so no date has a return of every symbol.
+        kept, cutoff = firsts, None
 
     bars = selected.select("symbol", F.col("trade_date").alias("date"), "close", F.lit(0).alias("_grid"))
     grid = kept.select("symbol", F.explode(cal).alias("date"),

@@ -31,7 +31,7 @@ def drawdown_series(returns: DataFrame, date_col: str = "date") -> DataFrame:
             .drop("_base", "_peak_close"))
 
 
-def summary_statistics(returns: DataFrame, factor: Column | int = 1, date_col: str = "date") -> DataFrame:
+def summary_statistics(returns: DataFrame, factor: Column | float = 1, date_col: str = "date") -> DataFrame:
     """One row per symbol: mean x f, sample std x sqrt(f), their ratio, maximum drawdown.
 
     The maximum drawdown is a fraction <= 0 and is never annualised. A zero or null
@@ -41,7 +41,7 @@ def summary_statistics(returns: DataFrame, factor: Column | int = 1, date_col: s
     drawdown on a date is close over the highest close so far, minus 1, as in
     :func:`drawdown_series`.
     """
-    f = F.lit(factor) if isinstance(factor, int) else factor
+    f = factor if isinstance(factor, Column) else F.lit(factor)
     running = Window.partitionBy("symbol").orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
     dd = returns.withColumn("drawdown", F.col("close") / F.max("close").over(running) - F.lit(1.0))
     stats = dd.groupBy("symbol").agg(

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.operators.curation import curate_bars, listings_current
+from tickerlake.operators.curation import curate_closes, listings_current
 from tickerlake.operators.panel import Panel, load_prices
 from tickerlake.operators.returns import annualization_factor, daily_returns
 from tickerlake.operators.risk import summary_statistics
@@ -58,8 +58,9 @@ class Inputs:
 
     @cached_property
     def curated(self) -> DataFrame:
+        """Close and volume of each symbol and session, all that the analytics use of a bar."""
         path = run_folder(self.spark, "curated_bars")
-        write_table(curate_bars(self.raw_bars), path)
+        write_table(curate_closes(self.raw_bars), path)
         return read_written(self.spark, path)
 
     @cached_property

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,21 +92,26 @@ def watchlist_resolution(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def listings_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fold the listings export into the stored history table (creating it on first run)."""
+    """Fold the listings export into the stored history.
+
+    Each run writes the whole history as a new version and marks it once it is complete. The
+    next run starts from the latest marked version, so a stop at any point loses nothing.
+    """
     out_dir = out_dir or run_folder(spark, "listings_history")
-    path = _p(out_dir, "listings_history")
-    export = read_listings(spark, tables_dir)
+    path, marks = _p(out_dir, "listings_history"), _p(out_dir, "listings_history_marks")
+    history = cur.listings_history(read_listings(spark, tables_dir))
     try:
-        history = read_written(spark, path)
-        merged = cur.merge_listing_export(history, export)
-        tmp = _p(out_dir, "listings_history_next")
-        write_table(merged, tmp)
-        write_table(read_written(spark, tmp), path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        latest = spark.read.schema("complete boolean, version long").parquet(marks).agg(F.max("version")).first()[0]
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        write_table(cur.listings_history(export), path)
-    return read_written(spark, path)
+        latest = None
+    if latest is not None:
+        history = cur.merge_listing_export(read_written(spark, f"{path}/version={latest}"), read_listings(spark, tables_dir))
+    version = 0 if latest is None else latest + 1
+    write_table(history, f"{path}/version={version}")
+    write_table(spark.range(1).select(F.lit(True).alias("complete")), f"{marks}/version={version}")
+    return read_written(spark, f"{path}/version={version}")
 
 
 def load_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sector: str | None = None,
