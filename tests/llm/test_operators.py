@@ -196,6 +196,15 @@ def test_written_shards_hold_every_row_once(docs, spark, tmp_path):
     assert all(r["shard_bytes"] <= 2_000 or r["shard_bytes"] == r["n_bytes"] for r in found)
 
 
+def test_quality_verdicts_by_given_fences(spark, tables):
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    fences = quality_rules.adaptive_fences(quality_rules.measure(documents))
+    closed = fences.withColumn("fences", F.col("fences").withField("word_length.high", F.lit(0.0)))
+    assert queries.quality_rule_verdicts(spark, tables, closed).where("kept").isEmpty()
+    usual = queries.quality_rule_verdicts(spark, tables)
+    assert usual.count() == documents.count() and not usual.where("kept").isEmpty()
+
+
 def test_quality_rules_drop_odd_documents(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(WORDS, 80)) + ("" if i else " ####" * 40), "en" if i % 2 else None, "web") for i in range(80)]

@@ -42,11 +42,16 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def quality_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure every document and keep those within their language's and source's fences."""
+def quality_rule_verdicts(spark: SparkSession, tables: str, fences: DataFrame | None = None) -> DataFrame:
+    """Measure every document and keep those within their language's and source's fences.
+
+    Quantile sketches are random, so fences are stored before they are applied: a task that runs again
+    judges alike. Hand in the stored ``fences`` of an earlier run to judge by them.
+    """
     measured = stored(quality_rules.measure(spark.read.parquet(f"{tables}/documents.parquet")), "quality-counts")
-    return quality_rules.apply_rules(measured, quality_rules.adaptive_fences(measured)).select(
-        "doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+    if fences is None:
+        fences = stored(quality_rules.adaptive_fences(measured), "quality-fences")
+    return quality_rules.apply_rules(measured, fences).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 
 
 def document_shards(spark: SparkSession, tables: str, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
