@@ -4,16 +4,19 @@ All pairs of S symbols over T dates cost S^2 T no matter how they are computed,
 plan must avoid shuffling S^2 T rows (a self-join on date would emit every symbol pair on
 every date). Instead each symbol's returns are centred and scaled to a unit vector in one
 per-symbol pass (T values, ordered by date; aligned returns share their dates), so a
-correlation is a dot product. Symbols are hashed into blocks of at most ``block_size``;
-each block is sent to the tasks of the block pairs it takes part in, and each pair of
-blocks is multiplied as two matrices with NumPy in one ``cogroup`` task. Spark moves each
-vector S / block_size times, and no task holds more than two blocks.
+correlation is a dot product. Symbols are hashed into blocks, and each pair of blocks is
+multiplied as two matrices with NumPy in one task, which returns its pairs in strips. Spark
+moves each vector once for each block, so there are as few blocks as keep all tasks busy and two
+of them in memory: up to 32,768 symbols the data moved grows with the input alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ from tickerlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+#: Symbols of a block at least and at most, blocks where both allow it, and rows of a strip.
+SMALLEST_BLOCK, LARGEST_BLOCK, BLOCKS = 256, 4096, 8
+STRIP = 64
+
 PAIR_SCHEMA = "symbol_a string, symbol_b string, correlation double"
 
 
@@ -37,51 +44,64 @@ def unit_vectors(returns: DataFrame) -> DataFrame:
     return stats.select("symbol", F.when(F.col("_norm") > 0, vec).alias("vec"))
 
 
-def _pairs_of_blocks(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """Correlations of block i's symbols with block j's, in both orders when i != j."""
-    if left.empty or right.empty:
-        # A block pair only meets when both blocks have symbols; an empty side has no columns.
-        return pd.DataFrame({"symbol_a": pd.Series([], dtype=object), "symbol_b": pd.Series([], dtype=object),
-                             "correlation": pd.Series([], dtype="float64")})
-    left = left[["symbol", "vec"]]
-    right = right[["symbol_r", "vec_r"]].set_axis(["symbol", "vec"], axis=1)
-    a_ok = left["vec"].notna().to_numpy()
-    b_ok = right["vec"].notna().to_numpy()
-    corr = np.full((len(left), len(right)), np.nan)
-    if a_ok.any() and b_ok.any():
-        a = np.vstack(left["vec"][a_ok].to_numpy())
-        b = np.vstack(right["vec"][b_ok].to_numpy())
-        corr[np.ix_(a_ok, b_ok)] = np.clip(a @ b.T, -1.0, 1.0)
-    sa = np.repeat(left["symbol"].to_numpy(), len(right))
-    sb = np.tile(right["symbol"].to_numpy(), len(left))
-    values = corr.ravel()
-    if key[0] != key[1]:
-        sa, sb, values = np.concatenate([sa, sb]), np.concatenate([sb, sa]), np.concatenate([values, values])
-    out = pd.DataFrame({"symbol_a": sa, "symbol_b": sb, "correlation": values})
-    out.loc[(out["symbol_a"] == out["symbol_b"]) & out["correlation"].notna(), "correlation"] = 1.0
-    return out.astype({"correlation": "float64"})
-
-
-def correlation_matrix(returns: DataFrame, block_size: int = 256) -> DataFrame:
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors as rows of a matrix; NaN for a symbol without one, in one column if none has any."""
+    vectors = rows["vec"].combine_chunks()
+    there = vectors.is_valid().to_numpy(zero_copy_only=False)
+    if not there.any():
+        return np.full((len(vectors), 1), np.nan)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(there.sum(), -1)
+    matrix = np.full((len(vectors), values.shape[1]), np.nan)
+    matrix[there] = values
+    return matrix
+
+
+def _pairs_of_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Correlations of block i's symbols with block j's in both orders, each pair computed once."""
+    rows = pa.Table.from_batches(batches)
+    i, j = (k.as_py() for k in key)
+    left, right = (rows.filter(pc.equal(rows["_blk"], k)) for k in (i, j))
+    a, b = _matrix(left), _matrix(right)
+    names, others = left["symbol"].combine_chunks(), right["symbol"].combine_chunks()
+    if a.shape[1] != b.shape[1]:
+        # One of the blocks holds flat series only.
+        a, b = a[:, :1] * np.nan, b[:, :1] * np.nan
+    for start in range(0, len(a), STRIP):
+        values = np.clip(a[start:start + STRIP] @ b.T, -1.0, 1.0)
+        at, to = np.indices(values.shape).reshape(2, -1)
+        at, values = at + start, values.ravel()
+        if i == j:
+            values[(at == to) & ~np.isnan(values)] = 1.0
+            kept = at <= to
+            at, to, values = at[kept], to[kept], values[kept]
+        found = [names.take(pa.array(at)), others.take(pa.array(to)), pa.array(values, from_pandas=True)]
+        yield pa.RecordBatch.from_arrays(found, ["symbol_a", "symbol_b", "correlation"])
+        swapped = pa.RecordBatch.from_arrays([found[1], found[0], found[2]], ["symbol_a", "symbol_b", "correlation"])
+        yield swapped.filter(pa.array(at != to)) if i == j else swapped
+
+
+def symbols_in_block(n_symbols: int) -> int:
+    return min(LARGEST_BLOCK, max(SMALLEST_BLOCK, -(-n_symbols // BLOCKS)))
+
+
+def correlation_matrix(returns: DataFrame, block_size: int | None = None) -> DataFrame:
     """Correlation for all ordered pairs (diagonal included); null for a flat series.
 
-    Aligned returns are required: every symbol must have the same dates.
+    Aligned returns are required: every symbol must have the same dates. ``block_size`` is the
+    number of symbols in a block, chosen by the number of symbols if not given.
     """
     vectors = unit_vectors(returns)
-    n_symbols = vectors.count()
+    n_symbols = returns.select("symbol").distinct().count()
+    block_size = block_size or symbols_in_block(n_symbols)
     n_blocks = max(1, -(-n_symbols // block_size))
-    tagged = vectors.withColumn("_blk", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int"))
-    # Block i meets block j (i <= j) in the task keyed (i, j).
-    left = tagged.select("*", F.explode(F.sequence(F.col("_blk"), F.lit(n_blocks - 1))).alias("_j")) \
-        .select("symbol", "vec", F.col("_blk").alias("_i"), "_j")
-    # Distinct names keep the two sides of the cogroup apart, as both come from one plan.
-    right = tagged.select("*", F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i")) \
-        .select(F.col("symbol").alias("symbol_r"), F.col("vec").alias("vec_r"), "_i", F.col("_blk").alias("_j"))
-    pairs = left.groupBy("_i", "_j").cogroup(right.groupBy("_i", "_j")).applyInPandas(_pairs_of_blocks, PAIR_SCHEMA)
-    return pairs.select("symbol_a", "symbol_b", F.nanvl("correlation", F.lit(None).cast("double")).alias("correlation"))
-
-
-def correlation_pairs(returns: DataFrame, min_corr: float | None = None, block_size: int = 256) -> DataFrame:
+    block = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int")
+    # Block i meets block j (i <= j) in the group (i, j).
+    met = vectors.withColumn("_blk", block).select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_with"))
+    groups = met.groupBy(F.least("_blk", "_with").alias("_i"), F.greatest("_blk", "_with").alias("_j"))
+    return groups.applyInArrow(_pairs_of_blocks, PAIR_SCHEMA)
+
+
+def correlation_pairs(returns: DataFrame, min_corr: float | None = None, block_size: int | None = None) -> DataFrame:
     """Each pair once (symbol_a > symbol_b), weak correlations blanked below ``min_corr``."""
     pairs = correlation_matrix(returns, block_size).where(F.col("symbol_a") > F.col("symbol_b"))
     if min_corr is not None:
