@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import normalize_ticker
+from tickerlake.operators.panel import deal_out
 from tickerlake.operators.risk import summary_statistics
 
 
@@ -44,10 +45,13 @@ def rows_on_lists(lists: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of each list's symbols, with its ``watchlist_id``.
 
     Both sides meet on symbol and day of the month, so a symbol that many lists hold is
-    spread over 31 keys; only the short lists are repeated for that.
+    spread over 31 keys; only the short lists are repeated for that. The number of entries sets the
+    number of parts, as each brings a few thousand rows, many more than the prices themselves have.
     """
+    n_rows = 4000 * lists.count()
     spread = lists.select("watchlist_id", "symbol", F.explode(F.sequence(F.lit(1), F.lit(31))).alias("_day"))
-    return spread.join(rows.withColumn("_day", F.dayofmonth("date")), ["symbol", "_day"]).drop("_day")
+    return deal_out(spread, n_rows, "symbol", "_day").join(
+        deal_out(rows.withColumn("_day", F.dayofmonth("date")), n_rows, "symbol", "_day"), ["symbol", "_day"]).drop("_day")
 
 
 def watchlist_prices(watchlists: DataFrame, prices: DataFrame) -> DataFrame:
