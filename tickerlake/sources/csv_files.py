@@ -16,6 +16,10 @@ from tickerlake.functions.columns import clean_label, nan_to_null, usable_price
 EXACT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "dateFormat": "yyyy-MM-dd"}
 
 
+#: Values in one file of a wide table, about 100 MB.
+WIDE_CELLS = 5_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered part files with ISO dates, replacing any previous copy."""
     df.write.mode("overwrite").options(**EXACT).csv(path)
@@ -76,21 +80,27 @@ def _quoted(name: Column) -> Column:
 
 
 def write_wide_csv(rows: DataFrame, path: str, value: str = "close", date_col: str = "date") -> None:
-    """One ordered file with a row for each date and a column for each symbol, headed by the symbol as it is.
+    """A row for each date and a column for each symbol, headed by the symbol as it is.
 
     ``rows`` hold every symbol on every date, as panels and aligned returns do; a gap stops the job.
-    Each line is put together where its date is grouped. Only finished lines, one for each date,
-    go to the single task that writes them in order.
+    Each line is put together where its date is grouped. Small tables are one file; larger ones
+    are part files of at most about :data:`WIDE_CELLS` values, in order of date and each with the header.
     """
-    names = rows.agg(F.sort_array(F.collect_set("symbol")).alias("names"))
-    count, header = names.select(F.size("names"), F.array_join(F.transform("names", _quoted), ",")).first()
+    names = rows.agg(F.sort_array(F.collect_set("symbol")).alias("names"), F.count("*").alias("cells"))
+    count, header, n_cells = names.select(F.size("names"), F.array_join(F.transform("names", _quoted), ","), "cells").first()
+    header = ",".join(["date", header] if count else ["date"])
+    if not count:
+        rows.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        return
     cells = F.sort_array(F.collect_list(F.struct("symbol", F.col(value).cast("string").alias("cell"))))
     fields = F.array_join(F.transform("cells", lambda c: F.coalesce(c["cell"], F.lit(""))), ",")
     complete = F.when(F.size("cells") == count, F.concat_ws(",", F.col("at").cast("string"), fields)).otherwise(
         F.raise_error(F.concat(F.lit("not one value for each symbol on "), F.col("at").cast("string"))))
     lines = rows.groupBy(F.col(date_col).alias("at")).agg(cells.alias("cells")).select("at", complete.alias("value"))
-    top = rows.sparkSession.createDataFrame([(None, ",".join(["date", header] if count else ["date"]))], lines.schema)
-    top.union(lines).repartition(1).sortWithinPartitions(F.asc_nulls_first("at")).select("value").write.mode("overwrite").text(path)
+    parts = lines.repartitionByRange(-(-n_cells // WIDE_CELLS), F.asc_nulls_first("at")).sortWithinPartitions(F.asc_nulls_first("at"))
+    # The low 33 bits of this id count the rows of a part from 0.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+    parts.select(F.when(first, F.concat(F.lit(header + "\n"), F.col("value"))).otherwise(F.col("value"))).write.mode("overwrite").text(path)
 
 
 def write_statistics_csv(statistics: DataFrame, path: str) -> None:
