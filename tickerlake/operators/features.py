@@ -89,18 +89,20 @@ def standardized_features(samples: DataFrame) -> DataFrame:
     """Z-score each feature position with the symbol's training mean and population std.
 
     A zero standard deviation is replaced by 1. A symbol without training samples keeps its
-    rows, with null features. Position statistics come from MLlib's
-    ``Summarizer``, one JVM aggregate per symbol over the feature vectors (no explode).
+    rows, with null features. Position statistics come from MLlib's ``Summarizer`` over each
+    symbol's rows where they already are, so samples are neither built twice nor joined.
     """
-    train = samples.where(F.col("split") == "train").select("symbol", array_to_vector("features").alias("_v"))
-    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("_v"))
-    stats = train.groupBy("symbol").agg(summary.alias("_s")).select(
-        "symbol", vector_to_array("_s.mean").alias("_mean"), vector_to_array("_s.variance").alias("_var"),
+    whole = Window.partitionBy("symbol")
+    trains = F.col("split") == "train"
+    rows = samples.withColumn("_trained", F.max(trains).over(whole))
+    # Samples of weight 0 don't count; the summary of none at all would be an error.
+    weight = F.when(trains | ~F.col("_trained"), 1.0).otherwise(0.0)
+    summary = Summarizer.metrics("mean", "variance", "count").summary(array_to_vector("features"), weight)
+    stats = rows.withColumn("_s", summary.over(whole)).select(
+        *samples.columns, "_trained", vector_to_array("_s.mean").alias("_mean"), vector_to_array("_s.variance").alias("_var"),
         F.col("_s.count").cast("double").alias("_n"))
     # Sample variance to population standard deviation; a zero deviation scales by 1.
     std = F.transform("_var", lambda v: F.sqrt(v * (F.col("_n") - 1) / F.col("_n")))
-    scale = stats.select("symbol", "_mean",
-                         F.transform(std, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)).alias("_std"))
+    scaled = stats.withColumn("_std", F.transform(std, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)))
     z = F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_std", lambda d, s: d / s)
-    return (samples.join(scale, "symbol", "left")
-            .select("symbol", "date", "index", "split", z.alias("features"), "target"))
+    return scaled.select("symbol", "date", "index", "split", F.when(F.col("_trained"), z).alias("features"), "target")
