@@ -1,7 +1,7 @@
 """Per-symbol least-squares forecasts: fit, predict and score every symbol in one job.
 
 Fitting is the only Python step: each symbol's training samples (a few thousand rows at
-most, bounded by its history) go to one ``applyInPandas`` call that solves the
+most, bounded by its history) go to one ``applyInArrow`` call that solves the
 least-squares problem on standardised features with NumPy (minimum-norm where the solution
 is not unique) and expresses the model in the features as given.
 Prediction and metrics are column expressions.
@@ -10,7 +10,7 @@ Prediction and metrics are column expressions.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,32 +26,56 @@ def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     x_mean, y_mean = x.mean(axis=0), y.mean()
     constant = x.max(axis=0) == x.min(axis=0)
     scale = np.where(constant, 1.0, x.std(axis=0))
-    coef, *_ = np.linalg.lstsq(np.where(constant, 0.0, (x - x_mean) / scale), y - y_mean, rcond=None)
-    coef /= scale
+    z, target = np.where(constant, 0.0, (x - x_mean) / scale), y - y_mean
+    products = z.T @ z
+    spread = np.linalg.eigvalsh(products)
+    if spread[0] > 1e-4 * spread[-1]:
+        # Columns far from dependent: the small normal equations give the same digits in a fraction of the time.
+        coef = np.linalg.solve(products, z.T @ target)
+    else:
+        coef, *_ = np.linalg.lstsq(z, target, rcond=None)
+    coef = coef / scale
     return y_mean - float(x_mean @ coef), coef
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    y = pdf["target"].to_numpy(dtype=float)
-    intercept, coef = least_squares(np.vstack(pdf["features"].to_numpy()).astype(float), y)
-    return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "n_train": [len(y)],
-                         "intercept": [intercept], "coefficients": [coef.tolist()]})
+def feature_matrix(table: pa.Table) -> np.ndarray:
+    """The column ``features`` as a matrix with one row for each sample."""
+    lists = table["features"].combine_chunks()
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def _fit_group(samples: pa.Table) -> pa.Table:
+    intercept, coef = least_squares(feature_matrix(samples), samples["target"].to_numpy())
+    return pa.table({"symbol": samples["symbol"][:1], "n_train": pa.array([len(samples)], pa.int64()),
+                     "intercept": [float(intercept)], "coefficients": pa.array([coef.tolist()], pa.list_(pa.float64()))})
+
+
+def _counts() -> tuple[Column, Column, Column]:
+    """Training samples, test samples and features, as aggregates over one symbol's samples."""
+    return (F.sum((F.col("split") == "train").cast("long")), F.sum((F.col("split") == "test").cast("long")), F.max(F.size("features")))
+
+
+def _enough(n_train: Column, n_test: Column, width: Column) -> Column:
+    return (n_train > width) & (n_test > 0)
 
 
 def split_counts(samples: DataFrame) -> DataFrame:
     """Training and test samples per symbol, and whether they suffice: more training samples
     than features, and a test sample."""
-    counts = samples.groupBy("symbol").agg(
-        F.sum((F.col("split") == "train").cast("long")).alias("n_train"),
-        F.sum((F.col("split") == "test").cast("long")).alias("n_test"), F.max(F.size("features")).alias("_width"))
-    return counts.withColumn("enough", (F.col("n_train") > F.col("_width")) & (F.col("n_test") > 0)).drop("_width")
+    names = ("n_train", "n_test", "_width")
+    counts = samples.groupBy("symbol").agg(*(c.alias(name) for c, name in zip(_counts(), names, strict=True)))
+    return counts.withColumn("enough", _enough(*map(F.col, names))).drop("_width")
 
 
 def fit_linear(samples: DataFrame) -> DataFrame:
-    """Least squares with an intercept per symbol with enough samples (see :func:`split_counts`)."""
-    counts = split_counts(samples).where("enough")
-    train = samples.where(F.col("split") == "train").join(counts.select("symbol"), "symbol", "left_semi")
-    return train.select("symbol", "features", "target").groupBy("symbol").applyInPandas(_fit_group, MODEL_SCHEMA)
+    """Least squares with an intercept per symbol with enough samples (see :func:`split_counts`).
+
+    Samples are counted where they are fitted, so they are read or built only once.
+    """
+    whole = Window.partitionBy("symbol")
+    counted = samples.select("symbol", "split", "features", "target", _enough(*(c.over(whole) for c in _counts())).alias("_enough"))
+    train = counted.where((F.col("split") == "train") & F.col("_enough"))
+    return train.select("symbol", "features", "target").groupBy("symbol").applyInArrow(_fit_group, MODEL_SCHEMA)
 
 
 def apply_model() -> Column:

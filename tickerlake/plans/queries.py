@@ -441,11 +441,9 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _linear(spark: SparkSession, tables_dir: str):
     inputs = Inputs(spark, tables_dir)
-    # The samples feed scaling, counts, fit and prediction: materialise them once, in the
-    # shared checkpoint folder, instead of recomputing the lag windows for each use.
-    inputs.curated  # sets up the checkpoint folder when the session has none
-    samples = feat.training_samples(inputs.panel.prices).checkpoint()
-    samples = feat.standardized_features(samples).checkpoint()
+    # Samples hold 29 numbers for each price, so building them for the fit and again for the
+    # predictions costs less than storing them and reading them back.
+    samples = feat.standardized_features(feat.training_samples(inputs.panel.prices))
     return lin.linear_forecast(samples, inputs.panel.symbol_table())
 
 
