@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import simple_return
-from tickerlake.operators.linear import least_squares
+from tickerlake.operators.linear import feature_matrix, least_squares
 from tickerlake.operators.panel import Panel
 from tickerlake.operators.returns import resample
 from tickerlake.session import ship_with_tasks
@@ -16,6 +16,8 @@ from tickerlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 FORECAST_SCHEMA = "symbol string, quarter_start date, date date, n_train long, actual double, predicted double, average double"
+FORECAST_TYPES = pa.schema([("symbol", pa.string()), ("quarter_start", pa.date32()), ("date", pa.date32()), ("n_train", pa.int64()),
+                            ("actual", pa.float64()), ("predicted", pa.float64()), ("average", pa.float64())])
 
 
 def past_and_next_returns(panel: Panel, lookback: int = 6) -> DataFrame:
@@ -61,9 +63,10 @@ def walk_forward(samples: DataFrame, target_days: int = 5, min_train: int = 30)
     :func:`~tickerlake.operators.features.training_samples`: consecutive closes of a symbol, so that
     a target is known ``target_days`` samples later.
     """
-    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", ignore_index=True)
-        x, y = np.vstack(pdf["features"].to_numpy()), pdf["target"].to_numpy()
+    def forecast(table: pa.Table) -> pa.Table:
+        table = table.sort_by("date")
+        x, y = feature_matrix(table), table["target"].to_numpy()
+        pdf = table.drop_columns("features").to_pandas()
         found = [pd.DataFrame(columns=["symbol", "quarter_start", "date", "n_train", "actual", "predicted", "average"])]
         for rows in pdf.groupby("quarter_start").indices.values():
             known = rows[0] - target_days
@@ -71,10 +74,10 @@ def walk_forward(samples: DataFrame, target_days: int = 5, min_train: int = 30)
                 intercept, coefficients = least_squares(x[:known], y[:known])
                 found.append(pdf.loc[rows, ["symbol", "quarter_start", "date"]].assign(
                     n_train=known, actual=y[rows], predicted=intercept + x[rows] @ coefficients, average=y[:known].mean()))
-        return pd.concat(found[1:] or found)
+        return pa.Table.from_pandas(pd.concat(found[1:] or found), FORECAST_TYPES, preserve_index=False)
 
     quarters = samples.select("symbol", F.trunc("date", "quarter").alias("quarter_start"), "date", "features", "target")
-    return quarters.groupBy("symbol").applyInPandas(forecast, FORECAST_SCHEMA)
+    return quarters.groupBy("symbol").applyInArrow(forecast, FORECAST_SCHEMA)
 
 
 def walk_forward_errors(forecasts: DataFrame) -> DataFrame:
