@@ -49,16 +49,22 @@ def _least_squares(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(rows @ rows.T, rows @ target, rcond=1e-12)[0]
 
 
-def _without_ma(x: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Solve s_t + sum ma_j s_{t-j} = x_t for s, by dividing Fourier transforms.
+def _transform(x: np.ndarray, n: int) -> np.ndarray:
+    """Fourier transform of ``x`` with the padding that a series of ``n`` places needs."""
+    return np.fft.rfft(x, 1 << (n + PADDING).bit_length())
+
+
+def _without_ma(x: np.ndarray, ma: np.ndarray, of_x: np.ndarray | None = None, of_ma: np.ndarray | None = None) -> np.ndarray:
+    """Solve s_t + sum ma_j s_{t-j} = x_t for s, by dividing Fourier transforms, which callers may have already.
 
     Zeros after the series keep its end from reaching its start: the response to a shock fades by
     ``1 - MARGIN`` at each place, so it is below rounding errors after :data:`PADDING` places.
     """
     if not ma.any():
         return x
-    size = 1 << (len(x) + PADDING).bit_length()
-    return np.fft.irfft(np.fft.rfft(x, size) / np.fft.rfft(np.r_[1.0, ma], size), size)[:len(x)]
+    of_x = _transform(x, len(x)) if of_x is None else of_x
+    of_ma = _transform(np.concatenate(([1.0], ma)), len(x)) if of_ma is None else of_ma
+    return np.fft.irfft(of_x / of_ma, 2 * (len(of_x) - 1))[:len(x)]
 
 
 def one_step_errors(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
@@ -67,7 +73,15 @@ def one_step_errors(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray
 
 
 def _stable(ar: np.ndarray, ma: np.ndarray) -> bool:
-    return all(np.all(np.abs(np.roots(np.r_[1.0, c])) < 1 - MARGIN) for c in (-ar, ma))
+    """Whether the roots of both polynomials are smaller than ``1 - MARGIN``, by stepping their degree down to 0."""
+    for coefs in (-ar, ma):
+        rest = [c / (1 - MARGIN)**i for i, c in enumerate(coefs.tolist(), 1)]
+        while rest:
+            last = rest.pop()
+            if not abs(last) < 1:
+                return False
+            rest = [(c - last * d) / (1 - last * last) for c, d in zip(rest, reversed(rest), strict=True)]
+    return True
 
 
 def _start(y: np.ndarray, p: int, q: int) -> np.ndarray:
@@ -87,18 +101,22 @@ def fit_arma(y: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, flo
         return np.empty(0), np.empty(0), float(y @ y)
     coefs = _start(y, p, q)
     # Errors are the series without its moving-average part, less the weighted lags of that.
-    smooth = _without_ma(y, coefs[p:])
+    # Their transforms serve several steps, as most of the time goes into those.
+    of_y = _transform(y, len(y)) if q else None
+    of_ma = _transform(np.concatenate(([1.0], coefs[p:])), len(y)) if q else None
+    smooth = _without_ma(y, coefs[p:], of_y, of_ma)
     errors = smooth - coefs[:p] @ _lags(smooth, p)
     for _ in range(30):
-        step = _least_squares(np.vstack([_lags(smooth, p), _lags(_without_ma(errors, coefs[p:]), q)]), errors)
+        step = _least_squares(np.vstack([_lags(smooth, p), _lags(_without_ma(errors, coefs[p:], of_ma=of_ma), q)]), errors)
         least = errors @ errors
         for _ in range(12):
             tried = coefs + step
             if _stable(tried[:p], tried[p:]):
-                new = _without_ma(y, tried[p:])
+                of_new = _transform(np.concatenate(([1.0], tried[p:])), len(y)) if q else None
+                new = _without_ma(y, tried[p:], of_y, of_new)
                 new_errors = new - tried[:p] @ _lags(new, p)
                 if new_errors @ new_errors < least:
-                    coefs, smooth, errors = tried, new, new_errors
+                    coefs, smooth, errors, of_ma = tried, new, new_errors, of_new
                     break
             step = step / 2
         if least - errors @ errors <= 1e-8 * least:
