@@ -76,6 +76,9 @@ class CuratedBarsStore:
         latest = marks.agg(F.max("snapshot")).first()[0]
         return latest, marks.where(F.col("snapshot") == F.lit(latest)).select("batch")
 
+    def _snapshot(self, number: int) -> DataFrame:
+        return self.spark.read.schema(BARS_SCHEMA).parquet(f"{self.snapshots_path}/snapshot={number}").select(*BAR_COLUMNS)
+
     def versions(self) -> DataFrame:
         """All committed versions: the latest snapshot plus the batches that it doesn't cover."""
         number, covered = self._latest_snapshot()
@@ -84,11 +87,16 @@ class CuratedBarsStore:
         found = batches.join(newer, "batch", "left_semi").select(*BAR_COLUMNS)
         if number is None:
             return found
-        snapshot = self.spark.read.schema(BARS_SCHEMA).parquet(f"{self.snapshots_path}/snapshot={number}")
-        return snapshot.select(*BAR_COLUMNS).unionByName(found)
+        return self._snapshot(number).unionByName(found)
 
     def read(self) -> DataFrame:
-        """The curated bars: one row per (symbol, trade_date), latest version, prices cleaned."""
+        """The curated bars: one row per (symbol, trade_date), latest version, prices cleaned.
+
+        A snapshot that covers all batches is reduced already and is read as it is.
+        """
+        number, covered = self._latest_snapshot()
+        if number is not None and self.progress().join(covered, "batch", "left_anti").isEmpty():
+            return clean_bar_prices(self._snapshot(number))
         return clean_bar_prices(reduce_bar_versions(self.versions()))
 
     def compact(self) -> None:
