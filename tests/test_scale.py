@@ -5,9 +5,10 @@ import tempfile
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from compare import diff_rows
-from tickerlake.operators import arima, correlation, features, linear, panel, watchlists
+from tickerlake.operators import arima, correlation, features, linear, panel, performance, watchlists
 from tickerlake.sources import csv_files
 from tickerlake.streaming import feeds
 from tickerlake.streaming.store import CuratedBarsStore
@@ -52,10 +53,20 @@ def test_panels_and_lists_are_dealt_out_by_their_size(spark, monkeypatch):
     assert prices.rdd.getNumPartitions() == 12 and not diff_rows(prices.collect(), expected)
     monkeypatch.setattr(panel, "ROWS_PER_TASK", 1000)
     lists = spark.createDataFrame([(1, "A"), (2, "A"), (2, "B")], "watchlist_id long, symbol string")
-    assert plan(watchlists.rows_on_lists(lists, prices)).count(", 12") == 2
+    # Both sides of the join, and the panel below it.
+    assert plan(watchlists.rows_on_lists(lists, prices)).count(", 12") == 3
     assert "RepartitionByExpression [date" in plan(panel.pivot_wide(prices))
 
 
+def test_empty_weeks_are_made_without_a_join(spark):
+    made_up = [("A", "2024-01-07", 5), ("A", "2024-01-28", 7), ("A", "2024-02-04", None), ("B", "2024-01-14", 2)]
+    weekly = spark.createDataFrame(made_up, "symbol string, week_end string, volume long").withColumn("week_end", F.to_date("week_end"))
+    filled = performance.fill_weeks(weekly)
+    found = sorted((r["symbol"], r["week_end"].isoformat()[5:], r["volume"]) for r in filled.collect())
+    assert found == [("A", "01-07", 5), ("A", "01-14", 0), ("A", "01-21", 0), ("A", "01-28", 7), ("A", "02-04", 0), ("B", "01-14", 2)]
+    assert "Join" not in plan(filled)
+
+
 def test_large_blocks_move_each_vector_a_few_times(spark):
     for n_symbols in (100, 2_000, 30_000):
         assert -(-n_symbols // correlation.symbols_in_block(n_symbols)) <= 8

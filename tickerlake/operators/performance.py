@@ -131,15 +131,23 @@ def first_symbols(symbols: DataFrame, n: int = 1) -> DataFrame:
     return rank_top(syms, [F.asc("symbol")], n).select("symbol", F.col("rank").cast("int"))
 
 
-def weekly_volume(curated: DataFrame) -> DataFrame:
-    """Weekly volume per symbol for every week of its own span; weeks without volume are 0.
+def fill_weeks(weekly: DataFrame) -> DataFrame:
+    """``symbol, week_end, volume`` with every week of each symbol's span; weeks without volume are 0.
 
-    Weekly sums are taken first, so the span is filled by exploding one short sequence
-    per symbol (its weeks) and joining back on (symbol, week_end).
+    Each week brings the empty ones up to the symbol's next, so the weeks are made where the
+    volumes are, in many tasks and without a join. Volumes without a symbol count for none.
     """
+    w = Window.partitionBy("symbol").orderBy("week_end")
+    until = F.coalesce(F.date_sub(F.lead("week_end").over(w), 7), F.col("week_end"))
+    spans = weekly.where("week_end is not null").select(
+        "symbol", "week_end", F.when(F.col("symbol").isNotNull(), F.col("volume")).alias("volume"), until.alias("_until"))
+    weeks = spans.select("symbol", "volume", F.posexplode(F.sequence("week_end", "_until", F.expr("INTERVAL 7 DAYS"))).alias("_empty", "week_end"))
+    volume = F.when(F.col("_empty") == 0, F.col("volume"))
+    return weeks.select("symbol", "week_end", F.coalesce(volume, F.lit(0)).cast("long").alias("volume"))
+
+
+def weekly_volume(curated: DataFrame) -> DataFrame:
+    """Weekly volume per symbol for every week of its own span; weeks without volume are 0."""
     sums = (curated.select("symbol", week_end("trade_date").alias("week_end"), "volume")
             .groupBy("symbol", "week_end").agg(F.sum("volume").alias("volume")))
-    spans = sums.groupBy("symbol").agg(F.min("week_end").alias("a"), F.max("week_end").alias("b"))
-    weeks = spans.select("symbol", F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
-    return (weeks.join(sums, ["symbol", "week_end"], "left")
-            .select("symbol", "week_end", F.coalesce("volume", F.lit(0)).cast("long").alias("volume")))
+    return fill_weeks(sums)
