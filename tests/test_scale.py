@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from tickerlake.operators import arima, correlation, features, linear, panel, performance, watchlists
+from tickerlake.operators import adjustments, arima, correlation, features, linear, panel, performance, watchlists
 from tickerlake.sources import csv_files
 from tickerlake.streaming import feeds
 from tickerlake.streaming.store import CuratedBarsStore
@@ -58,6 +58,15 @@ def test_panels_and_lists_are_dealt_out_by_their_size(spark, monkeypatch):
     assert "RepartitionByExpression [date" in plan(panel.pivot_wide(prices))
 
 
+def test_actions_are_placed_without_searching_the_calendar(spark):
+    prices = panel.load_prices(made_up_closes(spark).where("dayofweek(trade_date) between 2 and 6"))
+    made_up = [("A", day, "dividend", 1.0) for day in ("2023-12-31", "2024-01-01", "2024-01-05", "2024-01-06", "2024-01-08", "2024-02-10", None)]
+    actions = spark.createDataFrame(made_up, "symbol string, ex_date string, kind string, value double").withColumn("ex_date", F.to_date("ex_date"))
+    placed = adjustments.actions_by_date(actions, prices)
+    found = {day.isoformat(): on_it["dividend"] for day, on_it in placed.first()["actions"].items()}
+    assert found == {"2024-01-05": 1.0, "2024-01-08": 2.0} and "lambda" not in plan(placed)
+
+
 def test_empty_weeks_are_made_without_a_join(spark):
     made_up = [("A", "2024-01-07", 5), ("A", "2024-01-28", 7), ("A", "2024-02-04", None), ("B", "2024-01-14", 2)]
     weekly = spark.createDataFrame(made_up, "symbol string, week_end string, volume long").withColumn("week_end", F.to_date("week_end"))

@@ -23,13 +23,22 @@ def usable_actions(actions: DataFrame) -> DataFrame:
     return latest.where(number & F.col("kind").isin("dividend", "split")).select("symbol", "ex_date", "kind", "value")
 
 
+def days_until(panel: Panel) -> DataFrame:
+    """``ex_date, date``: each day after the first panel date with the next panel date, or itself if it is one.
+
+    Actions are looked up in this table, whose size is the time span, instead of each searching the calendar.
+    """
+    dates = panel.prices.sparkSession.range(1).select(F.posexplode(panel.calendar_column).alias("_i", "date")).where("_i > 0")
+    before = F.get(panel.calendar_column, F.col("_i") - 1)
+    return dates.select("date", F.explode(F.sequence(F.date_add(before, 1), "date")).alias("ex_date"))
+
+
 def actions_by_date(actions: DataFrame, panel: Panel) -> DataFrame:
     """Per symbol, a map from panel date to the ``split`` factor and the ``dividend`` that count on it.
 
-    An action counts on the first panel date on or after its ex-date; one after the last panel date has no effect.
+    An action counts on the first panel date on or after its ex-date; one up to the first or after the last panel date has no effect.
     """
-    dates = F.filter(panel.calendar_column, lambda d: d >= F.col("ex_date"))
-    placed = actions.withColumn("date", F.get(dates, F.lit(0))).where("date is not null")
+    placed = actions.join(F.broadcast(days_until(panel)), "ex_date")
     split, dividend = (F.when(F.col("kind") == kind, F.col("value")) for kind in ("split", "dividend"))
     daily = placed.groupBy("symbol", "date").agg(F.coalesce(F.product(split), F.lit(1.0)).alias("split"),
                                                  F.coalesce(F.sum(dividend), F.lit(0.0)).alias("dividend"))
