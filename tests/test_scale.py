@@ -58,6 +58,12 @@ def test_panels_and_lists_are_dealt_out_by_their_size(spark, monkeypatch):
     assert "RepartitionByExpression [date" in plan(panel.pivot_wide(prices))
 
 
+def test_small_panels_are_in_parts_as_small_as_those_of_large_ones(spark):
+    rows = spark.range(10)
+    assert panel.deal_out(rows, 8_600_000, "id").rdd.getNumPartitions() == 18
+    assert panel.deal_out(rows, 86_000_000, "id").rdd.getNumPartitions() == 172
+
+
 def test_actions_are_placed_without_searching_the_calendar(spark):
     prices = panel.load_prices(made_up_closes(spark).where("dayofweek(trade_date) between 2 and 6"))
     made_up = [("A", day, "dividend", 1.0) for day in ("2023-12-31", "2024-01-01", "2024-01-05", "2024-01-06", "2024-01-08", "2024-02-10", None)]
