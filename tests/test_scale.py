@@ -128,3 +128,11 @@ def test_arima_transforms_the_series_once(monkeypatch):
     assert sum(seen) == 1
     for coefs in rng.normal(size=(500, 3)):
         assert arima._stable(np.empty(0), coefs) == all(np.abs(np.roots(np.r_[1.0, coefs])) < 1 - arima.MARGIN)
+
+
+def test_predictions_build_the_samples_once(spark):
+    samples = features.training_samples(panel.load_prices(made_up_closes(spark)).prices, feature_window=3, target_days=1)
+    _, predictions, _ = linear.linear_forecast(samples, samples.select("symbol").distinct())
+    assert "Join" not in plan(predictions)
+    expected = linear.predict_linear(samples, linear.fit_linear(samples)).collect()
+    assert expected and sorted(predictions.collect()) == sorted(expected)

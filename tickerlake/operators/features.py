@@ -102,7 +102,8 @@ def standardized_features(samples: DataFrame) -> DataFrame:
         *samples.columns, "_trained", vector_to_array("_s.mean").alias("_mean"), vector_to_array("_s.variance").alias("_var"),
         F.col("_s.count").cast("double").alias("_n"))
     # Sample variance to population standard deviation; a zero deviation scales by 1.
-    std = F.transform("_var", lambda v: F.sqrt(v * (F.col("_n") - 1) / F.col("_n")))
-    scaled = stats.withColumn("_std", F.transform(std, lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)))
-    z = F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_std", lambda d, s: d / s)
-    return scaled.select("symbol", "date", "index", "split", F.when(F.col("_trained"), z).alias("features"), "target")
+    def scaled(d, v):
+        return F.coalesce(F.try_divide(d, F.sqrt(v * (F.col("_n") - 1) / F.col("_n"))), d)
+
+    z = F.zip_with(F.zip_with("features", "_mean", lambda x, m: x - m), "_var", scaled)
+    return stats.select("symbol", "date", "index", "split", F.when(F.col("_trained"), z).alias("features"), "target")

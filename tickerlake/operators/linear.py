@@ -4,13 +4,15 @@ Fitting is the only Python step: each symbol's training samples (a few thousand
 most, bounded by its history) go to one ``applyInArrow`` call that solves the
 least-squares problem on standardised features with NumPy (minimum-norm where the solution
 is not unique) and expresses the model in the features as given.
-Prediction and metrics are column expressions.
+Stored models are applied by column expressions; hold-out predictions of a fit are made in the
+same call, so that the samples, 29 numbers for each price, are built only once.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tickerlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MODEL_SCHEMA = "symbol string, n_train long, intercept double, coefficients array<double>"
+PREDICTION_SCHEMA = "symbol string, index int, date date, actual double, predicted double"
 
 
 def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
@@ -50,6 +53,16 @@ def _fit_group(samples: pa.Table) -> pa.Table:
                      "intercept": [float(intercept)], "coefficients": pa.array([coef.tolist()], pa.list_(pa.float64()))})
 
 
+def _predict_group(samples: pa.Table) -> pa.Table:
+    trains = pc.equal(samples["split"], "train")
+    train, test = samples.filter(trains), samples.filter(pc.invert(trains)).sort_by("date")
+    intercept, coef = least_squares(feature_matrix(train), train["target"].to_numpy())
+    # Added one feature after the other, as apply_model does.
+    products = sum(column * c for column, c in zip(feature_matrix(test).T, coef, strict=True))
+    return pa.table({"symbol": test["symbol"], "index": pa.array(np.arange(len(test), dtype=np.int32)), "date": test["date"],
+                     "actual": test["target"], "predicted": pa.array(intercept + products)})
+
+
 def _counts() -> tuple[Column, Column, Column]:
     """Training samples, test samples and features, as aggregates over one symbol's samples."""
     return (F.sum((F.col("split") == "train").cast("long")), F.sum((F.col("split") == "test").cast("long")), F.max(F.size("features")))
@@ -72,12 +85,22 @@ def fit_linear(samples: DataFrame) -> DataFrame:
 
     Samples are counted where they are fitted, so they are read or built only once.
     """
-    whole = Window.partitionBy("symbol")
-    counted = samples.select("symbol", "split", "features", "target", _enough(*(c.over(whole) for c in _counts())).alias("_enough"))
-    train = counted.where((F.col("split") == "train") & F.col("_enough"))
+    train = _with_enough(samples).where(F.col("split") == "train")
     return train.select("symbol", "features", "target").groupBy("symbol").applyInArrow(_fit_group, MODEL_SCHEMA)
 
 
+def _with_enough(samples: DataFrame) -> DataFrame:
+    """The samples of symbols that have enough of them."""
+    whole = Window.partitionBy("symbol")
+    enough = _enough(*(c.over(whole) for c in _counts()))
+    return samples.select("symbol", "date", "split", "features", "target", enough.alias("_enough")).where("_enough").drop("_enough")
+
+
+def fit_and_predict(samples: DataFrame) -> DataFrame:
+    """What :func:`predict_linear` gives for the models of :func:`fit_linear`, without building the samples twice or a join."""
+    return _with_enough(samples).groupBy("symbol").applyInArrow(_predict_group, PREDICTION_SCHEMA)
+
+
 def apply_model() -> Column:
     """Prediction from the columns ``intercept``, ``coefficients`` and ``features``."""
     products = F.zip_with("features", "coefficients", lambda a, b: a * b)
@@ -129,7 +152,7 @@ def linear_forecast(samples: DataFrame, symbols: DataFrame) -> tuple[DataFrame,
     metrics otherwise (too few samples, see :func:`split_counts`).
     """
     models = fit_linear(samples)
-    predictions = predict_linear(samples, models)
+    predictions = fit_and_predict(samples)
     metrics = forecast_metrics(predictions).drop("n_test")
     counts = split_counts(samples)
     summary = (symbols.select("symbol").distinct().join(counts, "symbol", "left")

@@ -441,8 +441,6 @@ def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _linear(spark: SparkSession, tables_dir: str):
     inputs = Inputs(spark, tables_dir)
-    # Samples hold 29 numbers for each price, so building them for the fit and again for the
-    # predictions costs less than storing them and reading them back.
     samples = feat.standardized_features(feat.training_samples(inputs.panel.prices))
     return lin.linear_forecast(samples, inputs.panel.symbol_table())
 
