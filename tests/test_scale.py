@@ -136,3 +136,13 @@ def test_predictions_build_the_samples_once(spark):
     assert "Join" not in plan(predictions)
     expected = linear.predict_linear(samples, linear.fit_linear(samples)).collect()
     assert expected and sorted(predictions.collect()) == sorted(expected)
+
+
+def test_arima_solves_small_equations(monkeypatch):
+    rng = np.random.default_rng(8)
+    rows, target = rng.normal(size=(4, 300)), rng.normal(size=300)
+    exact = np.linalg.lstsq(rows.T, target, rcond=None)[0]
+    twice = arima._least_squares(np.vstack([rows, rows[:1]]), target)
+    assert np.allclose([twice[0] + twice[-1], *twice[1:4]], exact)
+    monkeypatch.setattr(np.linalg, "lstsq", None)
+    assert np.allclose(arima._least_squares(rows, target), exact, rtol=1e-11)

@@ -46,7 +46,12 @@ def _lags(x: np.ndarray, k: int) -> np.ndarray:
 
 def _least_squares(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Coefficients of the few ``rows`` whose sum is nearest to ``target`` (the smallest where several are)."""
-    return np.linalg.lstsq(rows @ rows.T, rows @ target, rcond=1e-12)[0]
+    products, shared = rows @ rows.T, rows @ target
+    spread = np.linalg.eigvalsh(products) if len(rows) else [0, 0]
+    if spread[0] > 1e-6 * spread[-1]:
+        # Rows far from dependent: solving directly gives the same digits in a fraction of the time.
+        return np.linalg.solve(products, shared)
+    return np.linalg.lstsq(products, shared, rcond=1e-12)[0]
 
 
 def _transform(x: np.ndarray, n: int) -> np.ndarray:
