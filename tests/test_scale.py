@@ -146,3 +146,19 @@ def test_arima_solves_small_equations(monkeypatch):
     assert np.allclose([twice[0] + twice[-1], *twice[1:4]], exact)
     monkeypatch.setattr(np.linalg, "lstsq", None)
     assert np.allclose(arima._least_squares(rows, target), exact, rtol=1e-11)
+
+
+def test_arima_steps_transform_nothing_but_the_series(monkeypatch):
+    rng = np.random.default_rng(6)
+    y = rng.normal(size=300)
+    y[1:] += 0.5 * y[:-1]
+    seen, rfft = [], np.fft.rfft
+    monkeypatch.setattr(np.fft, "rfft", lambda x, n: seen.append(np.array_equal(x, y)) or rfft(x, n))
+    arima.fit_arma(y, 1, 2)
+    assert seen and all(seen)
+    for ma in ([0.4, -0.2], [-1.95, 0.9506], [0.98]):
+        errors = y.tolist()
+        for _ in range(2):
+            for t in range(len(errors)):
+                errors[t] -= sum(c * errors[t - j] for j, c in enumerate(ma, 1) if t >= j)
+        assert np.allclose(arima._without_ma(y, np.array(ma), 2), errors, rtol=1e-8, atol=1e-8 * np.abs(errors).max())

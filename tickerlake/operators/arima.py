@@ -29,7 +29,12 @@ STARTS = ((0, 0), (1, 0), (0, 1), (2, 2))
 LONG_AR = 20
 #: Roots of both lag polynomials stay this far from the unit circle.
 MARGIN = 1e-2
-PADDING = 4000
+#: Places after a series until responses to it are below rounding errors: where roots stay
+#: :data:`WIDE_MARGIN` from the unit circle, and for all others.
+WIDE_MARGIN = 4e-2
+BRIEF_PADDING, PADDING = 1000, 4000
+#: Transforms of single lags that a worker has made.
+_MADE: dict = {}
 
 COLUMNS = ["symbol", "status", "p", "d", "q", "aic", "n_obs", "n_train", "ar", "ma", "sigma2", "forecasts"]
 SCHEMA = ("symbol string, status string, p int, d int, q int, aic double, n_obs long, n_train long, ar array<double>, ma array<double>, "
@@ -54,22 +59,28 @@ def _least_squares(rows: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(products, shared, rcond=1e-12)[0]
 
 
-def _transform(x: np.ndarray, n: int) -> np.ndarray:
-    """Fourier transform of ``x`` with the padding that a series of ``n`` places needs."""
-    return np.fft.rfft(x, 1 << (n + PADDING).bit_length())
+def _of_lags(ma: np.ndarray, length: int) -> np.ndarray:
+    """Fourier transform of 1, ma_1, ma_2, ... with zeros up to ``length``."""
+    if (len(ma), length) not in _MADE:
+        _MADE[len(ma), length] = np.exp(-2j * np.pi / length * np.outer(np.arange(1, len(ma) + 1), np.arange(length // 2 + 1)))
+    return 1 + ma @ _MADE[len(ma), length]
 
 
-def _without_ma(x: np.ndarray, ma: np.ndarray, of_x: np.ndarray | None = None, of_ma: np.ndarray | None = None) -> np.ndarray:
-    """Solve s_t + sum ma_j s_{t-j} = x_t for s, by dividing Fourier transforms, which callers may have already.
+def _without_ma(x: np.ndarray, ma: np.ndarray, times: int = 1, transforms: dict | None = None) -> np.ndarray:
+    """Solve s_t + sum ma_j s_{t-j} = x_t for s, ``times`` times over, by dividing Fourier transforms.
 
-    Zeros after the series keep its end from reaching its start: the response to a shock fades by
-    ``1 - MARGIN`` at each place, so it is below rounding errors after :data:`PADDING` places.
+    Zeros after the series keep its end from reaching its start, more of them the slower the
+    response to a shock fades. ``transforms`` keeps those of ``x`` for callers that come again.
     """
     if not ma.any():
         return x
-    of_x = _transform(x, len(x)) if of_x is None else of_x
-    of_ma = _transform(np.concatenate(([1.0], ma)), len(x)) if of_ma is None else of_ma
-    return np.fft.irfft(of_x / of_ma, 2 * (len(of_x) - 1))[:len(x)]
+    padding = BRIEF_PADDING if _stable(ma[:0], ma, WIDE_MARGIN) else PADDING
+    length = 1 << (len(x) + padding).bit_length()
+    transforms = {} if transforms is None else transforms
+    if length not in transforms:
+        transforms[length] = np.fft.rfft(x, length)
+    divisor = _of_lags(ma, length)
+    return np.fft.irfft(transforms[length] / (divisor if times == 1 else divisor**times), length)[:len(x)]
 
 
 def one_step_errors(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
@@ -77,10 +88,10 @@ def one_step_errors(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray
     return _without_ma(y - ar @ _lags(y, len(ar)), ma)
 
 
-def _stable(ar: np.ndarray, ma: np.ndarray) -> bool:
-    """Whether the roots of both polynomials are smaller than ``1 - MARGIN``, by stepping their degree down to 0."""
+def _stable(ar: np.ndarray, ma: np.ndarray, margin: float = MARGIN) -> bool:
+    """Whether the roots of both polynomials are smaller than ``1 - margin``, by stepping their degree down to 0."""
     for coefs in (-ar, ma):
-        rest = [c / (1 - MARGIN)**i for i, c in enumerate(coefs.tolist(), 1)]
+        rest = [c / (1 - margin)**i for i, c in enumerate(coefs.tolist(), 1)]
         while rest:
             last = rest.pop()
             if not abs(last) < 1:
@@ -106,22 +117,22 @@ def fit_arma(y: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, flo
         return np.empty(0), np.empty(0), float(y @ y)
     coefs = _start(y, p, q)
     # Errors are the series without its moving-average part, less the weighted lags of that.
-    # Their transforms serve several steps, as most of the time goes into those.
-    of_y = _transform(y, len(y)) if q else None
-    of_ma = _transform(np.concatenate(([1.0], coefs[p:])), len(y)) if q else None
-    smooth = _without_ma(y, coefs[p:], of_y, of_ma)
+    # Their slopes are the same with that part removed twice, so only the series itself is transformed.
+    transforms: dict = {}
+    smooth = _without_ma(y, coefs[p:], 1, transforms)
     errors = smooth - coefs[:p] @ _lags(smooth, p)
     for _ in range(30):
-        step = _least_squares(np.vstack([_lags(smooth, p), _lags(_without_ma(errors, coefs[p:], of_ma=of_ma), q)]), errors)
+        twice = _without_ma(y, coefs[p:], 2, transforms) if q else y
+        slopes = np.vstack([_lags(smooth, p), _lags(twice - coefs[:p] @ _lags(twice, p), q)])
+        step = _least_squares(slopes, errors)
         least = errors @ errors
         for _ in range(12):
             tried = coefs + step
             if _stable(tried[:p], tried[p:]):
-                of_new = _transform(np.concatenate(([1.0], tried[p:])), len(y)) if q else None
-                new = _without_ma(y, tried[p:], of_y, of_new)
+                new = _without_ma(y, tried[p:], 1, transforms)
                 new_errors = new - tried[:p] @ _lags(new, p)
                 if new_errors @ new_errors < least:
-                    coefs, smooth, errors, of_ma = tried, new, new_errors, of_new
+                    coefs, smooth, errors = tried, new, new_errors
                     break
             step = step / 2
         if least - errors @ errors <= 1e-8 * least:
