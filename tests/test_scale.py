@@ -162,3 +162,11 @@ def test_arima_steps_transform_nothing_but_the_series(monkeypatch):
             for t in range(len(errors)):
                 errors[t] -= sum(c * errors[t - j] for j, c in enumerate(ma, 1) if t >= j)
         assert np.allclose(arima._without_ma(y, np.array(ma), 2), errors, rtol=1e-8, atol=1e-8 * np.abs(errors).max())
+
+
+def test_forecasts_leave_python_as_columns(spark):
+    prices = panel.load_prices(made_up_closes(spark)).prices
+    models = arima.arima_models(prices)
+    assert "FlatMapGroupsInArrow" in plan(models)
+    held_out = arima.arima_forecasts(models).select("symbol", "date", F.col("actual").alias("close")).collect()
+    assert sorted(held_out) == sorted(prices.where(F.col("date") >= DAYS[32]).collect())

@@ -1,7 +1,7 @@
 """ARIMA(p, 1, q) forecasts for every symbol in parallel.
 
 Each symbol's priced closes form one group (bounded by its history). A small NumPy kernel
-inside ``applyInPandas`` chooses the order on the whole series, refits it to the first part
+inside ``applyInArrow`` chooses the order on the whole series, refits it to the first part
 and forecasts the rest, so one grouped pass gives orders, models and forecasts:
 
 * estimation: least squares of the one-step errors by Gauss-Newton, without drift and with
@@ -16,7 +16,7 @@ and forecasts the rest, so one grouped pass gives orders, models and forecasts:
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +36,14 @@ BRIEF_PADDING, PADDING = 1000, 4000
 #: Transforms of single lags that a worker has made.
 _MADE: dict = {}
 
-COLUMNS = ["symbol", "status", "p", "d", "q", "aic", "n_obs", "n_train", "ar", "ma", "sigma2", "forecasts"]
 SCHEMA = ("symbol string, status string, p int, d int, q int, aic double, n_obs long, n_train long, ar array<double>, ma array<double>, "
           "sigma2 double, forecasts array<struct<index: int, date: date, actual: double, predicted: double>>")
 
+NUMBERS = pa.list_(pa.float64())
+TYPES = {"symbol": pa.string(), "status": pa.string(), "p": pa.int32(), "d": pa.int32(), "q": pa.int32(), "aic": pa.float64(), "n_obs": pa.int64(),
+         "n_train": pa.int64(), "ar": NUMBERS, "ma": NUMBERS, "sigma2": pa.float64(),
+         "forecasts": pa.list_(pa.struct({"index": pa.int32(), "date": pa.date32(), "actual": pa.float64(), "predicted": pa.float64()}))}
+
 
 def _lags(x: np.ndarray, k: int) -> np.ndarray:
     """The series shifted by 1 to ``k`` places, zeros first, as rows."""
@@ -164,28 +168,31 @@ def forecast(prices_train: np.ndarray, ar: np.ndarray, ma: np.ndarray, steps: in
     """Multi-step price forecast: differences forecast with future shocks zero, cumulated."""
     y = np.diff(prices_train)
     past, shocks = [0.0] * len(ar) + y.tolist(), [0.0] * len(ma) + one_step_errors(y, ar, ma).tolist()
+    ar, ma = ar.tolist(), ma.tolist()
     for _ in range(steps):
         past.append(sum(c * past[-i] for i, c in enumerate(ar, 1)) + sum(c * shocks[-j] for j, c in enumerate(ma, 1)))
         shocks.append(0.0)
     return prices_train[-1] + np.cumsum(past[len(past) - steps:])
 
 
-def _model_group(pdf: pd.DataFrame, train_fraction: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    prices = pdf["close"].to_numpy(dtype=float)
+def _model_group(rows: pa.Table, train_fraction: float) -> pa.Table:
+    rows = rows.sort_by("date").combine_chunks()
+    prices = rows["close"].to_numpy()
     n_train = int(np.floor(len(prices) * train_fraction))
-    row = dict.fromkeys(COLUMNS) | {"symbol": pdf["symbol"].iloc[0], "status": "failed", "n_obs": len(prices), "n_train": n_train}
+    row = dict.fromkeys(TYPES) | {"symbol": rows["symbol"][0].as_py(), "status": "failed", "n_obs": len(prices), "n_train": n_train}
+    forecasts = pa.nulls(1, TYPES["forecasts"])
     chosen = choose_order(np.diff(prices))
     if chosen:
         p, q, aic = chosen
-        row |= {"p": p, "d": 1, "q": q, "aic": aic if np.isfinite(aic) else None}
+        row |= {"p": p, "d": 1, "q": q, "aic": float(aic) if np.isfinite(aic) else None}
         if p + q < n_train - 1 and n_train < len(prices):
             ar, ma, sse = fit_arma(np.diff(prices[:n_train]), p, q)
             predicted = forecast(prices[:n_train], ar, ma, len(prices) - n_train)
-            held_out = zip(range(len(predicted)), pdf["date"].iloc[n_train:], prices[n_train:].tolist(), predicted.tolist(), strict=True)
-            row |= {"status": "ok", "ar": ar.tolist(), "ma": ma.tolist(), "sigma2": sse / (n_train - 1),
-                    "forecasts": [dict(zip(("index", "date", "actual", "predicted"), f, strict=True)) for f in held_out]}
-    return pd.DataFrame([row], columns=COLUMNS)
+            row |= {"status": "ok", "ar": ar.tolist(), "ma": ma.tolist(), "sigma2": sse / (n_train - 1)}
+            held_out = [np.arange(len(predicted), dtype=np.int32), rows["date"][n_train:].combine_chunks(), prices[n_train:], predicted]
+            structs = pa.StructArray.from_arrays([pa.array(c) for c in held_out], fields=list(TYPES["forecasts"].value_type))
+            forecasts = pa.ListArray.from_arrays(pa.array([0, len(predicted)], pa.int32()), structs)
+    return pa.table({name: forecasts if name == "forecasts" else pa.array([row[name]], kind) for name, kind in TYPES.items()})
 
 
 def arima_models(prices: DataFrame, train_fraction: float = 0.8) -> DataFrame:
@@ -195,7 +202,7 @@ def arima_models(prices: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     part has no more differences than the order has coefficients, or nothing is left to forecast.
     """
     priced = prices.where(F.col("close").isNotNull()).select("symbol", "date", "close")
-    return priced.groupBy("symbol").applyInPandas(lambda pdf: _model_group(pdf, train_fraction), SCHEMA)
+    return priced.groupBy("symbol").applyInArrow(lambda rows: _model_group(rows, train_fraction), SCHEMA)
 
 
 def arima_orders(models: DataFrame) -> DataFrame:
