@@ -170,3 +170,17 @@ def test_forecasts_leave_python_as_columns(spark):
     assert "FlatMapGroupsInArrow" in plan(models)
     held_out = arima.arima_forecasts(models).select("symbol", "date", F.col("actual").alias("close")).collect()
     assert sorted(held_out) == sorted(prices.where(F.col("date") >= DAYS[32]).collect())
+
+
+def test_few_copies_of_a_vector_meet_all_others(spark):
+    for n_symbols, most in ((100, 2), (20_000, 4), (85_000, 12)):
+        n = correlation.grid_columns(n_symbols, correlation.symbols_in_block(n_symbols))
+        assert n + 1 <= most and n_symbols / n <= 2 * correlation.LARGEST_BLOCK
+    rng = np.random.default_rng(9)
+    series = {f"S{i}": rng.normal(size=12) * (i != 5) for i in range(40)}
+    returns = spark.createDataFrame([(s, d, float(r)) for s, rs in series.items() for d, r in zip(DAYS, rs)], "symbol string, date date, ret double")
+    for block_size in (2, 4, 100):
+        found = correlation.correlation_matrix(returns, block_size).collect()
+        assert len(found) == len({(r.symbol_a, r.symbol_b) for r in found}) == 1600
+        for a, b, value in found:
+            assert value is None if "S5" in (a, b) else abs(value - np.corrcoef(series[a], series[b])[0, 1]) < 1e-12

@@ -4,10 +4,13 @@ All pairs of S symbols over T dates cost S^2 T no matter how they are computed,
 plan must avoid shuffling S^2 T rows (a self-join on date would emit every symbol pair on
 every date). Instead each symbol's returns are centred and scaled to a unit vector in one
 per-symbol pass (T values, ordered by date; aligned returns share their dates), so a
-correlation is a dot product. Symbols are hashed into blocks, and each pair of blocks is
-multiplied as two matrices with NumPy in one task, which returns its pairs in strips. Spark
-moves each vector once for each block, so there are as few blocks as keep all tasks busy and two
-of them in memory: up to 32,768 symbols the data moved grows with the input alone.
+correlation is a dot product, and a task multiplies many vectors as one matrix with NumPy.
+
+Spark moves each vector once for each matrix that it is part of. To keep those few, symbols are
+hashed to the points of a square grid with a prime number n of columns, and each straight line
+of the grid (wrapped around its edges) is a matrix. Any two points share exactly one line, so
+all pairs meet once, while a vector moves n + 1 times and a matrix holds one n-th of all
+vectors. Up to 24,576 symbols n is 3 at most, and the data moved grows with the input alone.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from tickerlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 #: Symbols of a block at least and at most, blocks where both allow it, and rows of a strip.
-SMALLEST_BLOCK, LARGEST_BLOCK, BLOCKS = 256, 4096, 8
+#: A matrix holds two blocks at most, give or take the luck of hashing.
+SMALLEST_BLOCK, LARGEST_BLOCK, BLOCKS = 256, 4096, 6
 STRIP = 64
 
 PAIR_SCHEMA = "symbol_a string, symbol_b string, correlation double"
@@ -56,34 +59,40 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _pairs_of_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Correlations of block i's symbols with block j's in both orders, each pair computed once."""
-    rows = pa.Table.from_batches(batches)
-    i, j = (k.as_py() for k in key)
-    left, right = (rows.filter(pc.equal(rows["_blk"], k)) for k in (i, j))
-    a, b = _matrix(left), _matrix(right)
-    names, others = left["symbol"].combine_chunks(), right["symbol"].combine_chunks()
-    if a.shape[1] != b.shape[1]:
-        # One of the blocks holds flat series only.
-        a, b = a[:, :1] * np.nan, b[:, :1] * np.nan
-    for start in range(0, len(a), STRIP):
-        values = np.clip(a[start:start + STRIP] @ b.T, -1.0, 1.0)
-        at, to = np.indices(values.shape).reshape(2, -1)
-        at, values = at + start, values.ravel()
-        if i == j:
-            values[(at == to) & ~np.isnan(values)] = 1.0
-            kept = at <= to
-            at, to, values = at[kept], to[kept], values[kept]
-        found = [names.take(pa.array(at)), others.take(pa.array(to)), pa.array(values, from_pandas=True)]
+def _pairs_on_line(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Correlations of the symbols on a line in both orders, each pair computed once.
+
+    Symbols of the same point meet on the upright line only, as they share all their lines.
+    """
+    rows = pa.Table.from_batches(batches).sort_by("_x")
+    upright = key[1].as_py()
+    vectors, names = _matrix(rows), rows["symbol"].combine_chunks()
+    column = rows["_x"].to_numpy()
+    first = np.arange(len(column)) if upright else np.searchsorted(column, column, "right")
+    for start in range(0, len(vectors), STRIP):
+        values = np.clip(vectors[start:start + STRIP] @ vectors[start:].T, -1.0, 1.0)
+        at, to = np.indices(values.shape).reshape(2, -1) + start
+        kept = to >= first[at]
+        at, to, values = at[kept], to[kept], values.ravel()[kept]
+        values[(at == to) & ~np.isnan(values)] = 1.0
+        found = [names.take(pa.array(at)), names.take(pa.array(to)), pa.array(values, from_pandas=True)]
         yield pa.RecordBatch.from_arrays(found, ["symbol_a", "symbol_b", "correlation"])
         swapped = pa.RecordBatch.from_arrays([found[1], found[0], found[2]], ["symbol_a", "symbol_b", "correlation"])
-        yield swapped.filter(pa.array(at != to)) if i == j else swapped
+        yield swapped.filter(pa.array(at != to)) if upright else swapped
 
 
 def symbols_in_block(n_symbols: int) -> int:
     return min(LARGEST_BLOCK, max(SMALLEST_BLOCK, -(-n_symbols // BLOCKS)))
 
 
+def grid_columns(n_symbols: int, block_size: int) -> int:
+    """The smallest prime number of columns (or 1) whose lines hold no more than two blocks of symbols."""
+    n = max(1, -(-n_symbols // (2 * block_size)))
+    while any(n % k == 0 for k in range(2, n)):
+        n += 1
+    return n
+
+
 def correlation_matrix(returns: DataFrame, block_size: int | None = None) -> DataFrame:
     """Correlation for all ordered pairs (diagonal included); null for a flat series.
 
@@ -93,12 +102,16 @@ def correlation_matrix(returns: DataFrame, block_size: int | None = None) -> Dat
     vectors = unit_vectors(returns)
     n_symbols = returns.select("symbol").distinct().count()
     block_size = block_size or symbols_in_block(n_symbols)
-    n_blocks = max(1, -(-n_symbols // block_size))
-    block = F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int")
-    # Block i meets block j (i <= j) in the group (i, j).
-    met = vectors.withColumn("_blk", block).select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_with"))
-    groups = met.groupBy(F.least("_blk", "_with").alias("_i"), F.greatest("_blk", "_with").alias("_j"))
-    return groups.applyInArrow(_pairs_of_blocks, PAIR_SCHEMA)
+    n = grid_columns(n_symbols, block_size)
+    point = F.pmod(F.xxhash64("symbol"), F.lit(n * n)).cast("int")
+    placed = vectors.withColumns({"_x": point % n, "_y": F.floor(point / n).cast("int")})
+    # Slopes 0 to n - 1, and n for the upright line; a single point needs that one only.
+    slope = F.explode(F.sequence(F.lit(0 if n > 1 else 1), F.lit(n)))
+    met = placed.withColumn("_slope", slope)
+    upright = F.col("_slope") == n
+    line = F.when(upright, F.col("_x")).otherwise(F.pmod(F.col("_y") - F.col("_slope") * F.col("_x"), F.lit(n)))
+    groups = met.groupBy((F.col("_slope") * n + line).alias("_line"), upright.alias("_upright"))
+    return groups.applyInArrow(_pairs_on_line, PAIR_SCHEMA)
 
 
 def correlation_pairs(returns: DataFrame, min_corr: float | None = None, block_size: int | None = None) -> DataFrame:
