@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -290,3 +291,16 @@ def test_lines_that_differ_by_one_word(spark):
     expected = {(placed[a][0], placed[a][1]) for a, first in groups.items() if a != first}
     got = line_duplicates.repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {(r["doc_id"], k) for r in got for k in r["repeats"]} == expected
+
+
+def test_keys_and_shingles_of_lines():
+    """Equal lines have equal keys and shingles wherever they stand, also in made-up texts that are not valid UTF-8."""
+    texts = ["Some line\n\n \nüber größe, 日本語のテキスト 😀😀", None, "", "ab\nsome line", "日本語のテキスト 😀😀\nAB", b"ab\n\x80"]
+    column = pa.array([t.encode() if isinstance(t, str) else t for t in texts], pa.binary())
+    row, line, keys, hashes, bounds = shingles.line_shingles(column, 5)
+    assert list(zip(row.tolist(), line.tolist(), strict=True)) == [(0, 0), (0, 3), (3, 0), (3, 1), (4, 0), (4, 1), (5, 0), (5, 1)]
+    assert all(np.array_equal(a, b) for a, b in zip(shingles.keyed_lines(column), (row, line, keys), strict=True))
+    assert keys[0] == keys[3] and keys[2] == keys[5] == keys[6] and len(set(keys.tolist())) == 5
+    sets = [set(hashes[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert [len(s) for s in sets] == [5, 19, 1, 5, 7, 1, 1, 1] and sets[0] == sets[3] and sets[4] < sets[1]
+    assert shingles.line_minhash(hashes, bounds, 64).tolist() == shingles.line_minhash(hashes, bounds, 64, piece=4).tolist()
